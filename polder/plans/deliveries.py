@@ -57,3 +57,74 @@ def validate_scene_headers(spark: SparkSession, root: str) -> DataFrame:
         .where(F.col("kind") == "scene")
         .select("raster_id", "file_name", "band_count", (F.col("band_count") == 4).alias("accepted"))
     )
+
+
+# Reference SQL (DuckDB dialect) over the survey tables registered as views,
+# used by the tests to check the jobs above on the given tables.
+
+POINT_FILES_SQL = """
+SELECT * FROM lidar_tiles
+WHERE ends_with(lower(file_name), '.laz')
+  AND NOT ends_with(left(lower(file_name), length(file_name) - 4), '_empty')
+  AND NOT ends_with(left(lower(file_name), length(file_name) - 4), 'hn1')
+"""
+
+SELECTED_FILES_SQL = f"""
+SELECT file_id, tile_id, file_name, delivered_at FROM ({POINT_FILES_SQL}) AS f
+"""
+
+OUTPUT_NAMES_SQL = f"""
+SELECT file_id AS source_id, 'points' AS kind, regexp_extract(file_name, '[^/]*$') AS base,
+       regexp_replace(regexp_extract(file_name, '[^/]*$'), '\\.[lL][aA][zZ]$', '.tif') AS height_name,
+       CAST(NULL AS VARCHAR) AS enriched_name, CAST(NULL AS VARCHAR) AS ndvi_name
+FROM ({POINT_FILES_SQL}) AS f
+UNION ALL
+SELECT raster_id, 'scene', regexp_extract(file_name, '[^/]*$'), CAST(NULL AS VARCHAR),
+       regexp_replace(regexp_extract(file_name, '[^/]*$'), '\\.tif$', '_ndvi_height.tif'),
+       regexp_replace(regexp_extract(file_name, '[^/]*$'), '\\.tif$', '_ndvi_only.tif')
+FROM raster_files WHERE kind = 'scene'
+"""
+
+RUN_STATUS_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM tile_runs),
+n AS (SELECT *, lower(trim(status)) AS st FROM ev),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY tile_id ORDER BY started_at DESC, attempt DESC, event_id DESC) AS rn FROM n
+)
+SELECT tile_id, count(*) AS events,
+       max(CASE WHEN rn = 1 THEN st END) AS last_status,
+       max(CASE WHEN rn = 1 THEN started_at END) AS last_started_at,
+       max(CASE WHEN st = 'done' AND finished_at IS NOT NULL THEN finished_at END) AS last_done_at,
+       count(*) FILTER (WHERE st = 'started' AND finished_at IS NULL) AS open_runs
+FROM ranked GROUP BY tile_id
+"""
+
+PENDING_TILES_SQL = f"""
+WITH f AS (
+  SELECT tile_id, max(delivered_at) AS latest_delivery, count(*) AS files FROM ({POINT_FILES_SQL}) AS p GROUP BY tile_id
+), d AS (
+  SELECT tile_id, max(finished_at) AS last_done_at FROM tile_runs
+  WHERE lower(trim(status)) = 'done' AND finished_at IS NOT NULL GROUP BY tile_id
+)
+SELECT f.tile_id, f.latest_delivery, d.last_done_at, f.files
+FROM f LEFT JOIN d USING (tile_id)
+WHERE d.last_done_at IS NULL OR f.latest_delivery > d.last_done_at
+"""
+
+DELIVERY_TIMELINE_SQL = f"""
+WITH w AS (
+  SELECT survey, CAST(date_trunc('week', timezone('UTC', delivered_at)) AS DATE) AS week,
+         count(*) AS files, sum(size_bytes) AS bytes, count(DISTINCT tile_id) AS sheets
+  FROM ({POINT_FILES_SQL}) AS p GROUP BY ALL
+)
+SELECT *, sum(files) OVER (PARTITION BY survey ORDER BY week) AS cumulative_files FROM w
+"""
+
+DELIVERY_COUNTS_SQL = f"""
+SELECT survey, CAST(timezone('UTC', delivered_at) AS DATE) AS day, count(*) AS files, sum(size_bytes) AS bytes
+FROM ({POINT_FILES_SQL}) AS p GROUP BY ALL
+"""
+
+SCENE_HEADERS_SQL = """
+SELECT raster_id, file_name, band_count, band_count = 4 AS accepted FROM raster_files WHERE kind = 'scene'
+"""

@@ -168,3 +168,128 @@ def approx_occupied_cells(spark: SparkSession, root: str, rsd: float = 0.01) ->
         F.count(F.lit(1)).alias("points"),
         F.approx_count_distinct(cell, rsd).cast("double").alias("cells_estimate"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the survey tables registered as views,
+# used by the tests to check the jobs above on the given tables.
+
+CELLS_SQL = """
+WITH p AS (
+  SELECT tile_id, CAST(round_even(x, 0) AS BIGINT) AS cx, CAST(round_even(y, 0) AS BIGINT) AS cy, z, classification
+  FROM lidar_points WHERE classification IN (1, 2)
+), c AS (
+  SELECT tile_id, cx, cy,
+         min(CASE WHEN classification = 2 THEN z END) AS z_ground,
+         max(CASE WHEN classification = 1 THEN z END) AS z_vegetation
+  FROM p GROUP BY tile_id, cx, cy
+)
+SELECT tile_id, cx, cy, z_ground, z_vegetation,
+       CASE WHEN z_vegetation IS NULL THEN 0.0 ELSE z_vegetation - z_ground END AS height
+FROM c
+"""
+
+CODED_CELLS_SQL = f"""
+SELECT *, CAST(least(round_even(sqrt(abs(coalesce(height, 0.0) * 2550.0)), 0), 254.0) + 1 AS INTEGER) AS code
+FROM ({CELLS_SQL}) AS cells
+"""
+
+HEIGHT_RASTER_SQL = f"""
+WITH c AS ({CODED_CELLS_SQL}),
+e AS (SELECT tile_id, min(cx) AS min_cx, max(cy) AS max_cy FROM c GROUP BY tile_id),
+o AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS t(dy, dx))
+SELECT c.tile_id, CAST(2 * (e.max_cy - c.cy) + o.dy AS INTEGER) AS py,
+       CAST(2 * (c.cx - e.min_cx) + o.dx AS INTEGER) AS px, c.code
+FROM c JOIN e USING (tile_id) CROSS JOIN o
+"""
+
+RASTER_GRIDS_SQL = f"""
+SELECT tile_id, min(cx) AS min_cx, max(cx) AS max_cx, min(cy) AS min_cy, max(cy) AS max_cy,
+       CAST(2 * (max(cx) - min(cx)) + 2 AS INTEGER) AS width,
+       CAST(2 * (max(cy) - min(cy)) + 2 AS INTEGER) AS height,
+       0.5::DOUBLE AS a, 0.0::DOUBLE AS b, CAST(min(cx) AS DOUBLE) AS c, 0.0::DOUBLE AS d, -0.5::DOUBLE AS e,
+       CAST(max(cy) AS DOUBLE) AS f, 28992 AS epsg, 'uint8' AS dtype, 0.0::DOUBLE AS nodata
+FROM ({CELLS_SQL}) AS cells GROUP BY tile_id
+"""
+
+DENSE_RASTER_SQL = f"""
+WITH g AS ({RASTER_GRIDS_SQL}),
+full_grid AS (
+  SELECT g.tile_id, CAST(r.py AS INTEGER) AS py, CAST(q.px AS INTEGER) AS px
+  FROM g, range(g.height) AS r(py), range(g.width) AS q(px)
+),
+painted AS ({HEIGHT_RASTER_SQL})
+SELECT full_grid.tile_id, full_grid.py, full_grid.px, coalesce(painted.code, 0) AS code
+FROM full_grid LEFT JOIN painted USING (tile_id, py, px)
+"""
+
+MISSING_HEIGHTS_SQL = f"""
+SELECT tile_id, count(*) AS cells, count(*) FILTER (WHERE height IS NULL) AS missing,
+       count(*) FILTER (WHERE z_ground IS NOT NULL AND z_vegetation IS NULL) AS ground_only
+FROM ({CELLS_SQL}) AS cells GROUP BY tile_id
+"""
+
+SHEET_SUMMARY_SQL = f"""
+SELECT tile_id, count(*) AS cells, count(z_vegetation) AS vegetated, avg(height) AS mean_height,
+       max(height) AS max_height, count(*) FILTER (WHERE height >= 2.0) AS tall_cells
+FROM ({CELLS_SQL}) AS cells GROUP BY tile_id
+"""
+
+CODE_HISTOGRAM_SQL = f"""
+SELECT tile_id, code, count(*) AS cells FROM ({CODED_CELLS_SQL}) AS c GROUP BY tile_id, code
+"""
+
+CLASS_COUNTS_SQL = """
+WITH c AS (SELECT tile_id, classification, count(*) AS points FROM lidar_points GROUP BY tile_id, classification),
+t AS (SELECT tile_id, sum(points) AS total FROM c GROUP BY tile_id)
+SELECT c.tile_id, c.classification, pc.name, c.points, CAST(c.points AS DOUBLE) / t.total AS share
+FROM c JOIN t USING (tile_id) LEFT JOIN point_classes AS pc ON pc.code = c.classification
+"""
+
+SURFACE_MODEL_SQL = """
+SELECT tile_id, CAST(round_even(x, 0) AS BIGINT) AS cx, CAST(round_even(y, 0) AS BIGINT) AS cy,
+       max(z) AS z_surface, min(CASE WHEN classification = 2 THEN z END) AS z_ground, count(*) AS points
+FROM lidar_points WHERE classification <> 7 GROUP BY ALL
+"""
+
+BUILDING_HEIGHTS_SQL = """
+WITH c AS (
+  SELECT tile_id, CAST(round_even(x, 0) AS BIGINT) AS cx, CAST(round_even(y, 0) AS BIGINT) AS cy,
+         max(CASE WHEN classification = 6 THEN z END) AS z_roof,
+         min(CASE WHEN classification = 2 THEN z END) AS z_ground
+  FROM lidar_points WHERE classification IN (2, 6) GROUP BY ALL
+)
+SELECT tile_id, cx, cy, z_roof, z_ground, z_roof - z_ground AS roof_height FROM c WHERE z_roof IS NOT NULL
+"""
+
+SEAM_CELLS_SQL = f"""
+SELECT cx, cy, list(DISTINCT tile_id ORDER BY tile_id) AS tile_ids, min(height) AS min_height, max(height) AS max_height
+FROM ({CELLS_SQL}) AS cells GROUP BY cx, cy HAVING count(DISTINCT tile_id) >= 2
+"""
+
+VOID_CELLS_SQL = """
+WITH occ AS (
+  SELECT DISTINCT tile_id, CAST(round_even(x, 0) AS BIGINT) AS cx, CAST(round_even(y, 0) AS BIGINT) AS cy
+  FROM lidar_points
+), ext AS (
+  SELECT tile_id, min(cx) AS x0, max(cx) AS x1, min(cy) AS y0, max(cy) AS y1 FROM occ GROUP BY tile_id
+), g AS (
+  SELECT ext.tile_id, gx.cx, gy.cy FROM ext, range(ext.x0, ext.x1 + 1) AS gx(cx), range(ext.y0, ext.y1 + 1) AS gy(cy)
+)
+SELECT g.tile_id, g.cx, g.cy FROM g ANTI JOIN occ USING (tile_id, cx, cy)
+"""
+
+CELL_NEIGHBOURS_SQL = f"""
+WITH c AS ({CELLS_SQL})
+SELECT c.tile_id, c.cx, c.cy, c.height,
+  w.height AS n_w, e.height AS n_e, s.height AS n_s, n.height AS n_n,
+  sw.height AS n_sw, se.height AS n_se, nw.height AS n_nw, ne.height AS n_ne
+FROM c
+LEFT JOIN c AS w ON w.tile_id = c.tile_id AND w.cx = c.cx - 1 AND w.cy = c.cy
+LEFT JOIN c AS e ON e.tile_id = c.tile_id AND e.cx = c.cx + 1 AND e.cy = c.cy
+LEFT JOIN c AS s ON s.tile_id = c.tile_id AND s.cx = c.cx AND s.cy = c.cy - 1
+LEFT JOIN c AS n ON n.tile_id = c.tile_id AND n.cx = c.cx AND n.cy = c.cy + 1
+LEFT JOIN c AS sw ON sw.tile_id = c.tile_id AND sw.cx = c.cx - 1 AND sw.cy = c.cy - 1
+LEFT JOIN c AS se ON se.tile_id = c.tile_id AND se.cx = c.cx + 1 AND se.cy = c.cy - 1
+LEFT JOIN c AS nw ON nw.tile_id = c.tile_id AND nw.cx = c.cx - 1 AND nw.cy = c.cy + 1
+LEFT JOIN c AS ne ON ne.tile_id = c.tile_id AND ne.cx = c.cx + 1 AND ne.cy = c.cy + 1
+"""

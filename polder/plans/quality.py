@@ -38,3 +38,46 @@ def duplicate_points(spark: SparkSession, root: str) -> DataFrame:
 def point_density(spark: SparkSession, root: str) -> DataFrame:
     """Distinct points per square metre of each file's declared header area."""
     return Q.point_density(tables.lidar_points(spark, root), tables.lidar_tiles(spark, root))
+
+
+# Reference SQL (DuckDB dialect) over the survey tables registered as views,
+# used by the tests to check the jobs above on the given tables.
+
+_POINT_COLS = "file_id, tile_id, x, y, z, classification, intensity, return_number, number_of_returns, gps_time"
+
+DUPLICATE_POINTS_SQL = f"""
+WITH g AS (SELECT {_POINT_COLS}, count(*) AS n FROM lidar_points GROUP BY ALL)
+SELECT file_id, sum(n) AS rows, count(*) AS distinct_rows, sum(n) - count(*) AS repeated,
+       count(*) FILTER (WHERE n > 1) AS groups
+FROM g GROUP BY file_id
+"""
+
+POINT_DENSITY_SQL = """
+WITH d AS (SELECT file_id, count(*) AS points FROM (SELECT DISTINCT * FROM lidar_points) AS p GROUP BY file_id)
+SELECT d.file_id, t.tile_id, d.points, (t.max_x - t.min_x) * (t.max_y - t.min_y) AS area,
+       CASE WHEN (t.max_x - t.min_x) * (t.max_y - t.min_y) <> 0
+            THEN d.points / ((t.max_x - t.min_x) * (t.max_y - t.min_y)) END AS density
+FROM d JOIN lidar_tiles AS t USING (file_id)
+"""
+
+QUARANTINE_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER () AS rid FROM lidar_points),
+tagged AS (
+  SELECT p.file_id, p.tile_id, p.x, p.y, p.z, p.classification, p.intensity, p.return_number,
+         p.number_of_returns, p.gps_time, p.rid,
+         CASE WHEN t.file_id IS NULL THEN 'unknown_file'
+              WHEN p.tile_id IS DISTINCT FROM t.tile_id THEN 'tile_mismatch'
+              WHEN pc.code IS NULL THEN 'unknown_class'
+              WHEN t.min_x IS NOT NULL AND t.max_x IS NOT NULL AND t.min_y IS NOT NULL AND t.max_y IS NOT NULL
+                   AND (p.x < t.min_x OR p.x > t.max_x OR p.y < t.min_y OR p.y > t.max_y) THEN 'out_of_bounds'
+         END AS reason
+  FROM p LEFT JOIN lidar_tiles AS t ON t.file_id = p.file_id
+  LEFT JOIN (SELECT DISTINCT code FROM point_classes) AS pc ON pc.code = p.classification
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY {_POINT_COLS} ORDER BY rid) AS k FROM tagged WHERE reason IS NULL
+)
+SELECT {_POINT_COLS}, reason FROM tagged WHERE reason IS NOT NULL
+UNION ALL
+SELECT {_POINT_COLS}, 'repeat' AS reason FROM r WHERE k > 1
+"""

@@ -10,7 +10,7 @@ from polder.functions.geometry import north_up_col, north_up_row
 from polder.operators import cells as C
 from polder.operators import raster as R
 from polder.operators import scenes as S
-from polder.plans.points import cells_from_points
+from polder.plans.points import CELLS_SQL, CODED_CELLS_SQL, cells_from_points
 from polder.session import broadcast_if_small
 from polder.sources import tables
 
@@ -281,3 +281,251 @@ def height_overview(spark: SparkSession, root: str) -> DataFrame:
     hdr = broadcast_if_small(_height_headers(spark, root).select("raster_id"))
     pix = tables.height_pixels(spark, root).join(hdr, "raster_id", "left_semi").dropDuplicates(PIXEL_KEY)
     return R.overview(pix, "code", 2)
+
+
+# Reference SQL (DuckDB dialect) over the survey tables registered as views,
+# used by the tests to check the jobs above on the given tables.
+
+ACCEPTED_PIXELS_SQL = """
+SELECT DISTINCT p.* FROM scene_pixels AS p
+WHERE p.raster_id IN (SELECT raster_id FROM raster_files WHERE kind = 'scene' AND band_count = 4)
+"""
+
+NDVI_EXPR_SQL = (
+    "CAST(trunc(greatest(CAST(b4 - b3 AS DOUBLE) / (CAST(b4 AS DOUBLE) + CAST(b3 AS DOUBLE) + CAST(1e-10 AS DOUBLE))"
+    " * 255.0, 0.0)) AS INTEGER)"
+)
+
+NDVI_SQL = f"""
+SELECT raster_id, py, px, {NDVI_EXPR_SQL} AS ndvi FROM ({ACCEPTED_PIXELS_SQL}) AS p
+"""
+
+NDVI_UNSIGNED_SQL = f"""
+SELECT raster_id, py, px,
+  CAST(CAST(trunc(CAST(((b4 - b3) % 65536 + 65536) % 65536 AS DOUBLE)
+       / (CAST(b4 AS DOUBLE) + CAST(b3 AS DOUBLE) + CAST(1e-10 AS DOUBLE)) * 255.0) AS BIGINT) % 256 AS INTEGER) AS ndvi
+FROM ({ACCEPTED_PIXELS_SQL}) AS p
+"""
+
+POOLED_SQL = f"""
+SELECT raster_id, b1 AS v FROM ({ACCEPTED_PIXELS_SQL}) AS p
+UNION ALL SELECT raster_id, b2 FROM ({ACCEPTED_PIXELS_SQL}) AS p
+UNION ALL SELECT raster_id, b3 FROM ({ACCEPTED_PIXELS_SQL}) AS p
+UNION ALL SELECT raster_id, b4 FROM ({ACCEPTED_PIXELS_SQL}) AS p WHERE b4 IS NOT NULL
+"""
+
+STRETCH_BOUNDS_SQL = f"""
+WITH r AS (
+  SELECT raster_id, v, row_number() OVER (PARTITION BY raster_id ORDER BY v) - 1 AS pos,
+         count(*) OVER (PARTITION BY raster_id) AS n
+  FROM ({POOLED_SQL}) AS pool
+)
+SELECT raster_id,
+       CAST(max(CASE WHEN pos = floor(n * CAST(0.005 AS DECIMAL(10, 4))) THEN v END) AS INTEGER) AS lo,
+       CAST(max(CASE WHEN pos = floor(n * CAST(0.995 AS DECIMAL(10, 4))) THEN v END) AS INTEGER) AS hi,
+       max(n) AS "values"
+FROM r GROUP BY raster_id
+"""
+
+
+def _stretch_sql(band: str) -> str:
+    return (
+        f"CASE WHEN hi = lo THEN NULL ELSE CAST(least(greatest(round_even(CAST({band} - lo AS DOUBLE) "
+        f"/ CAST(hi - lo AS DOUBLE) * 255.0, 0), 0.0), 255.0) AS INTEGER) END"
+    )
+
+
+STRETCH_BANDS_SQL = f"""
+SELECT p.raster_id, p.py, p.px, {_stretch_sql('b1')} AS s1, {_stretch_sql('b2')} AS s2, {_stretch_sql('b3')} AS s3,
+       255 AS alpha, {_stretch_sql('b4')} AS s4
+FROM ({ACCEPTED_PIXELS_SQL}) AS p JOIN ({STRETCH_BOUNDS_SQL}) AS b USING (raster_id)
+"""
+
+BAND_HISTOGRAMS_SQL = """
+WITH p AS (SELECT DISTINCT s.* FROM scene_pixels AS s
+           WHERE s.raster_id IN (SELECT raster_id FROM raster_files WHERE kind = 'scene')),
+v AS (SELECT raster_id, 1 AS band, b1 AS value FROM p UNION ALL SELECT raster_id, 2, b2 FROM p
+      UNION ALL SELECT raster_id, 3, b3 FROM p UNION ALL SELECT raster_id, 4, b4 FROM p)
+SELECT raster_id, band, value, count(*) AS pixels FROM v WHERE value IS NOT NULL GROUP BY ALL
+"""
+
+SCENE_QUALITY_SQL = """
+WITH s AS (SELECT raster_id, width, height FROM raster_files WHERE kind = 'scene'),
+rows_per AS (SELECT raster_id, count(*) AS nrows FROM scene_pixels GROUP BY raster_id),
+d AS (SELECT DISTINCT * FROM scene_pixels),
+st AS (
+  SELECT d.raster_id,
+         count(*) AS stored,
+         count(*) FILTER (WHERE coalesce(b1, 0) = 0 AND coalesce(b2, 0) = 0 AND coalesce(b3, 0) = 0
+                          AND coalesce(b4, 0) = 0) AS black,
+         count(*) FILTER (WHERE b1 = 2047 OR b2 = 2047 OR b3 = 2047 OR coalesce(b4 = 2047, false)) AS saturated,
+         count(*) FILTER (WHERE py < 0 OR py >= s.height OR px < 0 OR px >= s.width) AS outside,
+         count(*) FILTER (WHERE py >= 0 AND py < s.height AND px >= 0 AND px < s.width) AS inside
+  FROM d JOIN s USING (raster_id) GROUP BY d.raster_id
+)
+SELECT s.raster_id, CAST(s.width AS BIGINT) * s.height AS expected, coalesce(st.stored, 0) AS stored,
+       CAST(s.width AS BIGINT) * s.height - coalesce(st.inside, 0) AS missing,
+       coalesce(r.nrows, 0) - coalesce(st.stored, 0) AS repeated,
+       coalesce(st.black, 0) AS black, coalesce(st.saturated, 0) AS saturated, coalesce(st.outside, 0) AS outside
+FROM s LEFT JOIN st USING (raster_id) LEFT JOIN rows_per AS r USING (raster_id)
+"""
+
+LATEST_SCENE_SQL = """
+WITH s AS (SELECT * FROM raster_files WHERE kind = 'scene' AND band_count = 4 AND acquired_at IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY a, b, c, d, e, f, width, height ORDER BY acquired_at DESC, raster_id DESC) AS rn,
+             count(*) OVER (PARTITION BY a, b, c, d, e, f, width, height) AS acquisitions FROM s)
+SELECT raster_id, acquired_at, acquisitions FROM r WHERE rn = 1
+"""
+
+NDVI_CHANGE_SQL = f"""
+WITH s AS (SELECT * FROM raster_files WHERE kind = 'scene' AND band_count = 4 AND acquired_at IS NOT NULL),
+pairs AS (
+  SELECT lag(raster_id) OVER (PARTITION BY a, b, c, d, e, f, width, height ORDER BY acquired_at, raster_id) AS before_id,
+         raster_id AS after_id FROM s
+),
+n AS ({NDVI_SQL})
+SELECT pairs.before_id, pairs.after_id, na.py, na.px, nb.ndvi AS ndvi_before, na.ndvi AS ndvi_after,
+       na.ndvi - nb.ndvi AS delta
+FROM pairs JOIN n AS na ON na.raster_id = pairs.after_id
+JOIN n AS nb ON nb.raster_id = pairs.before_id AND nb.py = na.py AND nb.px = na.px
+WHERE pairs.before_id IS NOT NULL
+"""
+
+SCENE_MOSAIC_SQL = f"""
+WITH p AS (
+  SELECT s.c + s.a * (p.px + 0.5) + s.b * (p.py + 0.5) AS x, s.f + s.d * (p.px + 0.5) + s.e * (p.py + 0.5) AS y,
+         p.raster_id, p.b1, p.b2, p.b3, p.b4
+  FROM ({ACCEPTED_PIXELS_SQL}) AS p JOIN raster_files AS s USING (raster_id)
+), r AS (SELECT *, row_number() OVER (PARTITION BY x, y ORDER BY raster_id) AS rn FROM p)
+SELECT x, y, raster_id, b1, b2, b3, b4 FROM r WHERE rn = 1
+"""
+
+HEIGHT_LOOKUP_SQL = """
+SELECT t.*, coalesce((
+  SELECT arg_min(hp.code, h.raster_id)
+  FROM raster_files AS h JOIN height_pixels AS hp
+    ON hp.raster_id = h.raster_id
+   AND hp.px = CAST(floor((t.x - h.c) / h.a) AS INTEGER)
+   AND hp.py = CAST(floor((t.y - h.f) / h.e) AS INTEGER)
+  WHERE h.kind = 'height' AND hp.code <> 0
+    AND floor((t.x - h.c) / h.a) BETWEEN 0 AND h.width - 1
+    AND floor((t.y - h.f) / h.e) BETWEEN 0 AND h.height - 1
+), 0) AS height
+FROM targets AS t
+"""
+
+ENRICHED_SQL = f"""
+WITH targets AS (
+  SELECT p.*, s.c + s.a * (p.px + 0.5) AS x, s.f + s.e * (p.py + 0.5) AS y
+  FROM ({ACCEPTED_PIXELS_SQL}) AS p JOIN raster_files AS s USING (raster_id)
+)
+SELECT raster_id, py, px, b1, b2, b3, b4, {NDVI_EXPR_SQL} AS ndvi, CAST(height AS INTEGER) AS height
+FROM ({HEIGHT_LOOKUP_SQL}) AS looked
+"""
+
+NDVI_HEIGHT_SQL = f"""
+SELECT raster_id, py, px, ndvi, height FROM ({ENRICHED_SQL}) AS e
+"""
+
+CROSSTAB_SQL = f"""
+SELECT raster_id, CAST(floor(ndvi / 32) AS INTEGER) AS ndvi_bin, CAST(floor(height / 32) AS INTEGER) AS height_bin,
+       count(*) AS pixels
+FROM ({ENRICHED_SQL}) AS e GROUP BY ALL
+"""
+
+RESAMPLE_SQL = f"""
+WITH targets AS (
+  SELECT s.raster_id, CAST(r.py AS INTEGER) AS py, CAST(q.px AS INTEGER) AS px,
+         s.c + s.a * (q.px + 0.5) AS x, s.f + s.e * (r.py + 0.5) AS y
+  FROM raster_files AS s, range(s.height) AS r(py), range(s.width) AS q(px)
+  WHERE s.kind = 'scene' AND s.band_count = 4
+)
+SELECT raster_id, py, px, CAST(height AS INTEGER) AS height FROM ({HEIGHT_LOOKUP_SQL}) AS looked
+"""
+
+CELL_HEIGHT_NDVI_SQL = """
+WITH cells AS ({cells}),
+s AS (SELECT * FROM raster_files WHERE kind = 'scene' AND band_count = 4),
+loc AS (
+  SELECT cells.tile_id, cells.cx, cells.cy, cells.height, s.raster_id,
+         CAST(floor((cells.cy - s.f) / s.e) AS INTEGER) AS py, CAST(floor((cells.cx - s.c) / s.a) AS INTEGER) AS px
+  FROM cells, s
+  WHERE floor((cells.cx - s.c) / s.a) BETWEEN 0 AND s.width - 1 AND floor((cells.cy - s.f) / s.e) BETWEEN 0 AND s.height - 1
+)
+SELECT loc.tile_id, loc.cx, loc.cy, loc.raster_id, loc.py, loc.px, loc.height, n.ndvi
+FROM loc JOIN ({ndvi}) AS n USING (raster_id, py, px)
+"""
+
+HEIGHT_CHANGE_SQL = """
+WITH c AS ({coded}),
+h AS (SELECT * FROM raster_files WHERE kind = 'height'),
+loc AS (
+  SELECT c.tile_id, c.cx, c.cy, c.code AS code_now, h.raster_id,
+         CAST(floor((c.cy - h.f) / h.e) AS INTEGER) AS py, CAST(floor((c.cx - h.c) / h.a) AS INTEGER) AS px
+  FROM c JOIN h ON h.tile_id = c.tile_id
+  WHERE floor((c.cx - h.c) / h.a) BETWEEN 0 AND h.width - 1 AND floor((c.cy - h.f) / h.e) BETWEEN 0 AND h.height - 1
+)
+SELECT loc.tile_id, loc.cx, loc.cy, loc.code_now, hp.code AS code_before, loc.code_now - hp.code AS diff
+FROM loc LEFT JOIN (SELECT DISTINCT * FROM height_pixels WHERE code <> 0) AS hp USING (raster_id, py, px)
+"""
+
+SHEET_CODES_SQL = """
+WITH c AS ({coded}),
+best AS (SELECT cx, cy, arg_min(code, tile_id) AS code FROM c GROUP BY cx, cy),
+targets AS (
+  SELECT p.*, s.c + s.a * (p.px + 0.5) AS x, s.f + s.e * (p.py + 0.5) AS y
+  FROM ({accepted}) AS p JOIN raster_files AS s USING (raster_id)
+)
+SELECT t.raster_id, t.py, t.px, t.b1, t.b2, t.b3, t.b4, {ndvi} AS ndvi, coalesce(best.code, 0) AS height
+FROM targets AS t LEFT JOIN best ON best.cx = CAST(floor(t.x) AS BIGINT) AND best.cy = CAST(ceil(t.y) AS BIGINT)
+"""
+
+SCENE_SHEET_OVERLAP_SQL = """
+WITH s AS (SELECT raster_id, c AS sx0, c + a * width AS sx1, f + e * height AS sy0, f AS sy1
+           FROM raster_files WHERE kind = 'scene'),
+t AS (SELECT tile_id, min(min_x) AS tx0, max(max_x) AS tx1, min(min_y) AS ty0, max(max_y) AS ty1 FROM lidar_tiles
+      WHERE min_x IS NOT NULL AND min_y IS NOT NULL AND max_x IS NOT NULL AND max_y IS NOT NULL GROUP BY tile_id)
+SELECT raster_id, tile_id, (least(sx1, tx1) - greatest(sx0, tx0)) * (least(sy1, ty1) - greatest(sy0, ty0)) AS overlap_area
+FROM s, t WHERE least(sx1, tx1) - greatest(sx0, tx0) > 0 AND least(sy1, ty1) - greatest(sy0, ty0) > 0
+"""
+
+PIXEL_CENTRES_SQL = """
+SELECT p.raster_id, h.c + h.a * (p.px + 0.5) + h.b * (p.py + 0.5) AS x, h.f + h.d * (p.px + 0.5) + h.e * (p.py + 0.5) AS y,
+       p.code
+FROM (SELECT DISTINCT * FROM height_pixels WHERE code <> 0) AS p JOIN raster_files AS h USING (raster_id)
+WHERE h.kind = 'height'
+"""
+
+HEIGHT_OVERVIEW_SQL = """
+SELECT p.raster_id, CAST(floor(py / 2) AS INTEGER) AS oy, CAST(floor(px / 2) AS INTEGER) AS ox, max(code) AS code,
+       CAST(count(*) FILTER (WHERE code <> 0) AS INTEGER) AS valid
+FROM (SELECT DISTINCT * FROM height_pixels) AS p JOIN raster_files AS h USING (raster_id)
+WHERE h.kind = 'height' GROUP BY ALL
+"""
+
+
+def _band_percentile_sql() -> str:
+    arr = "list_sort([b1, b2, b3, b4]::DOUBLE[], 'ASC', 'NULLS LAST')"
+    skip = f"list_filter({arr}, lambda v: v IS NOT NULL)"
+
+    def pct(a: str, n: str) -> str:
+        h = f"(({n}) - 1) * 0.5"
+        i = f"CAST(floor({h}) AS INTEGER)"
+        up = f"least({i} + 1, ({n}) - 1)"
+        lo_v = f"list_extract({a}, {i} + 1)"
+        up_v = f"list_extract({a}, {up} + 1)"
+        frac = f"({h} - {i})"
+        return f"CASE WHEN ({n}) = 0 THEN NULL WHEN {frac} = 0 THEN {lo_v} ELSE {lo_v} + {frac} * ({up_v} - {lo_v}) END"
+
+    return (
+        f"SELECT raster_id, py, px, {pct(arr, '4')} AS p_last, {pct(skip, f'len({skip})')} AS p_skip "
+        "FROM (SELECT DISTINCT * FROM scene_pixels) AS p"
+    )
+
+
+BAND_PERCENTILE_SQL = _band_percentile_sql()
+CELL_HEIGHT_NDVI_SQL = CELL_HEIGHT_NDVI_SQL.replace("{ndvi}", NDVI_SQL)
+SHEET_CODES_SQL = SHEET_CODES_SQL.replace("{accepted}", ACCEPTED_PIXELS_SQL).replace("{ndvi}", NDVI_EXPR_SQL)
+CELL_HEIGHT_NDVI_SQL = CELL_HEIGHT_NDVI_SQL.replace("{cells}", CELLS_SQL)
+HEIGHT_CHANGE_SQL = HEIGHT_CHANGE_SQL.replace("{coded}", CODED_CELLS_SQL)
+SHEET_CODES_SQL = SHEET_CODES_SQL.replace("{coded}", CODED_CELLS_SQL)
