@@ -95,9 +95,6 @@ def fill_gaps(cells: DataFrame, value: str, work: str, max_passes: int | None =
     state = spark.read.parquet(f"{work}/pass={current}")
     edges = spark.read.parquet(f"{work}/edges")
     while max_passes is None or current < max_passes:
-        remaining = state.where(F.col("v").isNull())
-        if current > 0 and remaining.limit(1).count() == 0:
-            break
         filled = state.where(F.col("v").isNotNull()).select(
             F.col("tile_id"), F.col("cx").alias("src_cx"), F.col("cy").alias("src_cy"), F.col("v").alias("nv")
         )
@@ -117,8 +114,12 @@ def fill_gaps(cells: DataFrame, value: str, work: str, max_passes: int | None =
         step.write.mode("overwrite").parquet(f"{work}/pass={nxt}")
         state = spark.read.parquet(f"{work}/pass={nxt}")
         current = nxt
-        changed = state.where(F.col("fill_pass") == nxt).limit(1).count()
-        if changed == 0:
+        # One small job per pass: how many cells this pass filled, and how
+        # many are still missing.
+        changed, remaining = state.agg(
+            F.count_if(F.col("fill_pass") == nxt), F.count_if(F.col("v").isNull())
+        ).first()
+        if changed == 0 or remaining == 0:
             break
     result = state.select(*CELL_KEY, F.col("v").alias("_filled"), F.col("fill_pass").alias("_pass"))
     out = cells.join(result, CELL_KEY, "left")

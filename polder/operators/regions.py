@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polder.functions.geometry import RD_EPSG, WGS84_EPSG, rd_from_wgs84
-from polder.session import broadcast_if_small
 
 # Join blocks: about this many across a region's larger side, with edge
 # lengths of 2**level metres for level MIN_LEVEL..MAX_LEVEL.
@@ -200,12 +199,12 @@ def within_regions(
     once per size before the equi-join.
     """
     blocks = region_blocks(polygons, blocks_per_side).cache()
-    try:
-        sizes = [r["bs"] for r in blocks.select("bs").distinct().collect()]
-        small = broadcast_if_small(blocks, max_broadcast_rows)
-    except Exception:
-        blocks.unpersist()
-        raise
+    # One small job gives both the block sizes in use and the table's size,
+    # which decides whether it is broadcast.
+    per_size = blocks.groupBy("bs").count().collect()
+    sizes = [r["bs"] for r in per_size]
+    total = sum(r["count"] for r in per_size)
+    small = F.broadcast(blocks) if total <= max_broadcast_rows else blocks
     if not sizes:
         return df.withColumn("region_id", F.lit(None).cast("long")).where(F.lit(False))
     keyed = df.withColumn("_bs", F.explode(F.array(*[F.lit(float(v)) for v in sorted(sizes)])))

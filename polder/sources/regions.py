@@ -78,7 +78,13 @@ def _epsg(doc: Column) -> Column:
 
 
 def _parsed(shapes: DataFrame) -> DataFrame:
-    doc = F.from_json(F.col("geojson"), _DOCUMENT)
+    """Documents parsed against the GeoJSON shape; NULL unless the text is valid JSON.
+
+    ``from_json`` is lenient with a truncated document and may return a
+    partly filled record, so validity is checked separately.
+    """
+    valid = F.try_parse_json(F.col("geojson")).isNotNull()
+    doc = F.when(valid, F.from_json(F.col("geojson"), _DOCUMENT))
     return shapes.select("region_id", "geojson", doc.alias("_doc"))
 
 
