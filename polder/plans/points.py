@@ -47,6 +47,19 @@ def height_raster(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return height_pixels_from_cells(cells)
 
 
+def write_height_rasters(cells: DataFrame, out_dir: str) -> DataFrame:
+    """Write one georeferenced one-band uint8 GeoTIFF per sheet (nodata 0), named ``<tile_id>.tif``."""
+    from polder.sources.geotiff import write_geotiffs
+
+    painted = height_pixels_from_cells(cells).withColumnRenamed("tile_id", "raster_id")
+    grids = C.raster_grids(cells).select(
+        F.col("tile_id").alias("raster_id"),
+        F.concat(F.col("tile_id").cast("string"), F.lit(".tif")).alias("name"),
+        "width", "height", "a", "b", "c", "d", "e", "f", "epsg",
+    )
+    return write_geotiffs(painted, grids, out_dir, ["code"], "uint8", 0)
+
+
 def tile_raster_grids(spark: SparkSession, root: str) -> DataFrame:
     """Each sheet's raster grid: extent, size and georeference."""
     return C.raster_grids(cells_from_points(spark, root))
