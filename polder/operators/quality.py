@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polder.schemas import POINT_COLUMNS
+from polder.session import broadcast_if_small
 
 QUARANTINE_REASONS = ("unknown_file", "tile_mismatch", "unknown_class", "out_of_bounds", "repeat")
 
@@ -31,7 +32,7 @@ def duplicate_report(points: DataFrame) -> DataFrame:
 def point_density(points: DataFrame, listing: DataFrame) -> DataFrame:
     """Distinct points per file over the area its header declares."""
     per_file = points.dropDuplicates(POINT_COLUMNS).groupBy("file_id").agg(F.count(F.lit(1)).alias("points"))
-    header = listing.select(
+    header = broadcast_if_small(listing).select(
         "file_id",
         F.col("tile_id"),
         ((F.col("max_x") - F.col("min_x")) * (F.col("max_y") - F.col("min_y"))).alias("area"),
@@ -60,7 +61,9 @@ def validate_points(points: DataFrame, listing: DataFrame, classes: DataFrame) -
     )
     codes = F.broadcast(classes.select(F.col("code").alias("classification"), F.lit(True).alias("_class_ok")).distinct())
     rows = points.withColumn("_row", F.monotonically_increasing_id())
-    tagged = rows.join(files, "file_id", "left").join(codes, "classification", "left")
+    # The listing has one row per file: broadcast it after a size check, so a
+    # file holding a large share of all points never lands in one partition.
+    tagged = rows.join(broadcast_if_small(files), "file_id", "left").join(codes, "classification", "left")
     has_bounds = (
         F.col("min_x").isNotNull() & F.col("max_x").isNotNull() & F.col("min_y").isNotNull() & F.col("max_y").isNotNull()
     )

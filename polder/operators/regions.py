@@ -22,6 +22,9 @@ from polder.functions.geometry import RD_EPSG, WGS84_EPSG, rd_from_wgs84
 BLOCKS_PER_SIDE = 64
 MIN_LEVEL = -1
 MAX_LEVEL = 12
+# Blocks are ``bs`` wide and ``bs / BAND_SPLIT`` high: thin bands keep the
+# edge list a point is tested against short.
+BAND_SPLIT = 1
 # Rings per polygon are encoded together with the polygon number in one key.
 _RING_BITS = 1 << 20
 
@@ -110,21 +113,23 @@ def region_extents(polygons: DataFrame, blocks_per_side: int = BLOCKS_PER_SIDE)
 def region_blocks(polygons: DataFrame, blocks_per_side: int = BLOCKS_PER_SIDE) -> DataFrame:
     """Per region and block of its bounding box: the edges a ray from the block can cross.
 
-    An eastward ray from a point in block (bx, by) can only cross an edge whose
-    y-range overlaps the block's band and whose eastern end lies at or east of
-    the block's western side. Blocks left without such edges cannot contain
+    Blocks are ``bs`` wide and ``bs / BAND_SPLIT`` high. An eastward ray from a
+    point in block (bx, by) can only cross an edge whose y-range overlaps the
+    block's band and whose eastern end lies at or east of the block's western
+    side. Blocks left without such edges cannot contain
     an inside point and are dropped. Each row carries the region's block size
     ``bs``; points are keyed with the same size before the join.
     """
     ext = region_extents(polygons, blocks_per_side)
     edges = region_edges(polygons).join(ext.select("region_id", "bs"), "region_id")
     bs = F.col("bs")
+    bh = bs / F.lit(float(BAND_SPLIT))
     banded = edges.select(
         "*",
         F.explode(
             F.sequence(
-                F.floor(F.least("y1", "y2") / bs).cast("long"),
-                F.floor(F.greatest("y1", "y2") / bs).cast("long"),
+                F.floor(F.least("y1", "y2") / bh).cast("long"),
+                F.floor(F.greatest("y1", "y2") / bh).cast("long"),
             )
         ).alias("by"),
     )
@@ -151,35 +156,29 @@ def region_blocks(polygons: DataFrame, blocks_per_side: int = BLOCKS_PER_SIDE) -
     ).where(F.size("edges") > 0)
 
 
-def inside(edges: Column, x: Column, y: Column) -> Column:
-    """Even-odd test against an edge list holding several polygons and their holes.
+def _crosses(x: Column, y: Column) -> Column:
+    """The eastward ray from (x, y) crosses the edge (x1, y1)-(x2, y2) of the current row."""
+    x1, y1, x2, y2 = F.col("_x1"), F.col("_y1"), F.col("_x2"), F.col("_y2")
+    straddles = (y1 > y) != (y2 > y)
+    return straddles & (x < (x2 - x1) * (y - y1) / (y2 - y1) + x1)
 
-    A point is inside when, for some polygon, its outer ring (ring 0) is crossed
-    an odd number of times by the eastward ray and none of that polygon's holes
-    is. Each polygon is tested on its own, so overlapping polygons never cancel.
-    """
-
-    def crosses(e):
-        straddles = (e["y1"] > y) != (e["y2"] > y)
-        x_at = (e["x2"] - e["x1"]) * (y - e["y1"]) / (e["y2"] - e["y1"]) + e["x1"]
-        return straddles & (x < x_at)
 
-    hit = F.transform(F.filter(edges, crosses), lambda e: e["k"])
-    ring_keys = F.array_distinct(hit)
+def inside_from_odd(odd: Column) -> Column:
+    """Even-odd decision from the ring keys crossed an odd number of times.
 
-    def odd(key):
-        return F.pmod(F.size(F.filter(hit, lambda h: h == key)), F.lit(2)) == 1
+    A point is inside when, for some polygon, its outer ring (ring 0) is among
+    them and none of that polygon's holes is. Each polygon is tested on its
+    own, so overlapping polygons never cancel.
+    """
+    rb = F.lit(_RING_BITS)
 
-    def poly_inside(outer_key):
-        holes = F.filter(
-            ring_keys,
-            lambda h: (F.floor(h / F.lit(_RING_BITS)) == F.floor(outer_key / F.lit(_RING_BITS)))
-            & (F.pmod(h, F.lit(_RING_BITS)) > 0),
+    def poly_inside(outer):
+        same_polygon_hole = F.exists(
+            odd, lambda h: (F.floor(h / rb) == F.floor(outer / rb)) & (F.pmod(h, rb) > 0)
         )
-        return odd(outer_key) & ~F.exists(holes, odd)
+        return (F.pmod(outer, rb) == 0) & ~same_polygon_hole
 
-    outers = F.filter(ring_keys, lambda h: F.pmod(h, F.lit(_RING_BITS)) == 0)
-    return F.exists(outers, poly_inside)
+    return F.exists(odd, poly_inside)
 
 
 def within_regions(
@@ -188,31 +187,54 @@ def within_regions(
     x: str = "x",
     y: str = "y",
     blocks_per_side: int = BLOCKS_PER_SIDE,
-    max_broadcast_rows: int = 200_000,
+    max_broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """Rows of ``df`` whose point ``(x, y)`` lies inside a region, with ``region_id``.
 
     ``polygons`` must be in the same CRS as the points. A row inside several
     regions appears once per region; a row inside several polygons of one
-    region appears once. Block sizes are powers of two; the few distinct
-    sizes in use are read from the (small) block table, and each point is keyed
-    once per size before the equi-join.
+    region appears once.
+
+    Each point meets the edges of its block as separate rows of an equi-join,
+    so the crossing test is plain code-generated arithmetic; only the few
+    crossings per point survive the filter and are grouped per point and
+    region for the even-odd decision. Block sizes are powers of two; the few
+    distinct sizes in use are read from the (small) edge table, and each point
+    is keyed once per size.
     """
-    blocks = region_blocks(polygons, blocks_per_side).cache()
+    blocks = region_blocks(polygons, blocks_per_side)
+    edge_rows = blocks.select(
+        "region_id",
+        F.col("bs").alias("_bs"),
+        F.col("bx").alias("_bx"),
+        F.col("by").alias("_by"),
+        F.inline("edges"),
+    ).select(
+        "region_id", "_bs", "_bx", "_by", F.col("k").alias("_k"),
+        F.col("x1").alias("_x1"), F.col("y1").alias("_y1"), F.col("x2").alias("_x2"), F.col("y2").alias("_y2"),
+    ).cache()
     # One small job gives both the block sizes in use and the table's size,
     # which decides whether it is broadcast.
-    per_size = blocks.groupBy("bs").count().collect()
-    sizes = [r["bs"] for r in per_size]
+    per_size = edge_rows.groupBy("_bs").count().collect()
+    sizes = sorted(r["_bs"] for r in per_size)
     total = sum(r["count"] for r in per_size)
-    small = F.broadcast(blocks) if total <= max_broadcast_rows else blocks
+    right = F.broadcast(edge_rows) if total <= max_broadcast_rows else edge_rows
     if not sizes:
         return df.withColumn("region_id", F.lit(None).cast("long")).where(F.lit(False))
-    keyed = df.withColumn("_bs", F.explode(F.array(*[F.lit(float(v)) for v in sorted(sizes)])))
+    cols = df.columns
+    keyed = df.withColumn("_rid", F.monotonically_increasing_id()).withColumn(
+        "_bs", F.explode(F.array(*[F.lit(float(v)) for v in sizes]))
+    )
     keyed = keyed.withColumn("_bx", F.floor(F.col(x) / F.col("_bs")).cast("long")).withColumn(
-        "_by", F.floor(F.col(y) / F.col("_bs")).cast("long")
+        "_by", F.floor(F.col(y) / (F.col("_bs") / F.lit(float(BAND_SPLIT)))).cast("long")
     )
-    right = small.select(
-        "region_id", F.col("bs").alias("_bs"), F.col("bx").alias("_bx"), F.col("by").alias("_by"), "edges"
+    hits = keyed.join(right, ["_bs", "_bx", "_by"]).where(_crosses(F.col(x), F.col(y)))
+    # Crossings per point, region and ring, counted map-side first; only rings
+    # crossed an odd number of times go on to the even-odd decision.
+    per_ring = hits.groupBy("_rid", "region_id", "_k").agg(
+        *[F.first(c).alias(c) for c in cols], F.count(F.lit(1)).alias("_n")
+    ).where(F.pmod(F.col("_n"), F.lit(2)) == 1)
+    grouped = per_ring.groupBy("_rid", "region_id").agg(
+        *[F.first(c).alias(c) for c in cols], F.collect_list("_k").alias("_odd")
     )
-    joined = keyed.join(right, ["_bs", "_bx", "_by"])
-    return joined.where(inside(F.col("edges"), F.col(x), F.col(y))).drop("_bs", "_bx", "_by", "edges")
+    return grouped.where(inside_from_odd(F.col("_odd"))).select(*cols, "region_id")
