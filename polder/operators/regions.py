@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polder.functions.geometry import RD_EPSG, WGS84_EPSG, rd_from_wgs84
+from polder.session import work_dir, write_once
 
 # Join blocks: about this many across a region's larger side, with edge
 # lengths of 2**level metres for level MIN_LEVEL..MAX_LEVEL.
@@ -212,7 +213,10 @@ def within_regions(
     ).select(
         "region_id", "_bs", "_bx", "_by", F.col("k").alias("_k"),
         F.col("x1").alias("_x1"), F.col("y1").alias("_y1"), F.col("x2").alias("_x2"), F.col("y2").alias("_y2"),
-    ).cache()
+    )
+    # Written once below the checkpoint folder: later steps read a short
+    # lineage, and losing an executor loses nothing.
+    edge_rows = write_once(edge_rows, work_dir(df.sparkSession, "region-edges"))
     # One small job gives both the block sizes in use and the table's size,
     # which decides whether it is broadcast.
     per_size = edge_rows.groupBy("_bs").count().collect()
