@@ -36,3 +36,29 @@ def ground_gap_fill(spark: SparkSession, root: str, work: str | None = None) ->
     cells = tile_cells(spark, root, f"{work}/cells").select("tile_id", "cx", "cy", "z_ground")
     filled = fill_gaps(cells, "z_ground", f"{work}/passes")
     return filled.select("tile_id", "cx", "cy", "z_ground", "fill_pass")
+
+
+def gap_fill_progress(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Per sheet and pass of the height fill: cells filled in the pass and cells still missing after it.
+
+    Pass 0 lists the cells missing before the first pass. The running total is
+    a window per sheet over its passes, a handful of rows each.
+    """
+    from pyspark.sql.window import Window
+
+    work = work or work_dir(spark, "gapfill-progress")
+    cells = tile_cells(spark, root, f"{work}/cells")
+    filled = fill_gaps(cells, "height", f"{work}/passes")
+    missing = filled.where(F.col("fill_pass").isNull() | (F.col("fill_pass") > 0)).groupBy("tile_id").agg(
+        F.count(F.lit(1)).alias("_missing")
+    )
+    per_pass = filled.where(F.col("fill_pass") > 0).groupBy("tile_id", F.col("fill_pass").alias("pass")).agg(
+        F.count(F.lit(1)).alias("filled")
+    )
+    start = missing.select("tile_id", F.lit(0).alias("pass"), F.lit(0).cast("long").alias("filled"))
+    rows = start.unionByName(per_pass).join(missing, "tile_id")
+    w = Window.partitionBy("tile_id").orderBy("pass").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.select(
+        "tile_id", F.col("pass").cast("int").alias("pass"), "filled",
+        (F.col("_missing") - F.sum("filled").over(w)).alias("remaining"),
+    )

@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
-
 from polder.functions import bands, cells, geometry, time
 
 
@@ -121,4 +119,3 @@ def test_expressions_stay_native(spark):
     df = spark.createDataFrame([(100, 300)], "b3 int, b4 int").select(bands.ndvi("b3", "b4").alias("n"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None

@@ -7,7 +7,6 @@ import random
 
 import pytest
 from conftest import data_dir
-from pyspark.sql import functions as F
 
 from polder.operators.regions import region_area, to_grid_crs, within_regions
 from polder.plans import regions as jobs
@@ -126,4 +125,3 @@ def test_mosaic_prefers_lowest_id_with_data(spark):
     df = spark.createDataFrame(rows, "raster_id long, x double, y double, code int")
     got = {r.x: r.code for r in mosaic_lowest_id(df, ["x", "y"], "code").collect()}
     assert got == {0.0: 7, 1.0: 9}
-    assert F is not None
