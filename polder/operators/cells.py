@@ -98,6 +98,21 @@ def building_cells(points: DataFrame, size: float = 1.0) -> DataFrame:
     return cells.withColumn("roof_height", F.col("z_roof") - F.col("z_ground"))
 
 
+def filter_classes(points: DataFrame, classes=(GROUND_CLASS, VEGETATION_CLASS)) -> DataFrame:
+    """Keep only points of the given classes (ground and vegetation by default)."""
+    return points.where(F.col("classification").isin(*classes))
+
+
+def fill_constant(df: DataFrame, value: float = 0) -> DataFrame:
+    """Replace NULL and NaN in every numeric column by ``value``."""
+    return df.fillna(value)
+
+
+def impute_missing(df: DataFrame, column: str, fallback: str) -> DataFrame:
+    """Take ``fallback`` only where ``column`` is NULL."""
+    return df.withColumn(column, F.coalesce(F.col(column), F.col(fallback)))
+
+
 def with_code(cells: DataFrame, height: str = "height") -> DataFrame:
     """Add the height code, a missing height read as 0 m."""
     return cells.withColumn("code", encode_height_or_zero(height))

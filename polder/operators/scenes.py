@@ -39,6 +39,13 @@ def rejected_scenes(rasters: DataFrame, bands: int = 4) -> DataFrame:
     )
 
 
+def check_band_count(rasters: DataFrame, bands: int = 4) -> DataFrame:
+    """Fail the job when any scene does not have ``bands`` bands (strict variant of the filter)."""
+    bad = ~F.col("band_count").eqNullSafe(F.lit(bands))
+    message = F.concat(F.lit("scene without 4 bands: "), F.col("file_name"))
+    return scene_headers(rasters).where(F.coalesce(F.when(bad, F.raise_error(message)).cast("boolean"), F.lit(True)))
+
+
 def distinct_pixels(pixels: DataFrame) -> DataFrame:
     """One row per stored pixel: copies of a row are identical, so keep one."""
     return pixels.dropDuplicates(PIXEL_KEY)

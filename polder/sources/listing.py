@@ -82,3 +82,23 @@ def output_names(point_files: DataFrame, scenes: DataFrame) -> DataFrame:
         replace_suffix(F.col("base"), r"\.tif", NDVI_SUFFIX).alias("ndvi_name"),
     )
     return pts.unionByName(scn)
+
+
+def list_files(spark, folder: str, glob: str = "*", exclude: Iterable[str] = (), recursive: bool = True) -> DataFrame:
+    """Files below ``folder`` whose names match ``glob``: ``path, length, modified``.
+
+    Spark's binary file source does the listing on the cluster; only the
+    listing columns are selected, so file contents are never read. ``glob``
+    follows Hadoop glob rules (``[!abc]`` excludes single characters, not
+    suffixes); ``exclude`` drops names ending in any of the given texts.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", str(recursive).lower())
+        .load(folder)
+        .select("path", "length", F.col("modificationTime").alias("modified"))
+    )
+    for ending in exclude:
+        listing = listing.where(~F.col("path").endswith(ending))
+    return listing

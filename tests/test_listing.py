@@ -36,3 +36,33 @@ def test_output_names_change_only_the_final_suffix(spark):
     assert rows[1].enriched_name is None and rows[1].ndvi_name is None
     assert rows[2].enriched_name == "x.tif_ndvi_height.tif" and rows[2].ndvi_name == "x.tif_ndvi_only.tif"
     assert rows[3].enriched_name == "y.TIF"
+
+
+def test_list_files_uses_globs_and_exclusions(spark, scratch):
+    import os
+
+    # File names made up for the test.
+    for name in ["C_24HZ2.LAZ", "C_24HN1.LAZ", "C_24HZ1.LAZ", "c_30en2.laz", "x_99_empty.LAZ"]:
+        with open(os.path.join(scratch, name), "wb") as fh:
+            fh.write(b"x")
+    from polder.sources.listing import list_files
+
+    # The class excludes one final character, not the suffix "HN1".
+    names = sorted(os.path.basename(r.path) for r in list_files(spark, scratch, "*[!HN1].LAZ").collect())
+    assert names == ["C_24HZ2.LAZ", "x_99_empty.LAZ"]
+    kept = sorted(os.path.basename(r.path) for r in list_files(spark, scratch, "*", exclude=["_empty.LAZ"]).collect())
+    assert "x_99_empty.LAZ" not in kept and len(kept) == 4
+
+
+def test_strict_band_check_fails_on_three_bands(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    from polder.operators.scenes import check_band_count
+
+    rows = [(1, "scene", "/a.tif", 4), (2, "scene", "/b.tif", 3)]
+    df = spark.createDataFrame(rows, "raster_id long, kind string, file_name string, band_count int")
+    assert check_band_count(df.where("raster_id = 1")).count() == 1
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        check_band_count(df).collect()
