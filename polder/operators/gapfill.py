@@ -60,11 +60,21 @@ def _done_passes(spark: SparkSession, work: str) -> list[int]:
 
 
 def _prepare(cells: DataFrame, value: str, work: str) -> None:
-    """Write the missing cells, their known neighbour values and their missing neighbours."""
+    """Write the missing cells, their known neighbour values and their missing neighbours.
+
+    Only the missing cells are spread to their eight neighbour positions; one
+    join against the cell table (each cell shuffled once) then tells, for every
+    such position, whether a cell exists there and whether its value is known.
+    """
+    spark = cells.sparkSession
     missing = cells.where(F.col(value).isNull()).select(*CELL_KEY)
-    known = cells.where(F.col(value).isNotNull()).select(*CELL_KEY, F.col(value).alias("v"))
-    offers = _around(known, "src_").join(missing, CELL_KEY, "left_semi")
-    gathered = offers.groupBy(*CELL_KEY).agg(F.collect_list("v").alias("known"))
+    around = _around(missing, "src_").join(cells.select(*CELL_KEY, F.col(value).alias("v")), CELL_KEY)
+    around.write.mode("overwrite").parquet(f"{work}/around")
+    around = spark.read.parquet(f"{work}/around")
+    target = ["tile_id", F.col("src_cx").alias("cx"), F.col("src_cy").alias("cy")]
+    gathered = around.where(F.col("v").isNotNull()).select(*target, "v").groupBy(*CELL_KEY).agg(
+        F.collect_list("v").alias("known")
+    )
     state = missing.join(gathered, CELL_KEY, "left").select(
         *CELL_KEY,
         F.coalesce("known", F.array().cast("array<double>")).alias("known"),
@@ -72,8 +82,13 @@ def _prepare(cells: DataFrame, value: str, work: str) -> None:
         F.lit(None).cast("int").alias("fill_pass"),
     )
     state.write.mode("overwrite").parquet(f"{work}/pass=0")
-    edges = _around(missing, "src_").join(missing, CELL_KEY, "left_semi").select(
-        *CELL_KEY, "src_cx", "src_cy"
+    # A missing neighbour: the edge runs from that neighbour to the missing cell.
+    edges = around.where(F.col("v").isNull()).select(
+        "tile_id",
+        F.col("src_cx").alias("cx"),
+        F.col("src_cy").alias("cy"),
+        F.col("cx").alias("src_cx"),
+        F.col("cy").alias("src_cy"),
     )
     edges.write.mode("overwrite").parquet(f"{work}/edges")
 

@@ -98,13 +98,23 @@ def height_mosaic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mosaic_crop_heights(spark: SparkSession, root: str) -> DataFrame:
-    """The height mosaic cropped to each region outline."""
-    inside = G.within_regions(height_mosaic(spark, root), regions_in_grid_crs(spark, root))
-    return inside.select("region_id", "x", "y", "code", "raster_id")
+    """The height mosaic cropped to each region outline.
 
+    Pixels are tested against the regions first (a broadcast join when the
+    region table is small), so only pixels inside some region reach the
+    mosaic's shuffle; the mosaic value of a position does not depend on the
+    region, so cropping first gives the same rows.
+    """
+    hdr = tables.raster_files(spark, root).where(F.col("kind") == "height")
+    pix = tables.height_pixels(spark, root).where(F.col("code") != 0)
+    centred = R.with_centres(pix, hdr).select("raster_id", "x", "y", "code")
+    inside = G.within_regions(centred, regions_in_grid_crs(spark, root))
+    merged = R.mosaic_lowest_id(inside, ["region_id", "x", "y"], "code", nodata=0)
+    return merged.select("region_id", "x", "y", "code", "raster_id")
 
-def sheet_mosaic(cells: DataFrame) -> DataFrame:
-    """Sheet height rasters merged on their shared 0.5 m grid: lowest sheet id wins.
+
+def sheet_pixel_centres(cells: DataFrame) -> DataFrame:
+    """Centres and codes of the pixels every sheet raster paints.
 
     A cell paints the four pixels whose centres are ``cx + 0.25 + 0.5*dx`` and
     ``cy - 0.25 - 0.5*dy`` (dx, dy in {0, 1}); every sheet raster shares that
@@ -112,17 +122,26 @@ def sheet_mosaic(cells: DataFrame) -> DataFrame:
     """
     coded = C.with_code(cells)
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dy in (0, 1) for dx in (0, 1)])
-    px = coded.select("tile_id", "cx", "cy", "code", F.inline(offsets)).select(
+    return coded.select("tile_id", "cx", "cy", "code", F.inline(offsets)).select(
         "tile_id",
         (F.col("cx") + F.lit(0.25) + F.lit(0.5) * F.col("dx")).alias("x"),
         (F.col("cy") - F.lit(0.25) - F.lit(0.5) * F.col("dy")).alias("y"),
         "code",
     )
+
+
+def sheet_mosaic(cells: DataFrame) -> DataFrame:
+    """Sheet height rasters merged on their shared 0.5 m grid: lowest sheet id wins."""
+    px = sheet_pixel_centres(cells)
     return px.groupBy("x", "y").agg(F.min_by("code", F.col("tile_id")).alias("code"))
 
 
 def points_to_region_raster(spark: SparkSession, root: str) -> DataFrame:
-    """Whole chain: sheet rasters from points, mosaicked, cropped to each region."""
-    mosaic = sheet_mosaic(cells_from_points(spark, root))
-    inside = G.within_regions(mosaic, regions_in_grid_crs(spark, root))
-    return inside.select("region_id", "x", "y", "code")
+    """Whole chain: sheet rasters from points, mosaicked, cropped to each region.
+
+    Painted pixels are cropped before they are merged, so only pixels inside a
+    region are shuffled for the mosaic.
+    """
+    painted = sheet_pixel_centres(cells_from_points(spark, root))
+    inside = G.within_regions(painted, regions_in_grid_crs(spark, root))
+    return inside.groupBy("region_id", "x", "y").agg(F.min_by("code", F.col("tile_id")).alias("code"))

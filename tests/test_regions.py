@@ -125,3 +125,25 @@ def test_mosaic_prefers_lowest_id_with_data(spark):
     df = spark.createDataFrame(rows, "raster_id long, x double, y double, code int")
     got = {r.x: r.code for r in mosaic_lowest_id(df, ["x", "y"], "code").collect()}
     assert got == {0.0: 7, 1.0: 9}
+
+
+def test_height_crop_matches_brute_force(spark):
+    root = data_dir("sf0.01")
+    polys = {r.region_id: [[(q.x, q.y) for q in ring] for ring in r.rings]
+             for r in jobs.regions_in_grid_crs(spark, root).collect()}
+    hdr = {r.raster_id: r for r in spark.read.parquet(f"{root}/raster_files.parquet").where("kind = 'height'").collect()}
+    best = {}
+    for p in spark.read.parquet(f"{root}/height_pixels.parquet").where("code <> 0").collect():
+        h = hdr[p.raster_id]
+        x = h.c + h.a * (p.px + 0.5) + h.b * (p.py + 0.5)
+        y = h.f + h.d * (p.px + 0.5) + h.e * (p.py + 0.5)
+        if (x, y) not in best or p.raster_id < best[(x, y)][1]:
+            best[(x, y)] = (p.code, p.raster_id)
+    want = set()
+    for (x, y), (code, rid) in best.items():
+        for region, rings in polys.items():
+            if _inside(x, y, [rings]):
+                want.add((region, round(x, 6), round(y, 6), code, rid))
+    got = {(r.region_id, round(r.x, 6), round(r.y, 6), r.code, r.raster_id)
+           for r in jobs.mosaic_crop_heights(spark, root).collect()}
+    assert got == want
