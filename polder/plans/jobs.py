@@ -133,7 +133,7 @@ def write_ndvi_rasters(spark: SparkSession, root: str, out_dir: str) -> DataFram
 
 def write_ndvi_height_rasters(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """One two-band raster (NDVI, height code) per accepted scene."""
-    grids = _scene_grids(spark, root, "_ndvi_ahn.tif")
+    grids = _scene_grids(spark, root, "_ndvi_height_2band.tif")
     return _write_by_dtype(SC.ndvi_height_raster(spark, root), grids, out_dir, ["ndvi", "height"])
 
 
