@@ -20,9 +20,14 @@ def write_cells(cells: DataFrame, path: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
+        # Range partitioning on (tile_id, cx) gives every task a contiguous
+        # stretch of one or a few sheets: few files per sheet, and a sheet
+        # with very many cells is still spread over several tasks.
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
         (
             cells.select([F.col(f.name).cast(f.dataType) for f in schemas.CELLS])
-            .repartition("tile_id", "cx")
+            .repartitionByRange(n, "tile_id", "cx")
+            .sortWithinPartitions("tile_id", "cx", "cy")
             .write.mode("overwrite")
             .partitionBy("tile_id")
             .parquet(path)
