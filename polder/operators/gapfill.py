@@ -5,7 +5,8 @@ first pass, one join gathers for each such cell the known values around it
 (at most eight) and the missing neighbours it depends on. Every pass then
 works on that small graph alone: each still-missing cell takes the median of
 its known neighbour values plus those of neighbours filled in earlier passes,
-reading only the state at the start of the pass. The state is written after
+reading only the state at the start of the pass; a pass joins only the cells
+filled by the pass before it (semi-naive evaluation). The state is written after
 every pass below a work folder, so a stopped job resumes at the last finished
 pass and every pass starts from a short lineage.
 """
@@ -78,6 +79,7 @@ def _prepare(cells: DataFrame, value: str, work: str) -> None:
     state = missing.join(gathered, CELL_KEY, "left").select(
         *CELL_KEY,
         F.coalesce("known", F.array().cast("array<double>")).alias("known"),
+        F.array().cast("array<double>").alias("filled_nb"),
         F.lit(None).cast("double").alias("v"),
         F.lit(None).cast("int").alias("fill_pass"),
     )
@@ -110,19 +112,25 @@ def fill_gaps(cells: DataFrame, value: str, work: str, max_passes: int | None =
     state = spark.read.parquet(f"{work}/pass={current}")
     edges = spark.read.parquet(f"{work}/edges")
     while max_passes is None or current < max_passes:
-        filled = state.where(F.col("v").isNotNull()).select(
+        # Only the cells filled in the previous pass bring new values: each
+        # missing cell keeps the values of neighbours filled so far, so a pass
+        # reads the last pass's additions, not everything filled before.
+        delta = state.where(F.col("fill_pass") == current).select(
             F.col("tile_id"), F.col("cx").alias("src_cx"), F.col("cy").alias("src_cy"), F.col("v").alias("nv")
         )
-        from_filled = edges.join(filled, ["tile_id", "src_cx", "src_cy"]).groupBy(*CELL_KEY).agg(
-            F.collect_list("nv").alias("filled_nb")
+        offers = edges.join(delta, ["tile_id", "src_cx", "src_cy"]).groupBy(*CELL_KEY).agg(
+            F.collect_list("nv").alias("_new")
         )
-        step = state.join(from_filled, CELL_KEY, "left")
-        values = F.concat(F.col("known"), F.coalesce(F.col("filled_nb"), F.array().cast("array<double>")))
+        step = state.join(offers, CELL_KEY, "left").withColumn(
+            "filled_nb", F.concat(F.col("filled_nb"), F.coalesce(F.col("_new"), F.array().cast("array<double>")))
+        )
+        values = F.concat(F.col("known"), F.col("filled_nb"))
         newly = F.col("v").isNull() & (F.size(values) > 0)
         nxt = current + 1
         step = step.select(
             *CELL_KEY,
             "known",
+            "filled_nb",
             F.when(newly, median_of(values)).otherwise(F.col("v")).alias("v"),
             F.when(newly, F.lit(nxt)).otherwise(F.col("fill_pass")).alias("fill_pass"),
         )
