@@ -145,3 +145,193 @@ def points_to_region_raster(spark: SparkSession, root: str) -> DataFrame:
     painted = sheet_pixel_centres(cells_from_points(spark, root))
     inside = G.within_regions(painted, regions_in_grid_crs(spark, root))
     return inside.groupBy("region_id", "x", "y").agg(F.min_by("code", F.col("tile_id")).alias("code"))
+
+
+# Reference SQL (DuckDB dialect) over the survey tables registered as views,
+# used by the tests to check the jobs above on the given tables. The even-odd
+# test is written out with the same arithmetic as the Spark jobs.
+
+
+def _rd_sql(terms, origin: float, p: str, q: str) -> str:
+    total = f"CAST({origin!r} AS DOUBLE)"
+    for coef, ip, iq in terms:
+        term = f"CAST({coef!r} AS DOUBLE)"
+        if ip:
+            term = f"({term} * {' * '.join([p] * ip) if ip == 1 else '(' + ' * '.join([p] * ip) + ')'})"
+        if iq:
+            term = f"({term} * {' * '.join([q] * iq) if iq == 1 else '(' + ' * '.join([q] * iq) + ')'})"
+        total = f"({total} + {term})"
+    return total
+
+
+def _grid_position_sql(lon: str, lat: str) -> str:
+    from polder.functions.geometry import RD_REF_LAT, RD_REF_LON, RD_X0, RD_X_TERMS, RD_Y0, RD_Y_TERMS
+
+    p = f"(CAST(0.36 AS DOUBLE) * ({lat} - CAST({RD_REF_LAT!r} AS DOUBLE)))"
+    q = f"(CAST(0.36 AS DOUBLE) * ({lon} - CAST({RD_REF_LON!r} AS DOUBLE)))"
+    return f"{{'x': {_rd_sql(RD_X_TERMS, RD_X0, p, q)}, 'y': {_rd_sql(RD_Y_TERMS, RD_Y0, p, q)}}}"
+
+
+PARSED_REGIONS_SQL = """
+WITH docs AS (
+  SELECT region_id, geojson FROM region_shapes WHERE geojson IS NOT NULL AND json_valid(geojson)
+), feats AS (
+  SELECT region_id, geojson, f.fi
+  FROM docs, range(CAST(coalesce(json_array_length(geojson, '$.features'), 0) AS BIGINT)) AS f(fi)
+), geoms AS (
+  SELECT region_id, fi,
+         CASE WHEN regexp_matches(coalesce(json_extract_string(geojson, '$.crs.properties.name'), ''),
+                                  '(?i)epsg\\D*28992$') THEN 28992 ELSE 4326 END AS epsg,
+         json_extract_string(geojson, '$.features[' || fi || '].geometry.type') AS gtype,
+         json_extract(geojson, '$.features[' || fi || '].geometry.coordinates') AS coords
+  FROM feats
+), polys AS (
+  SELECT region_id, fi, epsg, 0 AS pi, from_json(coords, '[[["DOUBLE"]]]') AS poly FROM geoms WHERE gtype = 'Polygon'
+  UNION ALL
+  SELECT region_id, fi, epsg, m.pi, from_json(coords, '[[[["DOUBLE"]]]]')[m.pi + 1]
+  FROM geoms, range(CAST(json_array_length(coords) AS BIGINT)) AS m(pi) WHERE gtype = 'MultiPolygon'
+)
+SELECT region_id, CAST(row_number() OVER (PARTITION BY region_id ORDER BY fi, pi) - 1 AS INTEGER) AS polygon_id,
+       epsg,
+       list_transform(poly, lambda r: list_transform(
+         CASE WHEN r[1][1] = r[len(r)][1] AND r[1][2] = r[len(r)][2] THEN r ELSE list_append(r, r[1]) END,
+         lambda pt: {'x': pt[1], 'y': pt[2]})) AS rings
+FROM polys WHERE len(poly) > 0
+"""
+
+GRID_REGIONS_SQL = f"""
+SELECT region_id, polygon_id, 28992 AS epsg,
+       CASE WHEN epsg = 4326
+            THEN list_transform(rings, lambda r: list_transform(r, lambda v: {_grid_position_sql("v.x", "v.y")}))
+            ELSE rings END AS rings
+FROM ({PARSED_REGIONS_SQL}) AS parsed
+"""
+
+REGION_EDGES_SQL = f"""
+WITH rings AS (
+  SELECT region_id, polygon_id, unnest(rings) AS ring, generate_subscripts(rings, 1) AS ring_i
+  FROM ({GRID_REGIONS_SQL}) AS g
+), pts AS (
+  SELECT region_id, polygon_id, ring_i, unnest(ring) AS pt, generate_subscripts(ring, 1) AS pos FROM rings
+), seq AS (
+  SELECT region_id, polygon_id, ring_i, pt.x AS x1, pt.y AS y1,
+         lead(pt.x) OVER (PARTITION BY region_id, polygon_id, ring_i ORDER BY pos) AS x2,
+         lead(pt.y) OVER (PARTITION BY region_id, polygon_id, ring_i ORDER BY pos) AS y2
+  FROM pts
+)
+SELECT * FROM seq WHERE x2 IS NOT NULL
+"""
+
+
+def inside_sql(points_sql: str, key: list[str]) -> str:
+    """Rows of ``points_sql`` (with ``x, y`` and the ``key`` columns) inside each region, even-odd rule."""
+    k = ", ".join(f"p.{c}" for c in key)
+    match = " AND ".join(f"h.{c} = o.{c}" for c in key)
+    return f"""
+WITH e AS ({REGION_EDGES_SQL}),
+p AS ({points_sql}),
+hits AS (
+  SELECT {k}, e.region_id, e.polygon_id, e.ring_i, count(*) AS n
+  FROM p JOIN e ON ((e.y1 > p.y) <> (e.y2 > p.y)) AND p.x < (e.x2 - e.x1) * (p.y - e.y1) / (e.y2 - e.y1) + e.x1
+  GROUP BY ALL
+),
+odd AS (SELECT * FROM hits WHERE n % 2 = 1)
+SELECT DISTINCT {', '.join('o.' + c for c in key)}, o.region_id FROM odd AS o
+WHERE o.ring_i = 1 AND NOT EXISTS (
+  SELECT 1 FROM odd AS h WHERE {match} AND h.region_id = o.region_id AND h.polygon_id = o.polygon_id AND h.ring_i > 1
+)
+"""
+
+
+REGION_AREA_SQL = f"""
+WITH g AS ({GRID_REGIONS_SQL}),
+r AS (SELECT region_id, polygon_id, unnest(rings) AS ring, generate_subscripts(rings, 1) AS ring_i FROM g),
+a AS (
+  SELECT region_id, polygon_id, ring_i, len(ring) AS n,
+         abs(list_reduce(list_transform(range(1, len(ring)), lambda i: ring[i].x * ring[i + 1].y - ring[i + 1].x * ring[i].y),
+                         lambda s, t: s + t, 0.0)) / 2.0 AS area
+  FROM r
+)
+SELECT region_id, CAST(count(DISTINCT polygon_id) AS INTEGER) AS polygons, sum(n) AS vertices,
+       sum(CASE WHEN ring_i = 1 THEN area ELSE -area END) AS area
+FROM a GROUP BY region_id
+"""
+
+
+def _cell_points_sql() -> str:
+    from polder.plans.points import CELLS_SQL
+
+    return f"SELECT tile_id, cx, cy, height, CAST(cx AS DOUBLE) AS x, CAST(cy AS DOUBLE) AS y FROM ({CELLS_SQL}) AS c"
+
+
+SHEETS_FOR_REGION_SQL = f"""
+SELECT region_id, tile_id, count(*) AS cells_inside
+FROM ({inside_sql(_cell_points_sql(), ["tile_id", "cx", "cy"])}) AS i GROUP BY region_id, tile_id
+"""
+
+CANOPY_COVER_SQL = f"""
+WITH i AS ({inside_sql(_cell_points_sql(), ["tile_id", "cx", "cy"])}),
+c AS ({_cell_points_sql()})
+SELECT i.region_id, count(*) AS cells, count(*) FILTER (WHERE coalesce(c.height, 0.0) >= 2.0) AS tall_cells,
+       CAST(count(*) FILTER (WHERE coalesce(c.height, 0.0) >= 2.0) AS DOUBLE) / count(*) AS cover
+FROM i JOIN c USING (tile_id, cx, cy) GROUP BY i.region_id
+"""
+
+
+def _scene_points_sql() -> str:
+    from polder.plans.scenes import ACCEPTED_PIXELS_SQL, NDVI_EXPR_SQL
+
+    return f"""
+SELECT p.raster_id, p.py, p.px, p.b1, p.b2, p.b3, p.b4, {NDVI_EXPR_SQL} AS ndvi, s.acquired_at,
+       s.c + s.a * (p.px + 0.5) + s.b * (p.py + 0.5) AS x, s.f + s.d * (p.px + 0.5) + s.e * (p.py + 0.5) AS y
+FROM ({ACCEPTED_PIXELS_SQL}) AS p JOIN raster_files AS s USING (raster_id)
+"""
+
+
+NDVI_ZONAL_SQL = f"""
+WITH i AS ({inside_sql(_scene_points_sql(), ["raster_id", "py", "px"])}),
+s AS ({_scene_points_sql()})
+SELECT i.region_id, s.raster_id, any_value(s.acquired_at) AS acquired_at, count(*) AS pixels,
+       avg(s.ndvi) AS mean_ndvi, min(s.ndvi) AS min_ndvi, max(s.ndvi) AS max_ndvi
+FROM i JOIN s USING (raster_id, py, px) GROUP BY i.region_id, s.raster_id
+"""
+
+CROP_SCENES_SQL = f"""
+WITH i AS ({inside_sql(_scene_points_sql(), ["raster_id", "py", "px"])}),
+s AS ({_scene_points_sql()})
+SELECT i.region_id, s.raster_id, s.py, s.px, s.b1, s.b2, s.b3, s.b4 FROM i JOIN s USING (raster_id, py, px)
+"""
+
+_HEIGHT_MOSAIC_POINTS_SQL = """
+WITH c AS (
+  SELECT p.raster_id, p.code,
+         h.c + h.a * (p.px + 0.5) + h.b * (p.py + 0.5) AS x, h.f + h.d * (p.px + 0.5) + h.e * (p.py + 0.5) AS y
+  FROM height_pixels AS p JOIN raster_files AS h USING (raster_id)
+  WHERE h.kind = 'height' AND p.code <> 0
+)
+SELECT x, y, arg_min(code, raster_id) AS code, min(raster_id) AS raster_id FROM c GROUP BY x, y
+"""
+
+MOSAIC_CROP_SQL = f"""
+WITH i AS ({inside_sql(_HEIGHT_MOSAIC_POINTS_SQL, ["x", "y"])}),
+m AS ({_HEIGHT_MOSAIC_POINTS_SQL})
+SELECT i.region_id, m.x, m.y, m.code, m.raster_id FROM i JOIN m USING (x, y)
+"""
+
+
+def _sheet_mosaic_points_sql() -> str:
+    from polder.plans.points import CODED_CELLS_SQL
+
+    return f"""
+WITH c AS ({CODED_CELLS_SQL}),
+o AS (SELECT * FROM (VALUES (0, 0), (1, 0), (0, 1), (1, 1)) AS t(dx, dy)),
+px AS (SELECT c.tile_id, c.cx + 0.25 + 0.5 * o.dx AS x, c.cy - 0.25 - 0.5 * o.dy AS y, c.code FROM c CROSS JOIN o)
+SELECT x, y, arg_min(code, tile_id) AS code FROM px GROUP BY x, y
+"""
+
+
+POINTS_TO_REGION_SQL = f"""
+WITH i AS ({inside_sql(_sheet_mosaic_points_sql(), ["x", "y"])}),
+m AS ({_sheet_mosaic_points_sql()})
+SELECT i.region_id, m.x, m.y, m.code FROM i JOIN m USING (x, y)
+"""

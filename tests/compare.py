@@ -50,8 +50,12 @@ def _norm(v):
         return pd.Timestamp(v).tz_localize("UTC").isoformat()
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, np.generic):
         v = v.item()
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if v is pd.NaT:

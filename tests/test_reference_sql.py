@@ -6,7 +6,7 @@ import pytest
 from compare import diff
 from conftest import data_dir
 
-from polder.plans import deliveries, incremental, points, quality, scenes
+from polder.plans import deliveries, incremental, points, quality, regions, scenes
 
 CASES = {
     "tile_cells": (points.tile_cells, points.CELLS_SQL),
@@ -52,6 +52,15 @@ CASES = {
     "duplicate_points": (quality.duplicate_points, quality.DUPLICATE_POINTS_SQL),
     "point_density": (quality.point_density, quality.POINT_DENSITY_SQL),
     "validate_points": (quality.validate_points, quality.QUARANTINE_SQL),
+    "parse_regions": (regions.parse_regions, regions.PARSED_REGIONS_SQL),
+    "regions_in_grid_crs": (regions.regions_in_grid_crs, regions.GRID_REGIONS_SQL),
+    "region_area": (regions.region_area, regions.REGION_AREA_SQL),
+    "sheets_for_region": (regions.sheets_for_region, regions.SHEETS_FOR_REGION_SQL),
+    "canopy_cover_by_region": (regions.canopy_cover_by_region, regions.CANOPY_COVER_SQL),
+    "ndvi_zonal_stats": (regions.ndvi_zonal_stats, regions.NDVI_ZONAL_SQL),
+    "crop_scenes_to_regions": (regions.crop_scenes_to_regions, regions.CROP_SCENES_SQL),
+    "mosaic_crop_heights": (regions.mosaic_crop_heights, regions.MOSAIC_CROP_SQL),
+    "points_to_region_raster": (regions.points_to_region_raster, regions.POINTS_TO_REGION_SQL),
 }
 
 
