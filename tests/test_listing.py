@@ -66,3 +66,12 @@ def test_strict_band_check_fails_on_three_bands(spark):
     assert check_band_count(df.where("raster_id = 1")).count() == 1
     with pytest.raises((PySparkException, Py4JJavaError)):
         check_band_count(df).collect()
+
+
+def test_command_line_lists_every_registered_job():
+    from polder.__main__ import available_jobs
+
+    jobs = available_jobs()
+    for name in ["tile_cells", "enrich_scenes", "mosaic_crop_heights", "gap_filled_heights", "canopy_patches"]:
+        assert name in jobs
+    assert "write_enriched_scenes" not in jobs
