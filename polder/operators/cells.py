@@ -62,6 +62,36 @@ def point_cells(
     return cells.withColumn("height", vegetation_height("z_vegetation", "z_ground"))
 
 
+def ground_surface(points: DataFrame, size: float = 1.0, ground_class: int = GROUND_CLASS) -> DataFrame:
+    """Lowest ground z per cell (``tile_id, cx, cy, z_ground``)."""
+    return (
+        points.where(F.col("classification") == ground_class)
+        .select("tile_id", snap("x", size).alias("cx"), snap("y", size).alias("cy"), "z")
+        .groupBy(*CELL_KEY)
+        .agg(F.min("z").alias("z_ground"))
+    )
+
+
+def vegetation_surface(points: DataFrame, size: float = 1.0, vegetation_class: int = VEGETATION_CLASS) -> DataFrame:
+    """Highest vegetation z per cell (``tile_id, cx, cy, z_vegetation``)."""
+    return (
+        points.where(F.col("classification") == vegetation_class)
+        .select("tile_id", snap("x", size).alias("cx"), snap("y", size).alias("cy"), "z")
+        .groupBy(*CELL_KEY)
+        .agg(F.max("z").alias("z_vegetation"))
+    )
+
+
+def join_surfaces(vegetation: DataFrame, ground: DataFrame) -> DataFrame:
+    """Full outer join of the two surfaces on the cell, with the vegetation height.
+
+    Gives the same rows as ``point_cells``, which computes both surfaces in one
+    aggregate and one exchange instead of two aggregates and a join.
+    """
+    cells = vegetation.join(ground, CELL_KEY, "full")
+    return cells.select(*CELL_KEY, "z_ground", "z_vegetation", vegetation_height("z_vegetation", "z_ground").alias("height"))
+
+
 def occupied_cells(points: DataFrame, size: float = 1.0) -> DataFrame:
     """Distinct cells holding at least one point of any class."""
     return points.select("tile_id", snap("x", size).alias("cx"), snap("y", size).alias("cy")).distinct()

@@ -117,6 +117,14 @@ def stretch_bands(pixels: DataFrame, bounds: DataFrame, alpha_position: int = 4)
     return joined.select(*PIXEL_KEY, *cols)
 
 
+def add_alpha_band(pixels: DataFrame, bands: list[str], position: int = 4, value: int = 255) -> DataFrame:
+    """Insert a constant ``alpha`` band before the band at ``position`` (1-based)."""
+    cols = [F.col(b) for b in bands]
+    cols.insert(position - 1, F.lit(value).alias("alpha"))
+    others = [c for c in pixels.columns if c not in bands]
+    return pixels.select(*others, *cols)
+
+
 def band_histograms(pixels: DataFrame) -> DataFrame:
     """Pixels per value of every band of every scene (NULL band values skipped)."""
     per_band = pixels.select(

@@ -471,8 +471,15 @@ def read_geotiff_headers(paths: DataFrame) -> DataFrame:
     return read_geotiff_chunks(paths).where(F.col("chunk") == 0).select(*HEADER_SCHEMA.fieldNames())
 
 
-def read_geotiff_pixels(paths: DataFrame, skip_nodata: bool = True, partitions: int | None = None) -> DataFrame:
-    """Pixel rows ``(path, py, px, values)`` of every file, chunks read in parallel."""
+def read_geotiff_pixels(paths: DataFrame, skip_nodata: bool = True, partitions: int | None = None,
+                        bands: list[int] | None = None) -> DataFrame:
+    """Pixel rows ``(path, py, px, values)`` of every file, chunks read in parallel.
+
+    ``bands`` (1-based) keeps only those bands, in that order.
+    """
     chunks = read_geotiff_chunks(paths)
     n = partitions or paths.sparkSession.sparkContext.defaultParallelism
-    return chunks.repartition(n, "path", "chunk").mapInPandas(lambda it: _decode(it, skip_nodata), PIXEL_SCHEMA)
+    pixels = chunks.repartition(n, "path", "chunk").mapInPandas(lambda it: _decode(it, skip_nodata), PIXEL_SCHEMA)
+    if bands:
+        pixels = pixels.withColumn("values", F.array(*[F.col("values")[b - 1] for b in bands]))
+    return pixels

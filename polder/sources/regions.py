@@ -115,3 +115,21 @@ def unreadable_regions(shapes: DataFrame) -> DataFrame:
         .when(F.coalesce(n_polys, F.lit(0)) <= 0, F.lit("no_polygon"))
     )
     return parsed.select("region_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def read_region_files(spark, path: str) -> DataFrame:
+    """GeoJSON files below ``path`` (a file, folder or glob) as upload rows.
+
+    Each file is one row: ``region_id`` (a hash of the path), ``name`` (the file
+    name without extension), ``source_file`` and ``geojson``; the rows feed
+    ``parse_regions`` like the upload table.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("source_file"), F.col("value").alias("geojson")
+    )
+    return files.select(
+        F.xxhash64("source_file").alias("region_id"),
+        F.regexp_extract("source_file", r"([^/]+?)(\.[^./]*)?$", 1).alias("name"),
+        "source_file",
+        "geojson",
+    )

@@ -8,7 +8,6 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from polder.functions.cells import snap
 from polder.operators import cells as C
 from polder.operators import raster as R
 from polder.operators.gapfill import fill_gaps
@@ -37,11 +36,8 @@ def test_cells_ignore_partitioning_and_match_joined_surfaces(spark, pts, parts):
     shuffled = C.point_cells(df.repartition(parts).orderBy(F.rand(seed=parts)))
     cols = ["tile_id", "cx", "cy", "z_ground", "z_vegetation", "height"]
     assert _rows(fused, cols) == _rows(shuffled, cols)
-    keyed = df.select("tile_id", snap("x").alias("cx"), snap("y").alias("cy"), "z", "classification")
-    ground = keyed.where("classification = 2").groupBy("tile_id", "cx", "cy").agg(F.min("z").alias("z_ground"))
-    veg = keyed.where("classification = 1").groupBy("tile_id", "cx", "cy").agg(F.max("z").alias("z_vegetation"))
-    joined = ground.join(veg, ["tile_id", "cx", "cy"], "full")
-    assert _rows(fused, cols[:5]) == _rows(joined, cols[:5])
+    joined = C.join_surfaces(C.vegetation_surface(df), C.ground_surface(df))
+    assert _rows(fused, cols) == _rows(joined, cols)
 
 
 @SETTINGS

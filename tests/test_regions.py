@@ -147,3 +147,16 @@ def test_height_crop_matches_brute_force(spark):
     got = {(r.region_id, round(r.x, 6), round(r.y, 6), r.code, r.raster_id)
            for r in jobs.mosaic_crop_heights(spark, root).collect()}
     assert got == want
+
+
+def test_region_files_read_from_a_folder(spark, scratch):
+    import os
+
+    with open(os.path.join(scratch, "dune.geojson"), "w") as fh:
+        fh.write(_fc({"type": "Polygon", "coordinates": [OUTER, HOLE]}))
+    from polder.sources.regions import read_region_files
+
+    shapes = read_region_files(spark, scratch)
+    row = shapes.first()
+    assert row.name == "dune" and row.source_file.endswith("dune.geojson")
+    assert parse_regions(shapes).count() == 1

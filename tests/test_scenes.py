@@ -65,3 +65,9 @@ def test_approx_occupied_cells_within_five_percent(spark):
     for t, (n_points, est) in rows.items():
         assert n_points == counts[t]
         assert abs(est - exact[t]) <= 0.05 * exact[t]
+
+
+def test_alpha_band_goes_before_the_fourth(spark):
+    df = spark.createDataFrame([(1, 0, 0, 10, 20, 30, 40)], "raster_id long, py int, px int, b1 int, b2 int, b3 int, b4 int")
+    row = S.add_alpha_band(df, S.BANDS).first()
+    assert list(row)[3:] == [10, 20, 30, 255, 40]
