@@ -7,6 +7,8 @@ size check, and band arithmetic stays in native column expressions.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -85,8 +87,11 @@ def stretch_bounds(pixels: DataFrame, lo: float = STRETCH_LO, hi: float = STRETC
     w = Window.partitionBy("raster_id").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     wall = Window.partitionBy("raster_id")
     cum = hist.withColumn("cum", F.sum("n").over(w)).withColumn("total", F.sum("n").over(wall))
-    k_lo = F.floor(F.col("total") * F.lit(lo))
-    k_hi = F.floor(F.col("total") * F.lit(hi))
+    # Exact decimal products, so that N * p on a whole number is never
+    # rounded down by binary floating point.
+    total = F.col("total").cast("decimal(38,0)")
+    k_lo = F.floor(total * F.lit(Decimal(str(lo))))
+    k_hi = F.floor(total * F.lit(Decimal(str(hi))))
     return cum.groupBy("raster_id").agg(
         F.min(F.when(F.col("cum") > k_lo, F.col("v"))).cast("int").alias("lo"),
         F.min(F.when(F.col("cum") > k_hi, F.col("v"))).cast("int").alias("hi"),

@@ -181,7 +181,7 @@ WITH docs AS (
 ), geoms AS (
   SELECT region_id, fi,
          CASE WHEN regexp_matches(coalesce(json_extract_string(geojson, '$.crs.properties.name'), ''),
-                                  '(?i)epsg\\D*28992$') THEN 28992 ELSE 4326 END AS epsg,
+                                  '(?i)epsg.*\\b28992$') THEN 28992 ELSE 4326 END AS epsg,
          json_extract_string(geojson, '$.features[' || fi || '].geometry.type') AS gtype,
          json_extract(geojson, '$.features[' || fi || '].geometry.coordinates') AS coords
   FROM feats

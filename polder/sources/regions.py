@@ -72,7 +72,7 @@ def _close_ring(ring: Column) -> Column:
 
 def _epsg(doc: Column) -> Column:
     name = doc["crs"]["properties"]["name"]
-    return F.when(F.coalesce(name.rlike(r"(?i)epsg\D*28992$"), F.lit(False)), F.lit(RD_EPSG)).otherwise(
+    return F.when(F.coalesce(name.rlike(r"(?i)epsg.*\b28992$"), F.lit(False)), F.lit(RD_EPSG)).otherwise(
         F.lit(WGS84_EPSG)
     )
 

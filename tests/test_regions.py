@@ -160,3 +160,20 @@ def test_region_files_read_from_a_folder(spark, scratch):
     row = shapes.first()
     assert row.name == "dune" and row.source_file.endswith("dune.geojson")
     assert parse_regions(shapes).count() == 1
+
+
+@pytest.mark.parametrize(
+    "name,epsg",
+    [
+        ("urn:ogc:def:crs:EPSG::28992", 28992),
+        ("EPSG:28992", 28992),
+        ("http://www.opengis.net/def/crs/EPSG/0/28992", 28992),
+        ("urn:ogc:def:crs:OGC:1.3:CRS84", 4326),
+        ("EPSG:289921", 4326),
+    ],
+)
+def test_crs_names(spark, name, epsg):
+    crs = {"type": "name", "properties": {"name": name}}
+    doc = _fc({"type": "Polygon", "coordinates": [OUTER]}, crs)
+    shapes = spark.createDataFrame([(1, "a", "/a", doc)], "region_id long, name string, source_file string, geojson string")
+    assert parse_regions(shapes).first().epsg == epsg
