@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def local_session(app: str = "polder", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -46,9 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` from the session. A local session without it
-    gets a new temporary folder, which is then recorded in the session; a
-    cluster session without it is an error, since a machine-local folder would
-    not survive the loss of an executor.
+    gets one new temporary folder for the application; a cluster session
+    without it is an error, since a machine-local folder would not survive the
+    loss of an executor.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
@@ -56,8 +57,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at shared storage reachable by all executors"
             )
-        root = tempfile.mkdtemp(prefix="polder-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        # The setting is fixed once the application runs; remember one
+        # temporary folder per local application instead.
+        app = spark.sparkContext.applicationId
+        root = _LOCAL_ROOTS.get(app) or tempfile.mkdtemp(prefix="polder-ckpt-")
+        _LOCAL_ROOTS[app] = root
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
