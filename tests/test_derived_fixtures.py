@@ -9,7 +9,7 @@ were worked out independently with SQL over the same derivation.
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from datasets import data_dir
 from pyspark.sql import functions as F
 
 from polder.operators import cells as C

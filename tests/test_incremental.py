@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import data_dir
+from datasets import data_dir
 
 from polder.plans import incremental, points
 from polder.sources.cells_table import read_cells

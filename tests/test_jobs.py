@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_dir
+from datasets import data_dir
 
 from polder.plans import jobs
 from polder.sources import geotiff

@@ -4,7 +4,7 @@ partition, and no Python runs in the hot path of the core jobs."""
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from datasets import data_dir
 
 from polder.plans import points, scenes
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import diff
-from conftest import data_dir
+from datasets import data_dir
 
 from polder.plans import deliveries, incremental, points, quality, regions, scenes
 

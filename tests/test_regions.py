@@ -6,7 +6,7 @@ import json
 import random
 
 import pytest
-from conftest import data_dir
+from datasets import data_dir
 
 from polder.operators.regions import region_area, to_grid_crs, within_regions
 from polder.plans import regions as jobs

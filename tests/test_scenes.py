@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from datasets import data_dir
 from pyspark.sql import functions as F
 
 from polder.operators import scenes as S
