@@ -13,7 +13,7 @@ pass and every pass starts from a short lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from polder.operators.cells import CELL_KEY
@@ -134,15 +134,19 @@ def fill_gaps(cells: DataFrame, value: str, work: str, max_passes: int | None =
             F.when(newly, median_of(values)).otherwise(F.col("v")).alias("v"),
             F.when(newly, F.lit(nxt)).otherwise(F.col("fill_pass")).alias("fill_pass"),
         )
+        # The write itself reports how many cells this pass filled and how
+        # many are still missing, so a pass costs one job.
+        seen = Observation(f"fill-pass-{nxt}")
+        step = step.observe(
+            seen,
+            F.count_if(F.col("fill_pass") == nxt).alias("changed"),
+            F.count_if(F.col("v").isNull()).alias("remaining"),
+        )
         step.write.mode("overwrite").parquet(f"{work}/pass={nxt}")
         state = spark.read.parquet(f"{work}/pass={nxt}")
         current = nxt
-        # One small job per pass: how many cells this pass filled, and how
-        # many are still missing.
-        changed, remaining = state.agg(
-            F.count_if(F.col("fill_pass") == nxt), F.count_if(F.col("v").isNull())
-        ).first()
-        if changed == 0 or remaining == 0:
+        metrics = seen.get
+        if metrics["changed"] == 0 or metrics["remaining"] == 0:
             break
     result = state.select(*CELL_KEY, F.col("v").alias("_filled"), F.col("fill_pass").alias("_pass"))
     out = cells.join(result, CELL_KEY, "left")

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,11 +145,13 @@ def connected_labels(cells: DataFrame, work: str | None = None, block: int = DEF
             (F.col("_g") != F.col("_old")).alias("_changed"),
         )
         rnd += 1
+        # The write reports how many labels changed, so a round costs one job.
+        seen = Observation(f"patch-round-{rnd}")
+        nxt = nxt.observe(seen, F.count_if(F.col("_changed")).alias("changed"))
         nxt.write.mode("overwrite").parquet(f"{work}/round={rnd}")
-        state = spark.read.parquet(f"{work}/round={rnd}")
-        if state.where(F.col("_changed")).limit(1).count() == 0:
+        state = spark.read.parquet(f"{work}/round={rnd}").drop("_changed")
+        if seen.get["changed"] == 0:
             break
-        state = state.drop("_changed")
     final = state.select("tile_id", "lx", "ly", "gx", "gy")
     return labelled.join(final, ["tile_id", "lx", "ly"], "left").select(
         "tile_id", "cx", "cy",
