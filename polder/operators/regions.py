@@ -12,11 +12,11 @@ into a per-point scan of every edge.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from polder.functions.geometry import RD_EPSG, WGS84_EPSG, rd_from_wgs84
-from polder.session import work_dir, write_once
+from polder.session import work_dir
 
 # Join blocks: about this many across a region's larger side, with edge
 # lengths of 2**level metres for level MIN_LEVEL..MAX_LEVEL.
@@ -214,14 +214,17 @@ def within_regions(
         "region_id", "_bs", "_bx", "_by", F.col("k").alias("_k"),
         F.col("x1").alias("_x1"), F.col("y1").alias("_y1"), F.col("x2").alias("_x2"), F.col("y2").alias("_y2"),
     )
-    # Written once below the checkpoint folder: later steps read a short
-    # lineage, and losing an executor loses nothing.
-    edge_rows = write_once(edge_rows, work_dir(df.sparkSession, "region-edges"))
-    # One small job gives both the block sizes in use and the table's size,
-    # which decides whether it is broadcast.
-    per_size = edge_rows.groupBy("_bs").count().collect()
-    sizes = sorted(r["_bs"] for r in per_size)
-    total = sum(r["count"] for r in per_size)
+    # Written once below the checkpoint folder (later steps read a short
+    # lineage, and losing an executor loses nothing); the same job reports the
+    # block sizes in use and the table's size, which decides the broadcast.
+    seen = Observation("region-edges")
+    path = work_dir(df.sparkSession, "region-edges")
+    edge_rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set("_bs").alias("sizes")).write.mode(
+        "overwrite"
+    ).parquet(path)
+    edge_rows = df.sparkSession.read.schema(edge_rows.schema).parquet(path)
+    sizes = sorted(seen.get["sizes"])
+    total = seen.get["rows"]
     right = F.broadcast(edge_rows) if total <= max_broadcast_rows else edge_rows
     if not sizes:
         return df.withColumn("region_id", F.lit(None).cast("long")).where(F.lit(False))
