@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from polder.functions.geometry import RD_EPSG, WGS84_EPSG, rd_from_wgs84
 from polder.session import work_dir
@@ -25,7 +26,7 @@ MIN_LEVEL = -1
 MAX_LEVEL = 12
 # Blocks are ``bs`` wide and ``bs / BAND_SPLIT`` high: thin bands keep the
 # edge list a point is tested against short.
-BAND_SPLIT = 1
+BAND_SPLIT = 4
 # Rings per polygon are encoded together with the polygon number in one key.
 _RING_BITS = 1 << 20
 
@@ -72,8 +73,8 @@ def region_area(polygons: DataFrame) -> DataFrame:
     )
 
 
-def region_edges(polygons: DataFrame) -> DataFrame:
-    """One row per ring edge: region, ring key (polygon and ring) and end points."""
+def region_edges(polygons: DataFrame, keep_horizontal: bool = False) -> DataFrame:
+    """One row per ring edge: region, ring key (polygon and ring), position ``i`` and end points."""
     rings = polygons.select(
         "region_id",
         "polygon_id",
@@ -82,16 +83,20 @@ def region_edges(polygons: DataFrame) -> DataFrame:
     edges = rings.select(
         "region_id",
         (F.col("polygon_id").cast("long") * F.lit(_RING_BITS) + F.col("ring")).alias("k"),
-        F.explode(F.arrays_zip(F.slice("pts", 1, F.size("pts") - 1).alias("p"), F.slice("pts", 2, 1 << 30).alias("q"))).alias("e"),
+        F.posexplode(
+            F.arrays_zip(F.slice("pts", 1, F.size("pts") - 1).alias("p"), F.slice("pts", 2, 1 << 30).alias("q"))
+        ).alias("i", "e"),
     )
-    return edges.select(
+    out = edges.select(
         "region_id",
         "k",
+        "i",
         F.col("e.p.x").alias("x1"),
         F.col("e.p.y").alias("y1"),
         F.col("e.q.x").alias("x2"),
         F.col("e.q.y").alias("y2"),
-    ).where(F.col("y1") != F.col("y2"))
+    )
+    return out if keep_horizontal else out.where(F.col("y1") != F.col("y2"))
 
 
 def region_extents(polygons: DataFrame, blocks_per_side: int = BLOCKS_PER_SIDE) -> DataFrame:
@@ -111,50 +116,74 @@ def region_extents(polygons: DataFrame, blocks_per_side: int = BLOCKS_PER_SIDE)
     return ext.withColumn("bs", F.pow(F.lit(2.0), level))
 
 
-def region_blocks(polygons: DataFrame, blocks_per_side: int = BLOCKS_PER_SIDE) -> DataFrame:
-    """Per region and block of its bounding box: the edges a ray from the block can cross.
+def region_block_edges(polygons: DataFrame, blocks_per_side: int = BLOCKS_PER_SIDE) -> DataFrame:
+    """Per region and block: the edges an eastward ray from a point in the block can cross.
+
+    Blocks are ``bs`` wide and ``bs / BAND_SPLIT`` high. Edges that reach into
+    a block's column are listed for each band they span. Edges lying wholly
+    east of a column are not listed one by one: a run of consecutive such
+    edges along a ring crosses a horizontal line as often, modulo two, as the
+    chord from the run's first point to its last, and every point of the
+    column lies west of all of them, so the run is replaced by its chord.
+    Long, finely detailed outlines thus give each block a few chords instead
+    of every edge to its east.
 
-    Blocks are ``bs`` wide and ``bs / BAND_SPLIT`` high. An eastward ray from a
-    point in block (bx, by) can only cross an edge whose y-range overlaps the
-    block's band and whose eastern end lies at or east of the block's western
-    side. Blocks left without such edges cannot contain
-    an inside point and are dropped. Each row carries the region's block size
-    ``bs``; points are keyed with the same size before the join.
+    Returns rows ``(region_id, _bs, _bx, _by, _k, _x1, _y1, _x2, _y2)``.
     """
-    ext = region_extents(polygons, blocks_per_side)
-    edges = region_edges(polygons).join(ext.select("region_id", "bs"), "region_id")
+    ext = region_extents(polygons, blocks_per_side).select("region_id", "bs", "_west")
+    edges = region_edges(polygons, keep_horizontal=True).join(ext, "region_id")
     bs = F.col("bs")
     bh = bs / F.lit(float(BAND_SPLIT))
-    banded = edges.select(
-        "*",
+    col_west = F.floor(F.col("_west") / bs).cast("long")
+    # Last column for which the edge lies wholly east: (bx + 1) * bs <= min x.
+    east_until = (F.floor(F.least("x1", "x2") / bs) - F.lit(1)).cast("long")
+    edges = edges.withColumn("_east_until", east_until).withColumn("_col_west", col_west)
+
+    def banded(df: DataFrame) -> DataFrame:
+        return df.select(
+            "region_id", "bs", "bx", "k", "x1", "y1", "x2", "y2",
+            F.explode(
+                F.sequence(F.floor(F.least("y1", "y2") / bh).cast("long"), F.floor(F.greatest("y1", "y2") / bh).cast("long"))
+            ).alias("by"),
+        )
+
+    # Edges reaching into a column: listed in the columns of their own x-range.
+    near = edges.where(F.col("y1") != F.col("y2")).select(
+        "region_id", "bs", "k", "x1", "y1", "x2", "y2",
         F.explode(
             F.sequence(
-                F.floor(F.least("y1", "y2") / bh).cast("long"),
-                F.floor(F.greatest("y1", "y2") / bh).cast("long"),
+                F.greatest(F.col("_east_until") + F.lit(1), F.col("_col_west")),
+                F.floor(F.greatest("x1", "x2") / bs).cast("long"),
             )
-        ).alias("by"),
+        ).alias("bx"),
     )
-    edge = F.struct("k", "x1", "y1", "x2", "y2")
-    bands = banded.groupBy("region_id", "bs", "by").agg(
-        F.collect_list(edge).alias("edges"),
-        F.max(F.greatest("x1", "x2")).alias("_band_east"),
+    # Edges wholly east of a column, one row per such column, then grouped into
+    # runs of consecutive positions (gaps and islands) and replaced by chords.
+    east = edges.where(F.col("_east_until") >= F.col("_col_west")).select(
+        "region_id", "bs", "k", "i", "x1", "y1", "x2", "y2",
+        F.explode(F.sequence(F.col("_col_west"), F.col("_east_until"))).alias("bx"),
     )
-    blocks = bands.join(ext.select("region_id", "_west"), "region_id").select(
+    run_order = Window.partitionBy("region_id", "k", "bx").orderBy("i")
+    runs = east.withColumn("_run", F.col("i") - F.row_number().over(run_order))
+    chords = runs.groupBy("region_id", "bs", "k", "bx", "_run").agg(
+        F.min_by(F.struct("x1", "y1"), F.col("i")).alias("_a"),
+        F.max_by(F.struct("x2", "y2"), F.col("i")).alias("_b"),
+    ).select(
+        "region_id", "bs", "k", "bx",
+        F.col("_a.x1").alias("x1"), F.col("_a.y1").alias("y1"), F.col("_b.x2").alias("x2"), F.col("_b.y2").alias("y2"),
+    ).where(F.col("y1") != F.col("y2"))
+    rows = banded(near).unionByName(banded(chords))
+    return rows.select(
         "region_id",
-        "bs",
-        "by",
-        "edges",
-        F.explode(
-            F.sequence(F.floor(F.col("_west") / bs).cast("long"), F.floor(F.col("_band_east") / bs).cast("long"))
-        ).alias("bx"),
+        F.col("bs").alias("_bs"),
+        F.col("bx").alias("_bx"),
+        F.col("by").alias("_by"),
+        F.col("k").alias("_k"),
+        F.col("x1").alias("_x1"),
+        F.col("y1").alias("_y1"),
+        F.col("x2").alias("_x2"),
+        F.col("y2").alias("_y2"),
     )
-    return blocks.select(
-        "region_id",
-        "bs",
-        "bx",
-        "by",
-        F.filter("edges", lambda e: F.greatest(e["x1"], e["x2"]) >= F.col("bx") * F.col("bs")).alias("edges"),
-    ).where(F.size("edges") > 0)
 
 
 def _crosses(x: Column, y: Column) -> Column:
@@ -203,17 +232,7 @@ def within_regions(
     distinct sizes in use are read from the (small) edge table, and each point
     is keyed once per size.
     """
-    blocks = region_blocks(polygons, blocks_per_side)
-    edge_rows = blocks.select(
-        "region_id",
-        F.col("bs").alias("_bs"),
-        F.col("bx").alias("_bx"),
-        F.col("by").alias("_by"),
-        F.inline("edges"),
-    ).select(
-        "region_id", "_bs", "_bx", "_by", F.col("k").alias("_k"),
-        F.col("x1").alias("_x1"), F.col("y1").alias("_y1"), F.col("x2").alias("_x2"), F.col("y2").alias("_y2"),
-    )
+    edge_rows = region_block_edges(polygons, blocks_per_side)
     # Written once below the checkpoint folder (later steps read a short
     # lineage, and losing an executor loses nothing); the same job reports the
     # block sizes in use and the table's size, which decides the broadcast.
