@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from polder.operators import quality as Q
-from polder.session import work_dir, write_once
+from polder.session import work_dir
 from polder.sources import tables
 
 
@@ -21,13 +21,16 @@ def validate_points(spark: SparkSession, root: str, out: str | None = None) -> D
 
     The labelled rows are written once; the clean table and the quarantine
     table are both read from that copy, so row ids assigned at the scan are
-    never recomputed.
+    never recomputed. The three tables are new folders below ``out``; a run
+    never replaces existing ones.
     """
     out = out or work_dir(spark, "points-checked")
-    labelled = write_once(label_points(spark, root), f"{out}/labelled")
-    Q.clean_points(labelled).write.mode("overwrite").parquet(f"{out}/clean")
-    quarantine = write_once(Q.quarantined_points(labelled), f"{out}/quarantine")
-    return quarantine
+    labelled = label_points(spark, root)
+    labelled.write.parquet(f"{out}/labelled")
+    labelled = spark.read.schema(labelled.schema).parquet(f"{out}/labelled")
+    Q.clean_points(labelled).write.parquet(f"{out}/clean")
+    Q.quarantined_points(labelled).write.parquet(f"{out}/quarantine")
+    return spark.read.schema(labelled.schema).parquet(f"{out}/quarantine")
 
 
 def duplicate_points(spark: SparkSession, root: str) -> DataFrame:

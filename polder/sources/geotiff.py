@@ -290,8 +290,9 @@ def write_geotiffs(
     previous = spark.conf.get(key, None)
     spark.conf.set(key, str(max(1, (64 << 20) // tile_bytes)))
     try:
-        manifest_path = f"{out_dir.rstrip('/')}/_manifest"
-        manifest.write.mode("overwrite").parquet(manifest_path)
+        # A new manifest folder per run: nothing written earlier is replaced.
+        manifest_path = f"{out_dir.rstrip('/')}/_manifest-{uuid.uuid4().hex[:12]}"
+        manifest.write.parquet(manifest_path)
     finally:
         if previous is None:
             spark.conf.unset(key)
