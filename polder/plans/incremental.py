@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polder.operators.cells import point_cells
-from polder.session import broadcast_if_small, work_dir
+from polder.session import broadcast_if_small, work_dir, write_once
 from polder.sources import tables
 from polder.sources.cells_table import read_cells, write_cells
 
 DEFAULT_CUTOFF = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+# Largest number of sheet ids pushed into the point scan as a filter.
+MAX_PUSHED_SHEETS = 10_000
 
 
 def _with_delivery(spark: SparkSession, root: str) -> DataFrame:
@@ -43,10 +45,18 @@ def merge_late(spark: SparkSession, root: str, table: str, cutoff: dt.datetime =
     Returns the affected sheet ids.
     """
     points = _with_delivery(spark, root)
-    affected = points.where(~_on_or_before(cutoff)).select("tile_id").distinct()
-    affected_b = broadcast_if_small(affected)
-    fresh = point_cells(tables.lidar_points(spark, root).join(affected_b, "tile_id", "left_semi"))
-    write_cells(fresh, table)
+    affected = write_once(
+        points.where(~_on_or_before(cutoff)).select("tile_id").distinct(), work_dir(spark, "late-sheets")
+    )
+    all_points = tables.lidar_points(spark, root)
+    ids = [r["tile_id"] for r in affected.limit(MAX_PUSHED_SHEETS + 1).collect()]
+    if len(ids) <= MAX_PUSHED_SHEETS:
+        # The sheet ids reach the scan as a filter (partition pruning when the
+        # points are partitioned by sheet, row-group skipping otherwise).
+        late = all_points.where(F.col("tile_id").isin(ids))
+    else:
+        late = all_points.join(affected, "tile_id", "left_semi")
+    write_cells(point_cells(late), table)
     return affected
 
 
