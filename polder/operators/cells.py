@@ -244,10 +244,12 @@ def neighbour_values(cells: DataFrame, value: str = "height") -> DataFrame:
 
     Each cell sends its value to the eight positions around it; one grouping
     on the receiving position collects at most nine rows per cell (its own
-    marker and eight offers), so no group grows with the data. Neighbours are
-    true positions: an absent cell never makes two cells adjacent.
+    marker and eight offers), so no group grows with the data. The rows are
+    narrow (key, a small direction code, the value). Neighbours are true
+    positions: an absent cell never makes two cells adjacent.
     """
-    self_rows = cells.select(*CELL_KEY, F.lit("self").alias("dir"), F.col(value).alias("v"))
+    names = list(NEIGHBOUR_OFFSETS)
+    self_rows = cells.select(*CELL_KEY, F.lit(0).cast("byte").alias("dir"), F.col(value).alias("v"))
     offers = cells.select(
         "tile_id",
         "cx",
@@ -256,8 +258,8 @@ def neighbour_values(cells: DataFrame, value: str = "height") -> DataFrame:
         F.inline(
             F.array(
                 *[
-                    F.struct(F.lit(name).alias("dir"), F.lit(-dx).alias("ox"), F.lit(-dy).alias("oy"))
-                    for name, (dx, dy) in NEIGHBOUR_OFFSETS.items()
+                    F.struct(F.lit(i + 1).cast("byte").alias("dir"), F.lit(-dx).alias("ox"), F.lit(-dy).alias("oy"))
+                    for i, (dx, dy) in enumerate(NEIGHBOUR_OFFSETS.values())
                 ]
             )
         ),
@@ -268,10 +270,10 @@ def neighbour_values(cells: DataFrame, value: str = "height") -> DataFrame:
         "dir",
         "v",
     )
-    # A cell at (cx, cy) offers its value as neighbour "dir" of the cell at
-    # (cx - dx, cy - dy), where (dx, dy) is the offset named by "dir".
+    # A cell at (cx, cy) offers its value as neighbour number ``dir`` of the
+    # cell at (cx - dx, cy - dy), where (dx, dy) is that neighbour's offset.
     both = self_rows.unionByName(offers)
-    aggs = [F.max(F.when(F.col("dir") == "self", F.lit(1))).alias("_here"),
-            F.first(F.when(F.col("dir") == "self", F.col("v")), ignorenulls=True).alias(value)]
-    aggs += [F.first(F.when(F.col("dir") == name, F.col("v")), ignorenulls=True).alias(name) for name in NEIGHBOUR_OFFSETS]
+    aggs = [F.max(F.when(F.col("dir") == 0, F.lit(1))).alias("_here"),
+            F.first(F.when(F.col("dir") == 0, F.col("v")), ignorenulls=True).alias(value)]
+    aggs += [F.first(F.when(F.col("dir") == i + 1, F.col("v")), ignorenulls=True).alias(name) for i, name in enumerate(names)]
     return both.groupBy(*CELL_KEY).agg(*aggs).where(F.col("_here") == 1).drop("_here")
