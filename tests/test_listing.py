@@ -75,3 +75,14 @@ def test_command_line_lists_every_registered_job():
     for name in ["tile_cells", "enrich_scenes", "mosaic_crop_heights", "gap_filled_heights", "canopy_patches"]:
         assert name in jobs
     assert "write_enriched_scenes" not in jobs
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from datasets import data_dir
+
+    from polder.__main__ import main
+
+    out = f"{scratch}/class_counts"
+    assert main(["run", "class_counts", data_dir("sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() > 0
+    assert main(["run", "no_such_job", data_dir("sf0.001")]) == 2
