@@ -37,3 +37,14 @@ def test_cell_scan_prunes_and_pushes(spark):
     plan = _plan(df)
     assert "PushedFilters: [In(classification, [1,2])]" in plan or "In(classification" in plan
     assert "intensity" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_cells_combine_map_side_with_one_exchange(spark):
+    plan = _plan(points.cells_from_points(spark, data_dir("sf0.01")))
+    assert plan.count("HashAggregate") >= 2
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_small_header_tables_are_broadcast(spark):
+    plan = _plan(scenes.enrich_scenes(spark, data_dir("sf0.01")))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
