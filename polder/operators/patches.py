@@ -97,7 +97,10 @@ def _border_links(labelled: DataFrame, block: int) -> DataFrame:
     """Pairs of local labels whose cells touch across a block border (both directions)."""
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _OFFSETS])
     b = F.lit(block)
-    out = labelled.select("tile_id", "cx", "cy", "lx", "ly", F.inline(offsets)).select(
+    out = labelled.where(
+        (F.pmod(F.col("cx"), b) == 0) | (F.pmod(F.col("cx"), b) == block - 1)
+        | (F.pmod(F.col("cy"), b) == 0) | (F.pmod(F.col("cy"), b) == block - 1)
+    ).select("tile_id", "cx", "cy", "lx", "ly", F.inline(offsets)).select(
         "tile_id",
         (F.col("cx") + F.col("dx")).alias("ncx"),
         (F.col("cy") + F.col("dy")).alias("ncy"),
@@ -108,7 +111,13 @@ def _border_links(labelled: DataFrame, block: int) -> DataFrame:
     ).where(
         (F.floor(F.col("ncx") / b) != F.floor(F.col("cx") / b)) | (F.floor(F.col("ncy") / b) != F.floor(F.col("cy") / b))
     )
-    other = labelled.select(
+    # Only cells on a block border can touch another block: the join reads
+    # those, a small share of all cells, on both sides.
+    border = (
+        (F.pmod(F.col("cx"), b) == 0) | (F.pmod(F.col("cx"), b) == block - 1)
+        | (F.pmod(F.col("cy"), b) == 0) | (F.pmod(F.col("cy"), b) == block - 1)
+    )
+    other = labelled.where(border).select(
         "tile_id", F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("lx").alias("mx"), F.col("ly").alias("my")
     )
     return out.join(other, ["tile_id", "ncx", "ncy"]).select("tile_id", "lx", "ly", "mx", "my").distinct()
