@@ -223,7 +223,16 @@ def write_scene_mosaic(spark: SparkSession, root: str, out_dir: str, pixel: floa
         F.floor((F.col("x") - F.lit(c)) / k).cast("int").alias("px"),
         *S.BANDS,
     )
-    return write_geotiffs(pix, grid, out_dir, S.BANDS, "uint16", 0)
+    return write_geotiffs(pix, grid, out_dir, S.BANDS, _widest_scene_dtype(spark, root), 0)
+
+
+def _widest_scene_dtype(spark: SparkSession, root: str) -> str:
+    """The widest storage type among accepted scenes (a handful of header values)."""
+    from polder.sources.geotiff import DTYPES
+
+    types = [r["dtype"] for r in S.accepted_scenes(tables.raster_files(spark, root)).select("dtype").distinct().collect()]
+    known = [t for t in types if t in DTYPES]
+    return max(known, key=lambda t: DTYPES[t][0]) if known else "uint16"
 
 
 def write_scene_crops(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
@@ -249,7 +258,7 @@ def write_scene_crops(spark: SparkSession, root: str, out_dir: str) -> DataFrame
         F.col("rid").alias("raster_id"),
         (F.col("py") - F.col("py0")).alias("py"), (F.col("px") - F.col("px0")).alias("px"), *S.BANDS,
     )
-    return write_geotiffs(pix, grids, out_dir, S.BANDS, "uint16", 0)
+    return write_geotiffs(pix, grids, out_dir, S.BANDS, _widest_scene_dtype(spark, root), 0)
 
 
 def regions_without_data(spark: SparkSession, root: str) -> DataFrame:
