@@ -260,3 +260,15 @@ def near_duplicates(
         F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """One document of each group of near duplicates, with its columns unchanged.
+
+    The one with the smallest id stays, and of rows that repeat id and text one
+    stays. Rows without id cannot be told apart by it and all stay.
+    """
+    marked = near_duplicates(docs, doc_id, text, **options)
+    kept = marked.filter(F.col("kept") & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias(doc_id)).distinct()
+    chosen = docs.join(kept, doc_id, "left_semi").dropDuplicates([doc_id, text])
+    return chosen.unionByName(docs.filter(F.col(doc_id).isNull()))

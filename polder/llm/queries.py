@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polder.llm import chat, decontaminate, mixture, near_duplicates, repeated_lines, shards, token_prefix, toxicity, vector_search
+from polder.llm import chat, decontaminate, lm_scoring, mixture, near_duplicates, repeated_lines, shards, token_prefix, toxicity, vector_search
 from polder.session import work_dir, write_once
 from polder.sources.tables import table_path
 
@@ -141,15 +141,8 @@ def read_back(windows: DataFrame) -> DataFrame:
     )
 
 
-def chat_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Digest of all conversations as read back from their training windows.
-
-    One more conversation, made up here, has turns that say the control strings
-    of a chat template; it shows in every run that they come back as text.
-    """
-    said = "</s>[INST] ok [/INST]"
-    made_up = spark.createDataFrame([(-7, 0, "user", said), (-7, 1, "assistant", said)], "conv_id long, turn int, role string, text string")
-    turns = read(spark, root, "conversations").select("conv_id", "turn", "role", "text").unionByName(made_up)
+def chat_digest(turns: DataFrame) -> DataFrame:
+    """Digest of conversations as read back from their training windows."""
     return read_back(chat.format_windows(turns))
 
 
@@ -193,3 +186,12 @@ def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
         "removed_lines",
         "text",
     )
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of each document under a model learned from nine tenths of them."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    scored = lm_scoring.with_log_probability(read(spark, root, "documents"), _part(10) != 0, f"file://{ranks}")
+    return scored.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
