@@ -7,7 +7,9 @@ Pairs that may be similar enough are confirmed on the full sets.
 
 Documents with equal sets are one node from the start. A bucket never compares
 all its nodes with each other at once: in each round, all are compared with a
-few pivots, and buckets whose nodes have become one group are done.
+few pivots, and buckets whose nodes have become one group are done. After the
+first round, longer signatures tell the sets that are left apart before they
+are paired.
 """
 
 from __future__ import annotations
@@ -25,12 +27,14 @@ from polder.session import ship_package, work_dir, write_once
 BANDS, ROWS = 42, 6
 HASHES = 256  # the bands use the first 252
 WORDS = HASHES // 32
+FINE = 8
 CACHED_WORDS = 400_000
 
 _RANDOM = np.random.default_rng(1)
 _FACTORS = _RANDOM.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 2**32, HASHES, dtype=np.uint32)
 _BAND_FACTORS = _RANDOM.integers(0, 2**63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_RANDOM_TURNS = _RANDOM.integers(0, 2**63, FINE, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -96,13 +100,17 @@ def _signature() -> list[str]:
     return [f"s{i}" for i in range(WORDS)]
 
 
+def _unequal(x: Column) -> Column:
+    """How many of the 32 pairs of bits in a difference are not zero."""
+    return F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+
+
 def estimated_similarity(a: str, b: str) -> Column:
     """Similarity of two packed signatures; a quarter of unequal minima agree in two bits by chance."""
     unequal = F.lit(0)
     for s in _signature():
         x = F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))
-        either = x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555))
-        unequal = unequal + F.bit_count(either)
+        unequal = unequal + _unequal(x)
     return 1 - unequal / (HASHES * 0.75)
 
 
@@ -146,6 +154,26 @@ def _full_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(expand, "node binary, shingles array<long>")
 
 
+def _fine_signatures(sets: DataFrame) -> DataFrame:
+    """A signature of ``FINE`` times as many hashes for each set."""
+    turns = _RANDOM_TURNS
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            signed = []
+            for values in b["shingles"]:
+                x = values.values.to_numpy().view(np.uint64)
+                signed.append(np.concatenate([pack(minima(_mixed(x ^ t))) for t in turns]).view(np.int64))
+            yield pa.RecordBatch.from_arrays([b["node"], pa.array(signed, pa.list_(pa.int64()))], ["node", "fine"])
+
+    return sets.mapInArrow(sign, "node binary, fine array<long>")
+
+
+def _fine_similarity(a: str, b: str) -> Column:
+    either = F.zip_with(a, b, lambda x, y: _unequal(x.bitwiseXOR(y)))
+    return 1 - F.aggregate(either, F.lit(0), lambda n, x: n + x) / (FINE * HASHES * 0.75)
+
+
 def join_groups(groups: DataFrame, links: DataFrame, folder: str) -> DataFrame:
     """Merge the groups of (node, label) that ``links`` (a, b) connect; the smallest label stays.
 
@@ -226,6 +254,11 @@ def near_duplicates(
         now = write_once(now.join(open_, "bucket", "left_semi"), f"{folder}/open{round_}")
         if now.isEmpty():
             break
+        if round_ == 2:
+            fine = _fine_signatures(sets.join(now.select("node").distinct(), "node", "left_semi"))
+            fine = write_once(fine, f"{folder}/fine")
+        if round_ > 1:
+            now = now.join(fine, "node")
         order = "row_number() over (partition by bucket order by node)"
         chosen = now.withColumn("place", F.expr(order)).filter(F.col("place") <= pivots).filter(F.col("place") > tested)
         a, b = chosen.alias("a"), now.alias("b")
@@ -235,7 +268,10 @@ def near_duplicates(
             & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
             & (estimated_similarity("a", "b") >= percent / 100 - margin)
         )
+        if round_ > 1:
+            alike = alike & (_fine_similarity("a.fine", "b.fine") >= percent / 100 - margin / FINE**0.5)
         pairs = a.join(b, alike).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+        pairs = write_once(pairs, f"{folder}/pairs{round_}")
         one, two = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), sets.select(
             F.col("node").alias("b"), F.col("shingles").alias("y")
         )
