@@ -22,7 +22,6 @@ from polder.functions.cells import (
     snap,
     vegetation_height,
 )
-from polder.session import broadcast_if_small
 
 # Output raster: pixel size in metres and pixels per cell edge.
 PIXEL_SIZE = 0.5
@@ -196,9 +195,8 @@ def paint_blocks(coded: DataFrame, extents: DataFrame, value: str = "code") -> D
     """
     k = PIXELS_PER_CELL
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in range(k) for dx in range(k)])
-    # One row per sheet: broadcast after a size check, so a sheet holding a
-    # large share of all cells never lands in one shuffle partition.
-    joined = coded.join(broadcast_if_small(extents), "tile_id")
+    # One row per sheet: adaptive execution broadcasts it once its size is known.
+    joined = coded.join(extents, "tile_id")
     base_py = F.lit(k) * (F.col("max_cy") - F.col("cy"))
     base_px = F.lit(k) * (F.col("cx") - F.col("min_cx"))
     return joined.select(

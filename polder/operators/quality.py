@@ -2,14 +2,12 @@
 
 Exact repeats are found by grouping on all columns. Grouping is partial first
 (map-side), so even a group of copies holding a large share of all rows is
-reduced to one row per task before the shuffle. Where single rows must be
-told apart, each row gets an id from its position in the scan, and further
-joins are on that id, which no copy can skew.
+reduced to one row per task before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from polder.schemas import POINT_COLUMNS
@@ -60,10 +58,14 @@ def validate_points(points: DataFrame, listing: DataFrame, classes: DataFrame) -
         F.lit(True).alias("_known"),
     )
     codes = F.broadcast(classes.select(F.col("code").alias("classification"), F.lit(True).alias("_class_ok")).distinct())
-    rows = points.withColumn("_row", F.monotonically_increasing_id())
+    # Copies are counted per input task, which folds them before the shuffle.
+    # The task stays in the key, so that a large group of copies is expanded by many.
+    parts = points.withColumn("_part", F.spark_partition_id()).groupBy(*POINT_COLUMNS, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    same = Window.partitionBy(*POINT_COLUMNS).orderBy("_part")
+    parts = parts.withColumn("_first", F.row_number().over(same) == 1).repartition(*POINT_COLUMNS, "_part")
     # The listing has one row per file: broadcast it after a size check, so a
     # file holding a large share of all points never lands in one partition.
-    tagged = rows.join(broadcast_if_small(files), "file_id", "left").join(codes, "classification", "left")
+    tagged = parts.join(broadcast_if_small(files), "file_id", "left").join(codes, "classification", "left")
     has_bounds = (
         F.col("min_x").isNotNull() & F.col("max_x").isNotNull() & F.col("min_y").isNotNull() & F.col("max_y").isNotNull()
     )
@@ -74,16 +76,11 @@ def validate_points(points: DataFrame, listing: DataFrame, classes: DataFrame) -
         .when(F.col("_class_ok").isNull(), F.lit("unknown_class"))
         .when(has_bounds & outside, F.lit("out_of_bounds"))
     )
-    tagged = tagged.select(*POINT_COLUMNS, "_row", first_reason.alias("reason"))
-    # Among rows that passed the first four checks, keep the first copy of each
-    # group of identical rows; the other copies are repeats. The keeper ids
-    # come from a (partial) aggregate, and the anti-join is on the unique id.
-    passed = tagged.where(F.col("reason").isNull())
-    keepers = passed.groupBy(*POINT_COLUMNS).agg(F.min("_row").alias("_row")).select("_row")
-    repeats = passed.join(keepers, "_row", "left_anti").withColumn("reason", F.lit("repeat"))
-    valid = passed.join(keepers, "_row", "left_semi")
-    failed = tagged.where(F.col("reason").isNotNull())
-    return failed.unionByName(repeats).unionByName(valid).drop("_row")
+    copies = tagged.select(
+        *POINT_COLUMNS, "_first", first_reason.alias("_reason"), F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy")
+    )
+    repeat = F.when(~(F.col("_first") & (F.col("_copy") == 1)), F.lit("repeat"))
+    return copies.select(*POINT_COLUMNS, F.coalesce("_reason", repeat).alias("reason"))
 
 
 def quarantined_points(labelled: DataFrame) -> DataFrame:

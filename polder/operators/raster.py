@@ -59,24 +59,21 @@ def candidate_pixels(targets: DataFrame, src_headers: DataFrame, x: str = "x", y
     """Targets with, per candidate source raster, the containing pixel ``(src_id, spy, spx)``.
 
     The containing pixel is found by floor; candidates whose pixel falls
-    outside the source raster's size are dropped. Targets without any
-    candidate keep one row with NULL ``src_id``.
+    outside the source raster's size are dropped, and so are targets without
+    any candidate.
     """
     b = F.lit(block)
     fp = broadcast_if_small(footprint_blocks(src_headers, block))
     keyed = targets.withColumn("_bx", F.floor(F.col(x) / b).cast("long")).withColumn(
         "_by", F.floor(F.col(y) / b).cast("long")
     )
-    joined = keyed.join(fp, ["_bx", "_by"], "left")
     spx = north_up_col(F.col(x), F.col("c"), F.col("a"))
     spy = north_up_row(F.col(y), F.col("f"), F.col("e"))
     inside = spx.between(0, F.col("src_w") - 1) & spy.between(0, F.col("src_h") - 1)
-    keep = F.coalesce(inside, F.lit(False))
-    return joined.select(
-        *targets.columns,
-        F.when(keep, F.col("src_id")).alias("src_id"),
-        F.when(keep, spy).cast("int").alias("spy"),
-        F.when(keep, spx).cast("int").alias("spx"),
+    return (
+        keyed.join(fp, ["_bx", "_by"])
+        .where(inside)
+        .select(*targets.columns, "src_id", spy.cast("int").alias("spy"), spx.cast("int").alias("spx"))
     )
 
 
@@ -104,7 +101,10 @@ def sample_lowest_id(
         F.col("raster_id").alias("src_id"), F.col("py").alias("spy"), F.col("px").alias("spx"),
         F.col(value).alias("_v"),
     )
-    hits = cand.join(src, ["src_id", "spy", "spx"], "left")
+    hits = cand.join(src, ["src_id", "spy", "spx"]).select(*targets.columns, "src_id", "_v")
+    # Every target once more without a value, for those that no raster covers.
+    plain = targets.select("*", F.lit(None).alias("src_id"), F.lit(None).alias("_v"))
+    hits = hits.union(plain)
     others = [c for c in targets.columns if c not in key]
     picked = F.min_by("_v", F.when(F.col("_v").isNotNull(), F.col("src_id")))
     return hits.groupBy(*key).agg(

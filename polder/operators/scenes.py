@@ -101,8 +101,12 @@ def stretch_bounds(pixels: DataFrame, lo: float = STRETCH_LO, hi: float = STRETC
 
 def approx_stretch_bounds(pixels: DataFrame, lo: float = STRETCH_LO, hi: float = STRETCH_HI,
                           accuracy: int = 10_000) -> DataFrame:
-    """Stretch bounds from a mergeable quantile sketch (rank error about ``1/accuracy``)."""
-    q = F.percentile_approx("v", [lo, hi], accuracy)
+    """Stretch bounds from a mergeable quantile sketch (rank error about ``1/accuracy``).
+
+    The sketch counts ranks from 1 and rounds up, so where a share of the values
+    is a whole number it would land one rank low; the shares are raised a little.
+    """
+    q = F.percentile_approx("v", [lo + 1e-9, hi + 1e-9], accuracy)
     return pooled_values(pixels).groupBy("raster_id").agg(q.alias("_q")).select(
         "raster_id", F.col("_q")[0].cast("int").alias("lo"), F.col("_q")[1].cast("int").alias("hi")
     )
@@ -114,7 +118,7 @@ def stretch_bands(pixels: DataFrame, bounds: DataFrame, alpha_position: int = 4)
     The alpha band (255) goes before the band at ``alpha_position`` (1-based),
     so four bands become five: s1, s2, s3, alpha, s4 by default.
     """
-    b = broadcast_if_small(bounds.select("raster_id", "lo", "hi"))
+    b = bounds.select("raster_id", "lo", "hi")
     joined = pixels.join(b, "raster_id")
     stretched = [stretch(band, "lo", "hi").alias(f"s{i + 1}") for i, band in enumerate(BANDS)]
     cols = [c for c in stretched]

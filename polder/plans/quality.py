@@ -20,8 +20,7 @@ def validate_points(spark: SparkSession, root: str, out: str | None = None) -> D
     """Quarantined point rows with their reason; valid rows go to a clean point table.
 
     The labelled rows are written once; the clean table and the quarantine
-    table are both read from that copy, so row ids assigned at the scan are
-    never recomputed. The three tables are new folders below ``out``; a run
+    table are both read from that copy. The three tables are new folders below ``out``; a run
     never replaces existing ones.
     """
     out = out or work_dir(spark, "points-checked")

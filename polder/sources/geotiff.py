@@ -472,11 +472,12 @@ def read_geotiff_headers(paths: DataFrame) -> DataFrame:
     return read_geotiff_chunks(paths).where(F.col("chunk") == 0).select(*HEADER_SCHEMA.fieldNames())
 
 
-def read_geotiff_pixels(paths: DataFrame, skip_nodata: bool = True, partitions: int | None = None,
+def read_geotiff_pixels(paths: DataFrame, skip_nodata: bool = False, partitions: int | None = None,
                         bands: list[int] | None = None) -> DataFrame:
     """Pixel rows ``(path, py, px, values)`` of every file, chunks read in parallel.
 
-    ``bands`` (1-based) keeps only those bands, in that order.
+    ``bands`` (1-based) keeps only those bands, in that order. Pixels whose
+    bands all hold the nodata value are left out with ``skip_nodata``.
     """
     chunks = read_geotiff_chunks(paths)
     n = partitions or paths.sparkSession.sparkContext.defaultParallelism

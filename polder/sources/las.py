@@ -144,9 +144,19 @@ def point_ranges(files: DataFrame, records_per_range: int = DEFAULT_RECORDS_PER_
 
 
 def read_points(files: DataFrame, records_per_range: int = DEFAULT_RECORDS_PER_RANGE,
-                partitions: int | None = None) -> DataFrame:
-    """Decode every listed LAS file into the point table, ranges read in parallel."""
-    ranges = point_ranges(files, records_per_range).where(F.col("error").isNull())
+                partitions: int | None = None, skip_unreadable: bool = False) -> DataFrame:
+    """Decode every listed LAS file into the point table, ranges read in parallel.
+
+    A file that cannot be read stops the job with its path and the reason. With
+    ``skip_unreadable`` the others are read; list those left out with
+    ``unreadable_files``.
+    """
+    ranges = point_ranges(files, records_per_range)
+    readable = F.col("error").isNull()
+    if not skip_unreadable:
+        message = F.concat(F.lit("cannot read "), F.col("path"), F.lit(": "), F.col("error"))
+        readable = F.when(readable, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+    ranges = ranges.where(readable)
     n = partitions or files.sparkSession.sparkContext.defaultParallelism
     return ranges.repartition(n, "path", "offset").mapInPandas(_decode, schemas.LIDAR_POINTS)
 

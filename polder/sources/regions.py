@@ -64,12 +64,25 @@ def _polygons_of(geom: Column) -> Column:
 
 def _close_ring(ring: Column) -> Column:
     """Positions ``{x, y}`` of a ring (extra ordinates dropped), closed if it was not."""
-    pts = F.transform(ring, lambda p: F.struct(p[0].alias("x"), p[1].alias("y")))
+    pts = F.transform(ring, lambda p: F.struct(F.get(p, 0).alias("x"), F.get(p, 1).alias("y")))
     first, last = F.get(pts, 0), F.get(pts, F.size(pts) - 1)
     closed = (first["x"] == last["x"]) & (first["y"] == last["y"])
     return F.when((F.size(pts) == 0) | closed, pts).otherwise(F.concat(pts, F.array(first)))
 
 
+def _readable(polygon: Column) -> Column:
+    """Whether a polygon has rings and each of them positions of two numbers or more."""
+    position = lambda p: F.get(p, 0).isNotNull() & F.get(p, 1).isNotNull()
+    ring = lambda r: F.coalesce((F.size(r) > 0) & F.forall(r, position), F.lit(False))
+    return F.coalesce((F.size(polygon) > 0) & F.forall(polygon, ring), F.lit(False))
+
+
+def _all_polygons(doc: Column) -> Column:
+    """Every polygon of a document at its place, readable or not."""
+    none = F.array().cast(_MULTIPOLYGON)
+    return F.flatten(F.transform(_geometries(doc), lambda g: F.coalesce(_polygons_of(g), none)))
+
+
 def _epsg(doc: Column) -> Column:
     name = doc["crs"]["properties"]["name"]
     return F.when(F.coalesce(name.rlike(r"(?i)epsg.*\b28992$"), F.lit(False)), F.lit(RD_EPSG)).otherwise(
@@ -89,13 +102,18 @@ def _parsed(shapes: DataFrame) -> DataFrame:
 
 
 def parse_regions(shapes: DataFrame) -> DataFrame:
-    """Polygons ``(region_id, polygon_id, epsg, rings)``; coordinates are not transformed."""
+    """Polygons ``(region_id, polygon_id, epsg, rings)``; coordinates are not transformed.
+
+    A polygon with a missing or empty ring, or a position of fewer than two
+    numbers, is left out. Uploads without any other are listed by
+    ``unreadable_regions``.
+    """
     parsed = _parsed(shapes)
-    polys = F.flatten(F.transform(_geometries(F.col("_doc")), _polygons_of))
+    polys = _all_polygons(F.col("_doc"))
     return (
         parsed.where(F.col("_doc").isNotNull())
         .select("region_id", _epsg(F.col("_doc")).alias("epsg"), F.posexplode(polys).alias("polygon_id", "_poly"))
-        .where(F.col("_poly").isNotNull() & (F.size("_poly") > 0))
+        .where(_readable(F.col("_poly")))
         .select(
             "region_id",
             F.col("polygon_id").cast("int").alias("polygon_id"),
@@ -108,11 +126,11 @@ def parse_regions(shapes: DataFrame) -> DataFrame:
 def unreadable_regions(shapes: DataFrame) -> DataFrame:
     """Uploads that give no polygon, with the reason: missing, invalid_json or no_polygon."""
     parsed = _parsed(shapes)
-    n_polys = F.size(F.flatten(F.transform(_geometries(F.col("_doc")), _polygons_of)))
+    found = F.exists(_all_polygons(F.col("_doc")), _readable)
     reason = (
         F.when(F.col("geojson").isNull(), F.lit("missing"))
         .when(F.col("_doc").isNull(), F.lit("invalid_json"))
-        .when(F.coalesce(n_polys, F.lit(0)) <= 0, F.lit("no_polygon"))
+        .when(~F.coalesce(found, F.lit(False)), F.lit("no_polygon"))
     )
     return parsed.select("region_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 

@@ -143,4 +143,6 @@ def test_compressed_and_missing_files_are_listed(spark, scratch):
     )
     reasons = {r.file_id: r.error for r in las.unreadable_files(files).collect()}
     assert reasons[1] == "compressed (LAZ)" and 2 in reasons
-    assert las.read_points(files).count() == 0
+    assert las.read_points(files, skip_unreadable=True).count() == 0
+    with pytest.raises(Exception, match="cannot read .*compressed|cannot read .*absent"):
+        las.read_points(files).count()

@@ -177,3 +177,19 @@ def test_crs_names(spark, name, epsg):
     doc = _fc({"type": "Polygon", "coordinates": [OUTER]}, crs)
     shapes = spark.createDataFrame([(1, "a", "/a", doc)], "region_id long, name string, source_file string, geojson string")
     assert parse_regions(shapes).first().epsg == epsg
+
+
+def test_every_upload_is_either_parsed_or_quarantined(spark):
+    # uploads made up for the test, with outlines damaged in different ways
+    square = "[[[0, 0], [1, 0], [1, 1], [0, 0]]]"
+    outlines = [square, "[]", "[[]]", '"none"', "[[[0], [1, 0], [1, 1]]]", "null", "[[[0, 0], null]]"]
+    text = '{"type": "FeatureCollection", "features": [{"type": "Feature", "geometry": {"type": "Polygon", "coordinates": %s}}]}'
+    rows = [(i, text % o) for i, o in enumerate(outlines)] + [(90, None), (91, '{"type": ')]
+    shapes = spark.createDataFrame(rows, "region_id long, geojson string")
+    from polder.sources import regions as sources
+
+    parsed = {r.region_id for r in sources.parse_regions(shapes).collect()}
+    refused = {r.region_id: r.reason for r in sources.unreadable_regions(shapes).collect()}
+    assert parsed == {0}
+    assert set(refused) == {i for i, _ in rows} - parsed
+    assert refused[1] == "no_polygon" and refused[90] == "missing" and refused[91] == "invalid_json"

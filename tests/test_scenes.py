@@ -71,3 +71,11 @@ def test_alpha_band_goes_before_the_fourth(spark):
     df = spark.createDataFrame([(1, 0, 0, 10, 20, 30, 40)], "raster_id long, py int, px int, b1 int, b2 int, b3 int, b4 int")
     row = S.add_alpha_band(df, S.BANDS).first()
     assert list(row)[3:] == [10, 20, 30, 255, 40]
+
+
+def test_approximate_bounds_keep_whole_ranks(spark):
+    from polder.operators import scenes
+
+    pixels = spark.createDataFrame([(1, 4 * i, 4 * i + 1, 4 * i + 2, 4 * i + 3) for i in range(200)], "raster_id long, b1 int, b2 int, b3 int, b4 int")
+    got = scenes.approx_stretch_bounds(pixels, 0.005, 0.995).first()
+    assert (got.lo, got.hi) == (4, 796)
