@@ -44,8 +44,12 @@ RANGE_SCHEMA = T.StructType(
 
 def parse_header(path: str) -> dict:
     """Point format, record length, point offset, count, scales and offsets of one LAS file."""
-    head = _read_at(path, 0, 375)
-    if head[:4] != b"LASF":
+    return header_fields(_read_at(path, 0, 375), path)
+
+
+def header_fields(head: bytes, path: str) -> dict:
+    """The same, from the first bytes of a file."""
+    if head[:4] != b"LASF" or len(head) < 227:
         raise ValueError(f"{path}: not a LAS file")
     major, minor = head[24], head[25]
     offset_to_points = struct.unpack("<I", head[96:100])[0]
@@ -92,47 +96,100 @@ def _ranges(batches: Iterator[pd.DataFrame], per_range: int) -> Iterator[pd.Data
             yield pd.DataFrame(out, columns=[f.name for f in RANGE_SCHEMA])
 
 
+def _points(data: bytes, r: dict) -> pd.DataFrame:
+    """Point rows of ``records`` records that follow each other in ``data``."""
+    n, length, fmt = int(r["records"]), int(r["record_length"]), int(r["format"])
+    raw = np.frombuffer(data, dtype=np.uint8, count=n * length).reshape(n, length)
+    xyz = raw[:, 0:12].copy().view("<i4").reshape(n, 3).astype("float64")
+    scale, origin = np.asarray(r["scale"]), np.asarray(r["origin"])
+    coords = xyz * scale + origin
+    intensity = raw[:, 12:14].copy().view("<u2").reshape(n).astype("int32")
+    if fmt >= 6:
+        returns = raw[:, 14]
+        ret, nret = returns & 0x0F, returns >> 4
+        cls = raw[:, 16].astype("int32")
+        gps = raw[:, 22:30].copy().view("<f8").reshape(n)
+    else:
+        returns = raw[:, 14]
+        ret, nret = returns & 0x07, (returns >> 3) & 0x07
+        cls = (raw[:, 15] & 0x1F).astype("int32")
+        gps = raw[:, 20:28].copy().view("<f8").reshape(n) if fmt in (1, 3, 4, 5) else np.full(n, np.nan)
+    for i, sc in enumerate(scale):
+        # Scales that are powers of ten give back exactly the decimal
+        # coordinates the file was written from.
+        digits = -np.log10(sc)
+        if sc > 0 and abs(digits - round(digits)) < 1e-9 and 0 <= round(digits) <= 12:
+            coords[:, i] = np.round(coords[:, i], int(round(digits)))
+    gps_col = pd.Series(gps, dtype="Float64")
+    gps_col[np.isnan(gps)] = pd.NA
+    return pd.DataFrame(
+        {
+            "file_id": np.full(n, r["file_id"], dtype="int64"),
+            "tile_id": np.full(n, r["tile_id"], dtype="int64"),
+            "x": coords[:, 0],
+            "y": coords[:, 1],
+            "z": coords[:, 2],
+            "classification": cls,
+            "intensity": intensity,
+            "return_number": ret.astype("int32"),
+            "number_of_returns": nret.astype("int32"),
+            "gps_time": gps_col,
+        }
+    )
+
+
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for r in pdf.to_dict("records"):
-            n, length, fmt = int(r["records"]), int(r["record_length"]), int(r["format"])
-            raw = np.frombuffer(_read_at(r["path"], int(r["offset"]), n * length), dtype=np.uint8).reshape(n, length)
-            xyz = raw[:, 0:12].copy().view("<i4").reshape(n, 3).astype("float64")
-            scale, origin = np.asarray(r["scale"]), np.asarray(r["origin"])
-            coords = xyz * scale + origin
-            intensity = raw[:, 12:14].copy().view("<u2").reshape(n).astype("int32")
-            if fmt >= 6:
-                returns = raw[:, 14]
-                ret, nret = returns & 0x0F, returns >> 4
-                cls = raw[:, 16].astype("int32")
-                gps = raw[:, 22:30].copy().view("<f8").reshape(n)
-            else:
-                returns = raw[:, 14]
-                ret, nret = returns & 0x07, (returns >> 3) & 0x07
-                cls = (raw[:, 15] & 0x1F).astype("int32")
-                gps = raw[:, 20:28].copy().view("<f8").reshape(n) if fmt in (1, 3, 4, 5) else np.full(n, np.nan)
-            for i, sc in enumerate(scale):
-                # Scales that are powers of ten give back exactly the decimal
-                # coordinates the file was written from.
-                digits = -np.log10(sc)
-                if sc > 0 and abs(digits - round(digits)) < 1e-9 and 0 <= round(digits) <= 12:
-                    coords[:, i] = np.round(coords[:, i], int(round(digits)))
-            gps_col = pd.Series(gps, dtype="Float64")
-            gps_col[np.isnan(gps)] = pd.NA
-            yield pd.DataFrame(
-                {
-                    "file_id": np.full(n, r["file_id"], dtype="int64"),
-                    "tile_id": np.full(n, r["tile_id"], dtype="int64"),
-                    "x": coords[:, 0],
-                    "y": coords[:, 1],
-                    "z": coords[:, 2],
-                    "classification": cls,
-                    "intensity": intensity,
-                    "return_number": ret.astype("int32"),
-                    "number_of_returns": nret.astype("int32"),
-                    "gps_time": gps_col,
-                }
-            )
+            yield _points(_read_at(r["path"], int(r["offset"]), int(r["records"]) * int(r["record_length"])), r)
+
+
+def _received_header(content: bytes | None, name: str) -> tuple[dict | None, str | None]:
+    """The header of a file held in memory, or the reason why it cannot be read."""
+    if not content:
+        return None, "missing" if content is None else "empty"
+    try:
+        h = header_fields(content[:375], name)
+    except (ValueError, struct.error):
+        return None, "not a LAS file"
+    if h["compressed"]:
+        return None, "compressed (LAZ)"
+    if len(content) < h["offset"] + h["count"] * h["record_length"]:
+        return None, "truncated"
+    return h, None
+
+
+def read_received_points(files: DataFrame, records_per_range: int = DEFAULT_RECORDS_PER_RANGE) -> DataFrame:
+    """Points of files whose bytes are in a table (``file_id, file_name, content``).
+
+    Every file is a map sheet of its own. Files that ``unreadable_received``
+    lists give no points.
+    """
+    ship_package(files.sparkSession)
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for file_id, name, content in pdf.itertuples(index=False):
+                h, _ = _received_header(content, name)
+                for start in range(0, h["count"] if h else 0, records_per_range):
+                    n, at = min(records_per_range, h["count"] - start), h["offset"] + start * h["record_length"]
+                    r = {**h, "records": n, "file_id": file_id, "tile_id": file_id}
+                    yield _points(content[at : at + n * h["record_length"]], r)
+
+    return files.select("file_id", "file_name", "content").mapInPandas(decode, schemas.LIDAR_POINTS)
+
+
+def unreadable_received(files: DataFrame) -> DataFrame:
+    """Received files that cannot be read, with the reason: (file_id, file_name, reason)."""
+    ship_package(files.sparkSession)
+
+    def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            reasons = [_received_header(c, n)[1] for c, n in zip(pdf["content"], pdf["file_name"], strict=True)]
+            yield pdf[["file_id", "file_name"]].assign(reason=pd.Series(reasons, index=pdf.index, dtype="object"))
+
+    told = files.select("file_id", "file_name", "content").mapInPandas(explain, "file_id long, file_name string, reason string")
+    return told.where(F.col("reason").isNotNull())
 
 
 def point_ranges(files: DataFrame, records_per_range: int = DEFAULT_RECORDS_PER_RANGE) -> DataFrame:
