@@ -151,8 +151,12 @@ def train(texts: list[np.ndarray], mass: np.ndarray, steps: int = 600, batch: in
     return model
 
 
-def score(model: AttentionModel, texts: list[np.ndarray], batch: int = 256) -> np.ndarray:
-    """Sum of the log10 odds of each text's words; with their log10 counts it is the log10 probability."""
+def score(model: AttentionModel, texts: list[np.ndarray], batch: int = 64) -> np.ndarray:
+    """Sum of the log10 odds of each text's words; with their log10 counts it is the log10 probability.
+
+    In small batches of windows numpy multiplies on one thread; more threads
+    would only wait for each other.
+    """
     lengths = np.array([len(t) - 1 for t in texts])
     offsets = np.cumsum([0, *(len(t) for t in texts)])
     joined = np.concatenate([*texts, np.zeros((WINDOW + 1, 2), texts[0].dtype)])
