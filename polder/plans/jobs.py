@@ -27,7 +27,7 @@ from polder.plans import scenes as SC
 from polder.session import broadcast_if_small, path_exists, work_dir, write_once
 from polder.sources import tables
 from polder.sources.cells_table import read_cells, write_cells
-from polder.sources.geotiff import write_geotiffs
+from polder.sources.geotiff import write_geotiffs, write_typed_geotiffs
 from polder.sources.listing import NDVI_SUFFIX, base_name, replace_suffix
 
 # Pixel size of sheet rasters and of their mosaic (metres).
@@ -116,25 +116,15 @@ def _scene_grids(spark: SparkSession, root: str, suffix: str) -> DataFrame:
     )
 
 
-def _write_by_dtype(pixels: DataFrame, grids: DataFrame, out_dir: str, bands: list[str]) -> DataFrame:
-    written = None
-    for dtype in sorted(r["dtype"] for r in grids.select("dtype").distinct().collect()):
-        part = grids.where(F.col("dtype") == dtype)
-        ids = broadcast_if_small(part.select("raster_id"))
-        w = write_geotiffs(pixels.join(ids, "raster_id", "left_semi"), part, out_dir, bands, dtype, 0)
-        written = w if written is None else written.unionByName(w)
-    return written
-
-
 def write_ndvi_rasters(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """One single-band NDVI raster per accepted scene, on its grid and storage type."""
-    return _write_by_dtype(SC.ndvi_raster(spark, root), _scene_grids(spark, root, NDVI_SUFFIX), out_dir, ["ndvi"])
+    return write_typed_geotiffs(SC.ndvi_raster(spark, root), _scene_grids(spark, root, NDVI_SUFFIX), out_dir, ["ndvi"])
 
 
 def write_ndvi_height_rasters(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """One two-band raster (NDVI, height code) per accepted scene."""
     grids = _scene_grids(spark, root, "_ndvi_height_2band.tif")
-    return _write_by_dtype(SC.ndvi_height_raster(spark, root), grids, out_dir, ["ndvi", "height"])
+    return write_typed_geotiffs(SC.ndvi_height_raster(spark, root), grids, out_dir, ["ndvi", "height"])
 
 
 def rejected_scene_list(spark: SparkSession, root: str) -> DataFrame:

@@ -1,18 +1,23 @@
-"""From received point files to height rasters, in one job."""
+"""Jobs from received files to written rasters."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polder.operators import cells as C
+from polder.operators import raster as R
+from polder.operators import regions as G
+from polder.operators import scenes as S
 from polder.plans.points import height_pixels_from_cells
-from polder.session import path_exists, work_dir
+from polder.plans.regions import regions_in_grid_crs
+from polder.session import broadcast_if_small, path_exists, work_dir, write_once
 from polder.sources import las
 from polder.sources.cells_table import read_cells, write_cells
-from polder.sources.geotiff import write_geotiffs
+from polder.sources.geotiff import received_headers, received_pixels, write_geotiffs, write_typed_geotiffs
+from polder.sources.listing import ENRICHED_SUFFIX, base_name, replace_suffix
 from polder.sources.tables import table_path
 
 
@@ -45,3 +50,90 @@ def point_files_to_height_rasters(spark: SparkSession, root: str, out: str | Non
     )
     write_geotiffs(painted.withColumnRenamed("tile_id", "raster_id"), grids, f"{out}/rasters", ["code"], "uint8", 0)
     return painted.withColumnRenamed("tile_id", "file_id")
+
+
+def _received_images(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Received raster files and their readable headers; the unreadable ones are listed below ``out``."""
+    files = spark.read.parquet(table_path(root, "tiff_files"))
+    headers = write_once(received_headers(files), f"{out}/headers")
+    headers.where("reason is not null").select("file_id", "file_name", "reason").write.parquet(f"{out}/unreadable")
+    return files, headers.where("reason is null").withColumnRenamed("file_id", "raster_id")
+
+
+def scene_files_to_enriched_rasters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every pixel of the received four-band scenes with NDVI and the height code under its centre.
+
+    Heights come from the received height rasters; where several hold a code,
+    the one with the lowest file id counts, and 0 stands where none does. A new
+    folder for each run below ``out`` gets ``rasters`` (a six-band GeoTIFF for
+    each scene), ``unreadable`` (files and reasons) and ``rejected`` (scenes with
+    another number of bands).
+    """
+    out = f"{out or work_dir(spark, 'received-scenes')}/run-{uuid.uuid4().hex[:12]}"
+    files, headers = _received_images(spark, root, out)
+    scenes = headers.where("kind = 'scene'")
+    scenes.where("bands != 4").select("raster_id", "file_name", "bands").write.parquet(f"{out}/rejected")
+    scenes = scenes.where("bands = 4")
+    pixels = R.with_centres(received_pixels(files.where("kind = 'scene'"), S.BANDS), scenes)
+    codes = received_pixels(files.where("kind = 'height'"), ["code"])
+    sampled = R.sample_lowest_id(pixels, S.PIXEL_KEY, headers.where("kind = 'height' and bands = 1"), codes)
+    bands = [*S.BANDS, "ndvi", "height"]
+    enriched = write_once(S.with_ndvi(sampled).select(*S.PIXEL_KEY, *bands), f"{out}/pixels")
+    name = replace_suffix(base_name("file_name"), r"\.tif", ENRICHED_SUFFIX).alias("name")
+    grids = scenes.select("raster_id", name, "width", "height", "a", "b", "c", "d", "e", "f", "epsg", "dtype")
+    write_typed_geotiffs(enriched, grids, f"{out}/rasters", bands)
+    return enriched.withColumnRenamed("raster_id", "file_id")
+
+
+def height_files_to_region_rasters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Codes of the merged received height rasters inside each region: ``(region_id, py, px, code)``.
+
+    The rasters share one lattice. Rows and columns count from the corner of the
+    region's own raster, the smallest window of whole pixels around its outlines
+    within the merged extent. A new folder for each run below ``out`` gets
+    ``rasters`` (a GeoTIFF for each region), ``unreadable`` (files and reasons)
+    and ``outside`` (regions without any pixel).
+    """
+    out = f"{out or work_dir(spark, 'received-heights')}/run-{uuid.uuid4().hex[:12]}"
+    files, headers = _received_images(spark, root, out)
+    heights = headers.where("kind = 'height' and bands = 1")
+    whole = heights.agg(
+        F.min("c").alias("west"), F.max("f").alias("north"), F.max("a").alias("size"),
+        F.max(F.col("c") + F.col("a") * F.col("width")).alias("east"), F.min(F.col("f") + F.col("e") * F.col("height")).alias("south"),
+    ).first()
+    west, north, size = (F.lit(v).cast("double") for v in (whole.west, whole.north, whole.size))
+
+    def column(x: Column) -> Column:
+        return (x - west) / size
+
+    def row(y: Column) -> Column:
+        return (north - y) / size
+
+    regions = write_once(regions_in_grid_crs(spark, root), f"{out}/regions")
+    last_column, last_row = F.ceil(column(F.lit(whole.east)) - 1e-6), F.ceil(row(F.lit(whole.south)) - 1e-6)
+    windows = G.region_extents(regions).select(
+        "region_id",
+        F.greatest(F.floor(column(F.col("_west"))), F.lit(0)).alias("left"),
+        F.greatest(F.floor(row(F.col("_north"))), F.lit(0)).alias("top"),
+        F.least(F.ceil(column(F.col("_east"))), last_column).alias("right"),
+        F.least(F.ceil(row(F.col("_south"))), last_row).alias("bottom"),
+    )
+    codes = R.with_centres(received_pixels(files.where("kind = 'height'"), ["code"]), heights)
+    inside = G.within_regions(codes, regions).join(broadcast_if_small(windows), "region_id")
+    py, px = F.floor(row(F.col("y"))) - F.col("top"), F.floor(column(F.col("x"))) - F.col("left")
+    lowest = F.min_by("code", F.when(F.col("code") != 0, F.col("raster_id")))
+    merged = inside.groupBy("region_id", py.cast("int").alias("py"), px.cast("int").alias("px")).agg(F.coalesce(lowest, F.lit(0)).alias("code"))
+    merged = write_once(merged, f"{out}/pixels")
+    touched = merged.select("region_id").distinct()
+    regions.select("region_id").distinct().join(touched, "region_id", "left_anti").write.parquet(f"{out}/outside")
+    zero = F.lit(0.0)
+    grids = windows.join(touched, "region_id", "left_semi").select(
+        F.col("region_id").alias("raster_id"),
+        F.format_string("region_%d.tif", "region_id").alias("name"),
+        (F.col("right") - F.col("left")).cast("int").alias("width"),
+        (F.col("bottom") - F.col("top")).cast("int").alias("height"),
+        size.alias("a"), zero.alias("b"), (west + F.col("left") * size).alias("c"),
+        zero.alias("d"), (-size).alias("e"), (north - F.col("top") * size).alias("f"), F.lit(G.RD_EPSG).alias("epsg"),
+    )
+    write_geotiffs(merged.withColumnRenamed("region_id", "raster_id"), grids, f"{out}/rasters", ["code"], "uint8", 0)
+    return merged.where("code != 0")

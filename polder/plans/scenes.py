@@ -142,7 +142,7 @@ def write_enriched_scenes(spark: SparkSession, root: str, out_dir: str) -> DataF
     Each file keeps its scene's grid and storage type and is named
     ``<scene>_ndvi_height.tif``. Returns the manifest of written files.
     """
-    from polder.sources.geotiff import write_geotiffs
+    from polder.sources.geotiff import write_typed_geotiffs
     from polder.sources.listing import ENRICHED_SUFFIX, base_name, replace_suffix
 
     scenes = S.accepted_scenes(tables.raster_files(spark, root))
@@ -152,21 +152,7 @@ def write_enriched_scenes(spark: SparkSession, root: str, out_dir: str) -> DataF
         "width", "height", "a", "b", "c", "d", "e", "f", "epsg", "dtype",
     )
     pixels = enriched_pixels(spark, root)
-    written = []
-    # One write per storage type; the header table has a handful of types.
-    for dtype in sorted(r["dtype"] for r in grids.select("dtype").distinct().collect()):
-        part = grids.where(F.col("dtype") == dtype)
-        ids = part.select("raster_id")
-        written.append(
-            write_geotiffs(
-                pixels.join(F.broadcast(ids), "raster_id", "left_semi"),
-                part, f"{out_dir.rstrip('/')}", [*S.BANDS, "ndvi", "height"], dtype, 0,
-            )
-        )
-    result = written[0]
-    for w in written[1:]:
-        result = result.unionByName(w)
-    return result
+    return write_typed_geotiffs(pixels, grids, out_dir, [*S.BANDS, "ndvi", "height"])
 
 
 def ndvi_height_raster(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from __future__ import annotations
 import os
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -60,7 +60,7 @@ GDAL_NODATA = 42113
 
 # TIFF field types: code -> (struct format, size).
 FIELD_TYPES = {1: ("B", 1), 2: ("s", 1), 3: ("H", 2), 4: ("I", 4), 11: ("f", 4), 12: ("d", 8), 16: ("Q", 8)}
-SHORT, LONG, DOUBLE, ASCII = 3, 4, 12, 2
+SHORT, LONG, DOUBLE, ASCII, LONG8 = 3, 4, 12, 2, 16
 
 # Storage types: numpy dtype -> (bits per sample, TIFF sample format).
 DTYPES = {
@@ -91,12 +91,18 @@ def _fs(path: str):
     return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), os.path.abspath(path))
 
 
-def _ifd(entries: list[tuple[int, int, list]], ifd_offset: int) -> tuple[bytes, int]:
+def _layout(big: bool) -> tuple[str, str, int]:
+    """Formats of an IFD's entry count and of its offsets, and the bytes an entry holds itself."""
+    return ("Q", "Q", 8) if big else ("H", "I", 4)
+
+
+def _ifd(entries: list[tuple[int, int, list]], ifd_offset: int, big: bool = False) -> tuple[bytes, int]:
     """Encode one little-endian IFD at ``ifd_offset``; returns its bytes and end offset."""
     entries = sorted(entries, key=lambda e: e[0])
     n = len(entries)
-    data_start = ifd_offset + 2 + 12 * n + 4
-    head = bytearray(struct.pack("<H", n))
+    count_format, offset_format, room = _layout(big)
+    data_start = ifd_offset + struct.calcsize("<" + count_format) + (4 + 2 * room) * n + room
+    head = bytearray(struct.pack("<" + count_format, n))
     extra = bytearray()
     for tag, ftype, values in entries:
         fmt, size = FIELD_TYPES[ftype]
@@ -106,28 +112,32 @@ def _ifd(entries: list[tuple[int, int, list]], ifd_offset: int) -> tuple[bytes,
         else:
             count = len(values)
             raw = struct.pack(f"<{count}{fmt}", *values)
-        if len(raw) <= 4:
-            head += struct.pack("<HHI", tag, ftype, count) + raw.ljust(4, b"\0")
+        head += struct.pack("<HH" + offset_format, tag, ftype, count)
+        if len(raw) <= room:
+            head += raw.ljust(room, b"\0")
         else:
-            offset = data_start + len(extra)
-            head += struct.pack("<HHII", tag, ftype, count, offset)
+            head += struct.pack("<" + offset_format, data_start + len(extra))
             extra += raw
             if len(extra) % 2:
                 extra += b"\0"
-    head += struct.pack("<I", 0)
+    head += struct.pack("<" + offset_format, 0)
     blob = bytes(head + extra)
     return blob, ifd_offset + len(blob)
 
 
 def header_bytes(width: int, height: int, bands: int, dtype: str, transform: tuple, epsg: int | None,
                  nodata: float | None, tile: int) -> tuple[bytes, int]:
-    """Header and IFD of a tiled file; returns the bytes and the size of one tile."""
+    """Header and IFD of a tiled file; returns the bytes and the size of one tile.
+
+    Files that could pass 4 GiB are laid out as BigTIFF.
+    """
     bits, sample_format = DTYPES[dtype]
     a, _b, c, _d, e, f = transform
     tiles_across = -(-width // tile)
     tiles_down = -(-height // tile)
     tile_bytes = tile * tile * bands * bits // 8
     n_tiles = tiles_across * tiles_down
+    big = n_tiles * (tile_bytes + 16) + (1 << 16) > 0xFFFFFFFF
     entries = [
         (IMAGE_WIDTH, LONG, [width]),
         (IMAGE_LENGTH, LONG, [height]),
@@ -138,7 +148,7 @@ def header_bytes(width: int, height: int, bands: int, dtype: str, transform: tup
         (PLANAR_CONFIG, SHORT, [1]),
         (TILE_WIDTH, SHORT, [tile]),
         (TILE_LENGTH, SHORT, [tile]),
-        (TILE_OFFSETS, LONG, [0] * n_tiles),
+        (TILE_OFFSETS, LONG8 if big else LONG, [0] * n_tiles),
         (TILE_BYTE_COUNTS, LONG, [tile_bytes] * n_tiles),
         (SAMPLE_FORMAT, SHORT, [sample_format] * bands),
         (MODEL_PIXEL_SCALE, DOUBLE, [float(a), float(-e), 0.0]),
@@ -151,13 +161,14 @@ def header_bytes(width: int, height: int, bands: int, dtype: str, transform: tup
     if nodata is not None:
         entries.append((GDAL_NODATA, ASCII, repr(float(nodata)) if dtype.startswith("float") else str(int(nodata))))
     # Two passes: the first sizes the IFD, the second fills in the tile offsets.
-    blob, end = _ifd(entries, 8)
+    start = b"II+\0" + struct.pack("<HHQ", 8, 0, 16) if big else b"II*\0" + struct.pack("<I", 8)
+    blob, end = _ifd(entries, len(start), big)
     first = end + (end % 2)
     offsets = [first + i * tile_bytes for i in range(n_tiles)]
     entries = [(t, ft, offsets if t == TILE_OFFSETS else v) for t, ft, v in entries]
-    blob, end = _ifd(entries, 8)
+    blob, end = _ifd(entries, len(start), big)
     pad = first - end
-    return b"II*\0" + struct.pack("<I", 8) + blob + b"\0" * pad, tile_bytes
+    return start + blob + b"\0" * pad, tile_bytes
 
 
 def _encode_tile(pdf: pd.DataFrame, bands: list[str], dtype: str, nodata: float, tile: int) -> pd.DataFrame:
@@ -301,6 +312,17 @@ def write_geotiffs(
     return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
 
 
+def write_typed_geotiffs(pixels: DataFrame, grids: DataFrame, out_dir: str, bands: list[str]) -> DataFrame:
+    """Like ``write_geotiffs``, with each raster's storage type in the column ``dtype`` of ``grids``."""
+    written = pixels.sparkSession.createDataFrame([], MANIFEST_SCHEMA)
+    # One write for each storage type; there are seven at most.
+    for dtype in sorted(r["dtype"] for r in grids.select("dtype").distinct().collect()):
+        part = grids.where(F.col("dtype") == dtype)
+        ids = broadcast_if_small(part.select("raster_id"))
+        written = written.unionByName(write_geotiffs(pixels.join(ids, "raster_id", "left_semi"), part, out_dir, bands, dtype, 0))
+    return written
+
+
 # Reading ---------------------------------------------------------------------
 
 HEADER_SCHEMA = T.StructType(
@@ -351,50 +373,60 @@ def _read_at(path: str, offset: int, length: int) -> bytes:
         return fh.read_at(length, offset)
 
 
-def parse_header(path: str, probe: int = 1 << 16) -> tuple[dict, list[tuple]]:
-    """Header fields of the first image of a TIFF file and its chunks (offset, length, row0, col0, w, h)."""
-    data = _read_at(path, 0, probe)
-    order = data[:2]
-    if order not in (b"II", b"MM"):
-        raise ValueError(f"{path}: not a TIFF file")
-    e = "<" if order == b"II" else ">"
-    if struct.unpack(e + "H", data[2:4])[0] != 42:
-        raise ValueError(f"{path}: BigTIFF and other variants are not supported")
-    ifd = struct.unpack(e + "I", data[4:8])[0]
+def parse_header(path: str) -> tuple[dict, list[tuple]]:
+    """Header fields of the first image of a TIFF file and its chunks (number, offset, length, row0, col0, w, h)."""
+    try:
+        header, chunks = header_fields(lambda offset, length: _read_at(path, offset, length))
+        if header["planar"]:
+            raise ValueError("separate band planes are not supported")
+    except ValueError as e:
+        raise ValueError(f"{path}: {e}") from None
+    return {**header, "path": path}, chunks
+
+
+def header_fields(read: Callable[[int, int], bytes], probe: int = 1 << 16) -> tuple[dict, list[tuple]]:
+    """Header fields and chunks of a TIFF or BigTIFF image behind ``read(offset, length)``.
 
-    def need(end):
+    With separate band planes, the chunks of the first band come first.
+    """
+    data = read(0, probe)
+    if data[:4] not in (b"II*\0", b"MM\0*", b"II+\0", b"MM\0+"):
+        raise ValueError("not a TIFF file")
+    e, big = "<" if data[:2] == b"II" else ">", b"+" in data[2:4]
+    count_format, offset_format, room = _layout(big)
+
+    def unpack(fmt: str, at: int) -> tuple:
         nonlocal data
+        end = at + struct.calcsize(e + fmt)
         if end > len(data):
-            data = _read_at(path, 0, max(end, 2 * len(data)))
+            data = read(0, max(end, 2 * len(data)))
+        return struct.unpack(e + fmt, data[at:end])
 
-    need(ifd + 2)
-    n = struct.unpack(e + "H", data[ifd: ifd + 2])[0]
-    need(ifd + 2 + 12 * n)
+    ifd = unpack(offset_format, 8 if big else 4)[0]
+    n = unpack(count_format, ifd)[0]
     tags = {}
     for i in range(n):
-        base = ifd + 2 + 12 * i
-        tag, ftype, count = struct.unpack(e + "HHI", data[base: base + 8])
-        fmt, size = FIELD_TYPES.get(ftype, ("B", 1))
-        raw_len = size * count
-        if raw_len <= 4:
-            raw = data[base + 8: base + 8 + raw_len]
-        else:
-            off = struct.unpack(e + "I", data[base + 8: base + 12])[0]
-            need(off + raw_len)
-            raw = data[off: off + raw_len]
-        if ftype == ASCII:
-            tags[tag] = raw.rstrip(b"\0").decode("ascii", "replace")
-        else:
-            tags[tag] = list(struct.unpack(f"{e}{count}{fmt}", raw))
+        at = ifd + struct.calcsize(e + count_format) + (4 + 2 * room) * i
+        tag, ftype, count = unpack("HH" + offset_format, at)
+        if ftype not in FIELD_TYPES:
+            continue
+        fmt, size = FIELD_TYPES[ftype]
+        at += 4 + room
+        if size * count > room:
+            at = unpack(offset_format, at)[0]
+        values = unpack(f"{count}{fmt}", at)
+        tags[tag] = values[0].rstrip(b"\0").decode("ascii", "replace") if ftype == ASCII else list(values)
     if tags.get(COMPRESSION, [1])[0] != 1:
-        raise ValueError(f"{path}: compressed TIFF is not supported")
-    if tags.get(PLANAR_CONFIG, [1])[0] != 1:
-        raise ValueError(f"{path}: separate band planes are not supported")
+        raise ValueError("compressed TIFF is not supported")
+    if not {IMAGE_WIDTH, IMAGE_LENGTH} <= tags.keys() or not {TILE_OFFSETS, STRIP_OFFSETS} & tags.keys():
+        raise ValueError("no image in the file")
     width, height = tags[IMAGE_WIDTH][0], tags[IMAGE_LENGTH][0]
     bands = tags.get(SAMPLES_PER_PIXEL, [1])[0]
     bits = tags.get(BITS_PER_SAMPLE, [8])[0]
     fmt = tags.get(SAMPLE_FORMAT, [1])[0]
-    dtype = next(k for k, v in DTYPES.items() if v == (bits, fmt))
+    dtype = next((k for k, v in DTYPES.items() if v == (bits, fmt)), None)
+    if not dtype:
+        raise ValueError(f"samples of {bits} bits in format {fmt} are not supported")
     scale = tags.get(MODEL_PIXEL_SCALE, [1.0, 1.0, 0.0])
     tie = tags.get(MODEL_TIEPOINT, [0.0, 0.0, 0.0, 0.0, 0.0, 0.0])
     a, e_ = scale[0], -scale[1]
@@ -409,21 +441,23 @@ def parse_header(path: str, probe: int = 1 << 16) -> tuple[dict, list[tuple]]:
                 epsg = val
     nodata = tags.get(GDAL_NODATA)
     header = {
-        "path": path, "width": width, "height": height, "bands": bands, "dtype": dtype,
+        "width": width, "height": height, "bands": bands, "dtype": dtype,
         "a": float(a), "b": 0.0, "c": float(c), "d": 0.0, "e": float(e_), "f": float(f),
         "epsg": epsg, "nodata": float(nodata) if nodata not in (None, "") else None, "little": e == "<",
+        "planar": bands > 1 and tags.get(PLANAR_CONFIG, [1])[0] == 2,
     }
     chunks = []
     if TILE_OFFSETS in tags:
         tw, th = tags[TILE_WIDTH][0], tags[TILE_LENGTH][0]
-        across = -(-width // tw)
+        across, down = -(-width // tw), -(-height // th)
         for i, (off, ln) in enumerate(zip(tags[TILE_OFFSETS], tags[TILE_BYTE_COUNTS])):
-            chunks.append((i, off, ln, (i // across) * th, (i % across) * tw, tw, th))
+            place = i % (across * down)
+            chunks.append((i, off, ln, (place // across) * th, (place % across) * tw, tw, th))
     else:
-        rps = tags.get(ROWS_PER_STRIP, [height])[0]
+        rps = min(height, tags.get(ROWS_PER_STRIP, [height])[0])
         for i, (off, ln) in enumerate(zip(tags[STRIP_OFFSETS], tags[STRIP_BYTE_COUNTS])):
-            rows = min(rps, height - i * rps)
-            chunks.append((i, off, ln, i * rps, 0, width, rows))
+            row0 = i % -(-height // rps) * rps
+            chunks.append((i, off, ln, row0, 0, width, min(rps, height - row0)))
     return header, chunks
 
 
@@ -485,3 +519,81 @@ def read_geotiff_pixels(paths: DataFrame, skip_nodata: bool = False, partitions:
     if bands:
         pixels = pixels.withColumn("values", F.array(*[F.col("values")[b - 1] for b in bands]))
     return pixels
+
+
+# Files whose bytes are in a table ----------------------------------------------
+
+RECEIVED_SCHEMA = (
+    "file_id long, kind string, file_name string, reason string, width int, height int, bands int, dtype string, "
+    "a double, b double, c double, d double, e double, f double, epsg int"
+)
+
+
+def _received_header(content: bytes | None) -> tuple[dict, list[tuple], str | None]:
+    """Header and chunks of a received file, or why it cannot be read."""
+    if not content:
+        return {}, [], "missing" if content is None else "empty"
+    try:
+        h, chunks = header_fields(lambda offset, length: content[offset : offset + length])
+    except ValueError as e:
+        return {}, [], str(e)
+    except struct.error:
+        return {}, [], "truncated"
+    sample = DTYPES[h["dtype"]][0] // 8 * (1 if h["planar"] else h["bands"])
+    if any(length and offset + max(length, w * rows * sample) > len(content) for _, offset, length, _, _, w, rows in chunks):
+        return {}, [], "truncated"
+    return h, chunks, None
+
+
+def received_headers(files: DataFrame) -> DataFrame:
+    """One row for each received file (``file_id, kind, file_name, content``): its grid, or the reason why it cannot be read."""
+    ship_package(files.sparkSession)
+    names = [c.split()[0] for c in RECEIVED_SCHEMA.split(", ")]
+
+    def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for r in pdf.itertuples(index=False):
+                h, _, reason = _received_header(r.content)
+                rows.append({**h, "file_id": r.file_id, "kind": r.kind, "file_name": r.file_name, "reason": reason})
+            yield pd.DataFrame(rows, columns=names, dtype="object")
+
+    return files.select("file_id", "kind", "file_name", "content").mapInPandas(explain, RECEIVED_SCHEMA)
+
+
+def _received_image(content: bytes, h: dict, chunks: list[tuple]) -> np.ndarray:
+    """All samples of a file by row, column and band; chunks that were never written are 0."""
+    stored = np.dtype(h["dtype"]).newbyteorder("<" if h["little"] else ">")
+    image = np.zeros((h["height"], h["width"], h["bands"]), h["dtype"])
+    planes, depth = (h["bands"], 1) if h["planar"] else (1, h["bands"])
+    for i, offset, length, row0, col0, w, rows in chunks:
+        if length:
+            first = i // (len(chunks) // planes)
+            part = image[row0 : row0 + rows, col0 : col0 + w, first : first + depth]
+            part[...] = np.frombuffer(content, stored, w * rows * depth, offset).reshape(rows, w, depth)[: part.shape[0], : part.shape[1]]
+    return image
+
+
+def received_pixels(files: DataFrame, names: list[str], block: int = 1 << 18) -> DataFrame:
+    """Pixels ``(raster_id, py, px, <names>)`` of the readable received files with ``len(names)`` whole-number bands.
+
+    ``raster_id`` is the file's id. Pixels without data are kept.
+    """
+    ship_package(files.sparkSession)
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for file_id, content in pdf.itertuples(index=False):
+                h, chunks, reason = _received_header(content)
+                if reason or h["bands"] != len(names):
+                    continue
+                image = _received_image(content, h, chunks)
+                lines = max(1, block // max(1, h["width"]))
+                for top in range(0, h["height"], lines):
+                    part = image[top : top + lines]
+                    py, px = np.divmod(np.arange(part.shape[0] * part.shape[1]), h["width"])
+                    bands = {n: part[..., i].ravel().astype("int32") for i, n in enumerate(names)}
+                    yield pd.DataFrame({"raster_id": file_id, "py": py + top, "px": px, **bands})
+
+    schema = "raster_id long, py int, px int, " + ", ".join(f"{n} int" for n in names)
+    return files.select("file_id", "content").mapInPandas(decode, schema)
