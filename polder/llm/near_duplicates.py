@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from polder.session import ship_package, work_dir, write_once
@@ -241,19 +241,10 @@ def near_duplicates(
 
     margin = 5 * (percent * (100 - percent)) ** 0.5 / 100 / HASHES**0.5 / 0.75
     tested, pivots, round_ = 0, first_pivots, 0
-    while True:
+    by_node = Window.partitionBy("node")
+    now = members.withColumn("label", F.col("node"))
+    while not now.isEmpty():
         round_ += 1
-        now = members.join(groups, "node")
-        open_ = (
-            now.filter(F.col("size") > tested)
-            .groupBy("bucket")
-            .agg(F.min("label").alias("low"), F.max("label").alias("high"))
-            .filter("low != high")
-            .select("bucket")
-        )
-        now = write_once(now.join(open_, "bucket", "left_semi"), f"{folder}/open{round_}")
-        if now.isEmpty():
-            break
         if round_ == 2:
             fine = _fine_signatures(sets.join(now.select("node").distinct(), "node", "left_semi"))
             fine = write_once(fine, f"{folder}/fine")
@@ -261,16 +252,21 @@ def near_duplicates(
             now = now.join(fine, "node")
         order = "row_number() over (partition by bucket order by node)"
         chosen = now.withColumn("place", F.expr(order)).filter(F.col("place") <= pivots).filter(F.col("place") > tested)
-        a, b = chosen.alias("a"), now.alias("b")
         alike = (
             (F.col("a.bucket") == F.col("b.bucket"))
             & (F.col("a.label") != F.col("b.label"))
             & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
             & (estimated_similarity("a", "b") >= percent / 100 - margin)
         )
+        others = now
         if round_ > 1:
+            # similar sets share most of their buckets; the first one in which they are compared names the pair
+            chosen = chosen.withColumn("asks", F.collect_set("bucket").over(by_node))
+            others = now.withColumn("lies", F.collect_set("bucket").over(by_node))
             alike = alike & (_fine_similarity("a.fine", "b.fine") >= percent / 100 - margin / FINE**0.5)
-        pairs = a.join(b, alike).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+            alike = alike & (F.col("a.bucket") == F.array_min(F.array_intersect("a.asks", "b.lies")))
+        pairs = chosen.alias("a").join(others.alias("b"), alike)
+        pairs = pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
         pairs = write_once(pairs, f"{folder}/pairs{round_}")
         one, two = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), sets.select(
             F.col("node").alias("b"), F.col("shingles").alias("y")
@@ -286,6 +282,11 @@ def near_duplicates(
         if not links.isEmpty():
             groups = write_once(join_groups(groups, links, f"{folder}/join{round_}"), f"{folder}/groups{round_}")
         tested, pivots = pivots, pivots * 16
+        # a bucket whose nodes are one group, or were all pivots, never opens again
+        left = write_once(members.filter(F.col("size") > tested).join(groups, "node"), f"{folder}/left{round_}")
+        several = left.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
+        now = write_once(left.join(several, "bucket", "left_semi"), f"{folder}/open{round_}")
+        members = now.drop("label")
 
     named = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = groups.join(nodes.select("node", "doc_id"), "node").groupBy("label").agg(F.min("doc_id").alias("least"))
