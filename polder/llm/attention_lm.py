@@ -10,6 +10,7 @@ once and, after the start, with some context.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,27 +18,54 @@ import numpy as np
 WINDOW, HOP = 16, 12
 CLASSES = 48
 WIDTH = 16
+NEIGHBOURS = 256
+BATCH = 256  # windows in a training step
+LEAST_STEPS = 600
+HELD_WORDS = 1 << 18
+SHAPES = {
+    "place": (WINDOW, WIDTH),
+    "mix": (WIDTH, WIDTH),
+    "up": (WIDTH, 2 * WIDTH),
+    "down": (2 * WIDTH, WIDTH),
+    "query": (WIDTH, WIDTH),
+    "key": (WIDTH, WIDTH),
+    "value": (WIDTH, WIDTH),
+    "out": (WIDTH, CLASSES),
+    "up0": (2 * WIDTH,),
+    "out0": (CLASSES,),
+}
+DENSE_ROWS = sum(math.prod(s) for s in SHAPES.values()) // WIDTH
 _PAST = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 
 
-def subword_classes(ids: np.ndarray, vocabulary: int, rounds: int = 12) -> np.ndarray:
-    """Class of each subword, by k-means over the neighbours it has in a sample of text."""
-    counts = np.bincount(ids, minlength=vocabulary)
-    common = np.argsort(-counts, kind="stable")[:256]
-    place = np.full(vocabulary, -1)
+def neighbour_places(mass: np.ndarray) -> np.ndarray:
+    """For each subword its place among the most common ones, or -1."""
+    common = np.argsort(-mass, kind="stable")[:NEIGHBOURS]
+    place = np.full(len(mass), -1)
     place[common] = np.arange(len(common))
-    profile = np.zeros((vocabulary, 2 * len(common)), np.float32)
-    for side, (a, b) in enumerate(((ids[1:], ids[:-1]), (ids[:-1], ids[1:]))):
+    return place
+
+
+def add_neighbours(counts: np.ndarray, ids: np.ndarray, place: np.ndarray) -> None:
+    """Count the common subwords after and before each subword of a text, in a flat table of (subword, side, place)."""
+    for side, (a, b) in enumerate(((ids[:-1], ids[1:]), (ids[1:], ids[:-1]))):
         known = place[b] >= 0
-        np.add.at(profile, (a[known], side * len(common) + place[b[known]]), 1)
-    profile = np.sqrt(profile / np.maximum(1, profile.sum(1, keepdims=True)))
-    seen = np.argsort(-counts, kind="stable")[: max(CLASSES, int((counts >= 20).sum()))]
-    centres = profile[seen[:CLASSES]].copy()
+        np.add.at(counts, (a[known].astype(np.int64) * 2 + side) * NEIGHBOURS + place[b[known]], 1)
+
+
+def subword_classes(neighbours: np.ndarray, mass: np.ndarray, rounds: int = 12) -> np.ndarray:
+    """Class of each subword, by k-means over the counts of its neighbours."""
+    profile = neighbours.reshape(len(mass), -1).astype(np.float32)
+    profile /= np.maximum(1, profile.sum(1, keepdims=True))
+    np.sqrt(profile, out=profile)
+    seen = np.argsort(-mass, kind="stable")[: max(CLASSES, int((mass >= 20).sum()))]
+    known, weight = profile[seen], mass[seen] + 1.0
+    centres = known[:CLASSES].copy()
     for _ in range(rounds):
-        nearest = (profile[seen] @ centres.T - 0.5 * (centres**2).sum(1)).argmax(1)
+        nearest = (known @ centres.T - 0.5 * (centres**2).sum(1)).argmax(1)
         for c in range(len(centres)):
             if (nearest == c).any():
-                centres[c] = np.average(profile[seen[nearest == c]], 0, counts[seen[nearest == c]] + 1.0)
+                centres[c] = np.average(known[nearest == c], 0, weight[nearest == c])
     return (profile @ centres.T - 0.5 * (centres**2).sum(1)).argmax(1).astype(np.int32)
 
 
@@ -46,6 +74,14 @@ def _flat(m: np.ndarray) -> np.ndarray:
     return m.reshape(-1, m.shape[-1])
 
 
+def _sum_rows(ids: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids and the sum of the rows of each."""
+    order = np.argsort(ids, kind="stable")
+    ids = ids[order]
+    first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+    return ids[first], np.add.reduceat(x[order], first)
+
+
 def _times(m: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Product of every place with a weight, as one product of matrices."""
     return (_flat(m) @ weight).reshape(*m.shape[:-1], -1)
@@ -83,8 +119,8 @@ class AttentionModel:
         chosen = np.take_along_axis(out, right[..., None], 2)[..., 0]
         return chosen - np.log(np.exp(out, out=out).sum(2)) - self.mass[right]
 
-    def gradients(self, ids: np.ndarray, following: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-        """Mean loss over classes and its gradient for each weight."""
+    def gradients(self, ids: np.ndarray, following: np.ndarray) -> tuple[float, dict]:
+        """Mean loss over classes and its gradient for each weight; for the subwords, the ids met and a row for each."""
         w, f = self.weights, self._forward(ids)
         p = np.exp(f["out"] - f["out"].max(2, keepdims=True))
         p /= p.sum(2, keepdims=True)
@@ -108,8 +144,7 @@ class AttentionModel:
         g |= {n: _flat(f["x"]).T @ _flat(d) for n, d in (("query", q), ("key", k), ("value", v))}
         g["place"] = x.sum(0)
         for side, n in enumerate(("first", "last")):
-            g[n] = np.zeros_like(w[n])
-            np.add.at(g[n], ids[..., side].ravel(), _flat(x))
+            g[n] = _sum_rows(ids[..., side].ravel(), _flat(x))
         return loss, g
 
 
@@ -118,37 +153,99 @@ def windows(length: int) -> np.ndarray:
     return np.arange(0, max(1, length - WINDOW + HOP), HOP)
 
 
-def train(texts: list[np.ndarray], mass: np.ndarray, steps: int = 600, batch: int = 256, rate: float = 0.01) -> AttentionModel:
-    """Fit a model to sampled texts.
+def as_table(weights: dict[str, np.ndarray]) -> np.ndarray:
+    """All weights as rows of one new table: those of ``SHAPES``, then the first and the last subwords."""
+    return np.concatenate([weights[n].reshape(-1, WIDTH) for n in (*SHAPES, "first", "last")])
 
-    A text has a row (first subword, last subword) for each word, with an end
-    mark, the last id of the vocabulary, before and after. ``mass`` holds the
-    smoothed count of all training words by their first subword.
+
+def from_table(table: np.ndarray) -> dict[str, np.ndarray]:
+    """The weights as views of their table."""
+    weights, at = {}, 0
+    for n, shape in SHAPES.items():
+        rows = math.prod(shape) // WIDTH
+        weights[n] = table[at : at + rows].reshape(shape)
+        at += rows
+    weights["first"], weights["last"] = np.split(table[at:], 2)
+    return weights
+
+
+def new_model(neighbours: np.ndarray, mass: np.ndarray) -> AttentionModel:
+    """An untrained model whose classes come from neighbour counts.
+
+    ``mass`` holds the smoothed count of all training words by their first subword.
     """
     rng = np.random.default_rng(7)
-    vocabulary = len(mass)
-    end = np.full((WINDOW + 1, 2), vocabulary - 1)
-    joined = np.concatenate([*texts, end]).astype(np.int64)
-    classes = subword_classes(joined[:, 0], vocabulary)
+    classes = subword_classes(neighbours, mass)
     by_class = np.log(np.bincount(classes, mass, CLASSES) + 0.1).astype(np.float32)
-    shapes = {"place": (WINDOW, WIDTH), "mix": (WIDTH, WIDTH), "up": (WIDTH, 2 * WIDTH), "down": (2 * WIDTH, WIDTH)}
-    shapes |= {n: (WIDTH, WIDTH) for n in ("query", "key", "value")} | {"out": (WIDTH, CLASSES)}
-    weights = {n: (rng.standard_normal(s) * s[0] ** -0.5).astype(np.float32) for n, s in shapes.items()}
+    weights = {n: (rng.standard_normal(s) * (s[0] ** -0.5 if len(s) > 1 else 0)).astype(np.float32) for n, s in SHAPES.items()}
     weights["first"] = (rng.standard_normal((CLASSES, WIDTH)) * 0.3).astype(np.float32)[classes]
-    weights |= {"last": np.zeros((vocabulary, WIDTH), np.float32), "up0": np.zeros(2 * WIDTH, np.float32)}
-    weights["out0"] = np.zeros(CLASSES, np.float32)
-    model = AttentionModel(classes, by_class, weights)
-    mean = {n: np.zeros_like(x) for n, x in weights.items()}
-    square = {n: np.zeros_like(x) for n, x in weights.items()}
-    for step in range(1, steps + 1):
-        at = rng.integers(0, len(joined) - WINDOW, batch)[:, None] + np.arange(WINDOW)
-        _, gradient = model.gradients(joined[at], joined[at + 1, 0])
-        pace = rate * min(1.0, step / 50) * (1 - 0.9 * step / steps)
-        for n, g in gradient.items():
-            mean[n] += 0.1 * (g - mean[n])
-            square[n] += 0.01 * (g * g - square[n])
-            weights[n] -= pace * (mean[n] / (1 - 0.9**step)) / (np.sqrt(square[n] / (1 - 0.99**step)) + 1e-8)
-    return model
+    weights["last"] = np.zeros((len(mass), WIDTH), np.float32)
+    return AttentionModel(classes, by_class, weights)
+
+
+def passes(words: int, steps: int = LEAST_STEPS, batch: int = BATCH) -> int:
+    """How often a training text is read: once, or more often if it is too short for so many steps."""
+    return max(1, math.ceil(steps * batch * WINDOW / max(1, words)))
+
+
+def _joined(texts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    held, n = [], 0
+    for t in texts:
+        held.append(t)
+        n += len(t)
+        if n >= HELD_WORDS:
+            yield np.concatenate(held)
+            held, n = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
+def fit(
+    model: AttentionModel, texts: Iterable[np.ndarray], times: int = 1, batch: int = BATCH, rate: float = 0.01, seed: int = 7
+) -> tuple[np.ndarray, np.ndarray]:
+    """Train a copy of the weights on every word of the texts: their table, and how many steps changed each row.
+
+    A text has a row (first subword, last subword) for each word, with an end
+    mark, the last id of the vocabulary, before and after. Texts are joined in
+    parts of about ``HELD_WORDS``, whose windows are taken in random order,
+    ``times`` times.
+    """
+    table = as_table(model.weights)
+    model = AttentionModel(model.classes, model.mass, from_table(table))
+    vocabulary = len(model.classes)
+    rng, place, step = np.random.default_rng(seed), np.arange(WINDOW), 0
+    mean, square, changed = np.zeros_like(table), np.zeros_like(table), np.zeros(len(table), np.int64)
+    for part in _joined(texts):
+        for _ in range(times):
+            before = rng.integers(0, WINDOW)
+            count = -(-(before + len(part) - 1) // WINDOW)
+            padded = np.full((count * WINDOW + 1, 2), vocabulary - 1)
+            padded[before : before + len(part)] = part
+            starts = rng.permutation(count) * WINDOW
+            for at in range(0, count, batch):
+                index = starts[at : at + batch, None] + place
+                _, g = model.gradients(padded[index], padded[index + 1, 0])
+                step += 1
+                (first, g1), (last, g2) = g["first"], g["last"]
+                rows = np.concatenate([np.arange(DENSE_ROWS), DENSE_ROWS + first, DENSE_ROWS + vocabulary + last])
+                slope = np.concatenate([*(g[n].reshape(-1, WIDTH) for n in SHAPES), g1, g2])
+                m = mean[rows] * 0.9 + 0.1 * slope
+                s = square[rows] * 0.99 + 0.01 * slope * slope
+                mean[rows], square[rows] = m, s
+                pace = rate * min(1.0, step / 50) * max(0.1, 1 / (1 + step / 100))
+                table[rows] -= pace * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
+                changed[rows] += 1
+    return table, changed
+
+
+def train(texts: list[np.ndarray], mass: np.ndarray, steps: int = LEAST_STEPS, batch: int = BATCH) -> AttentionModel:
+    """A model fitted to texts in memory, in ``steps`` steps or as many as one reading takes."""
+    neighbours, place = np.zeros(len(mass) * 2 * NEIGHBOURS, np.int32), neighbour_places(mass)
+    for t in texts:
+        add_neighbours(neighbours, t[:, 0], place)
+    model = new_model(neighbours, mass)
+    table, _ = fit(model, texts, passes(sum(map(len, texts)), steps, batch), batch)
+    return AttentionModel(model.classes, model.mass, from_table(table))
 
 
 def score(model: AttentionModel, texts: list[np.ndarray], batch: int = 64) -> np.ndarray:

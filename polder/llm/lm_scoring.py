@@ -1,7 +1,8 @@
 """Score texts with a language model learned from part of the same corpus.
 
-Counts of all training words are gathered first; the attention weights are
-fitted to a sample. Words too frequent to be shuffled have their counts sent to
+Counts of all training words and of their neighbours are gathered first. Then
+tasks fit the attention weights to the training rows they read, and the weights
+are averaged; only counts and weights reach the driver. Words too frequent to be shuffled have their counts sent to
 every task, at most one for each ``COMMON`` words of text. The counts of the
 others are joined.
 """
@@ -25,6 +26,8 @@ from polder.session import ship_package, work_dir, write_once
 
 COMMON = 400_000
 CACHED_WORDS = 400_000
+TASK_WORDS = 1_000_000  # least training words for a task, where there are so many
+FIXED_POINT = 1 << 20
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -88,8 +91,73 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def training_rounds(words: int) -> list[float]:
+    """Up to which part of the training rows each round reads, each four times as far as the one before."""
+    ends = [1.0]
+    while len(ends) < 4 and ends[0] * words > 4 * TASK_WORDS:
+        ends.insert(0, ends[0] / 4)
+    return ends
+
+
+def neighbour_counts(texts: DataFrame, sent: Broadcast, mass: np.ndarray) -> np.ndarray:
+    """Counts of the common neighbours of each subword in all rows of (text)."""
+    place = attention_lm.neighbour_places(mass)
+    cells = len(mass) * 2 * attention_lm.NEIGHBOURS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, counts = _subwords(sent), np.zeros(cells, np.int32)
+        for b in batches:
+            for text in b["text"]:
+                attention_lm.add_neighbours(counts, ids.text(split_words(text.as_py()))[:, 0], place)
+        seen = np.flatnonzero(counts)
+        for at in range(0, len(seen), 50_000):
+            part = seen[at : at + 50_000]
+            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(counts[part], pa.int64())], ["cell", "n"])
+
+    found = texts.mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").cast("float").alias("n")).toArrow()
+    counts = np.zeros(cells, np.float32)
+    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def fit_model(learned: DataFrame, sent: Broadcast, mass: np.ndarray, words: int) -> attention_lm.AttentionModel:
+    """Fit the attention model to all rows of (doc_id, text), which hold so many words.
+
+    Each row is read in one round. In a round every task starts from the same
+    weights and trains on its own rows; then each weight becomes the mean over
+    the tasks, by the number of steps that changed it.
+    """
+    spark = learned.sparkSession
+    model = attention_lm.new_model(neighbour_counts(learned.select("text"), sent, mass), mass)
+    times, start = attention_lm.passes(words), 0.0
+    part = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(FIXED_POINT)) / FIXED_POINT
+    names = [f"w{i}" for i in range(attention_lm.WIDTH)]
+    for turn, end in enumerate(training_rounds(words)):
+        shared = spark.sparkContext.broadcast(model)
+
+        def fit(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared, rate: float = 0.01 / 2**turn) -> Iterator[pa.RecordBatch]:
+            ids = _subwords(sent)
+            texts = (ids.text(split_words(t.as_py())) for b in batches for t in b["text"])
+            table, changed = attention_lm.fit(shared.value, texts, times, rate=rate, seed=TaskContext.get().partitionId())
+            rows = np.flatnonzero(changed)
+            # whole numbers have the same sum in any order
+            sums = np.rint(table[rows].astype(np.float64) * changed[rows, None] * FIXED_POINT).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(changed[rows]), *map(pa.array, sums.T.copy())], ["row", "n", *names])
+
+        tasks = max(1, round((end - start) * words / TASK_WORDS))
+        read = learned.filter((part >= start) & (part < end)).select("text").coalesce(tasks)
+        sums = read.mapInArrow(fit, f"row long, n long, {', '.join(f'{n} long' for n in names)}").groupBy("row")
+        means = sums.agg(*[(F.sum(n) / F.sum("n") / FIXED_POINT).alias(n) for n in names]).toArrow()
+        table = attention_lm.as_table(model.weights)
+        table[means["row"].to_numpy()] = np.stack([means[n].to_numpy() for n in names], 1)
+        model = attention_lm.AttentionModel(model.classes, model.mass, attention_lm.from_table(table))
+        shared.destroy()
+        start = end
+    return model
+
+
 def with_log_probability(
-    docs: DataFrame, training: Column, ranks: str, doc_id: str = "doc_id", text: str = "text", sample_rows: int = 4000
+    docs: DataFrame, training: Column, ranks: str, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Log10 probability of each whole text: (doc_id, training, n_tokens, n_known, train_tokens, base_score, score).
 
@@ -99,8 +167,8 @@ def with_log_probability(
     treats unseen words by the same smoothing. ``n_known`` counts tokens that
     the training text holds.
 
-    ``ranks`` is the path of a tiktoken rank file. All training rows are
-    counted; the attention weights are fitted to about ``sample_rows`` of them.
+    ``ranks`` is the path of a tiktoken rank file. The model
+    learns from all words of all training rows.
     A missing text has only the end mark. Ids may be missing or repeated: every
     row is scored by itself. Extra columns are ignored.
     """
@@ -133,9 +201,7 @@ def with_log_probability(
     mass[ids.end] = ends + 0.1
     for r in counts.mapInArrow(masses, "id long, mass double").groupBy("id").agg(F.sum("mass").alias("mass")).collect():
         mass[r.id] += r.mass
-    picked = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(max(1, ends))) < sample_rows
-    sample = learned.filter(picked).select("text").toArrow()["text"].to_pylist()
-    model = attention_lm.train([ids.text(split_words(t)) for t in sample], mass)
+    model = fit_model(learned, sent, mass, total)
     common = counts.filter(F.col("n") >= max(1, total / COMMON)).toArrow()
     known = dict(zip(common["word"].to_pylist(), np.log10(common["n"].to_numpy() + 0.1).tolist(), strict=True))
     shared = spark.sparkContext.broadcast((model, known))

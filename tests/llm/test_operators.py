@@ -212,6 +212,21 @@ def test_log_probability_beats_counts_on_held_out_texts(spark):
     assert got.n_tokens[400] == 1 and got.n_known[401] == 1 and got.train_tokens[0] == 300 * 81
 
 
+def test_every_training_row_shapes_the_language_model(spark):
+    with open(tokenizer("byte_bpe_50k.tiktoken"), "rb") as f:
+        ranks = f.read()
+    ids = lm_scoring.SubwordEnds(ranks)
+    tokens = (ids.encoding.decode([i]).strip() for i in range(1000, 20_000))
+    own = [t for t in dict.fromkeys(tokens) if t.isascii() and t.isalpha() and t.islower()][:6000]
+    texts = [f"the {w} of" for w in own]  # each word is in one row only
+    assert len(own) > 5000
+    met = np.unique(np.concatenate([ids.text(t.encode().split())[:-1, 1] for t in texts]))
+    sent = spark.sparkContext.broadcast(ranks)
+    model = lm_scoring.fit_model(documents(spark, texts).selectExpr("doc_id", "binary(text) text"), sent, np.ones(ids.end + 1), 4 * len(texts))
+    assert np.abs(model.weights["last"][met]).sum(1).all()
+    assert lm_scoring.training_rounds(4 * len(texts)) == [1.0] and lm_scoring.training_rounds(10**10)[-1] == 1.0
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.integers(-90, 90, (700, 6))
