@@ -30,9 +30,10 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(\\*){_CONTROL}", "$1$2$3")
 
 
-def token_estimate(text: Column) -> Column:
-    """Upper estimate of the tokens of a text: its words, marks and every fourth letter of long words."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]{1,4}|[^\s\p{L}\p{N}]"))
+def written(role: Column, text: Column) -> Column:
+    """A turn as it stands in a window; a missing role or text is empty."""
+    role, text = (F.coalesce(c, F.lit("")) for c in (role, text))
+    return F.concat(F.lit(START), escape(role), F.lit(SEPARATOR), escape(text), F.lit(END))
 
 
 def format_windows(
@@ -43,13 +44,20 @@ def format_windows(
     text: str = "text",
     budget: int = 2048,
     history: int = 512,
+    tokens: str | None = None,
 ) -> DataFrame:
     """Training windows of each conversation: (conversation, window, n_repeated, formatted, loss).
 
     Turns are ordered by ``turn``, then role and text. New turns fill what the
     budget leaves beside the system turn and up to ``history`` tokens of
     repeated turns. A turn is never cut: one that is longer than a quarter of
-    that room has a window of its own, which may exceed the budget.
+    that room has a window of its own, with as many repeated turns as still fit.
+    Only a turn that is too long beside the system turn exceeds the budget.
+
+    ``tokens`` names a column with the exact number of tokens of each turn as
+    ``written``. Without it a turn counts as its bytes, which no byte-level
+    tokenizer exceeds in any language; windows then hold fewer tokens than the
+    budget allows.
 
     ``n_repeated`` counts the leading turns that an earlier window holds too.
     ``loss`` lists the parts of ``formatted`` (start from 0, length, in
@@ -59,9 +67,7 @@ def format_windows(
     conversation, and repeated rows are repeated turns. Other columns are
     ignored. An empty table gives no windows.
     """
-    shown = F.concat(
-        F.lit(START), escape(F.col("role")), F.lit(SEPARATOR), F.col("escaped"), F.lit(END)
-    )
+    length = F.octet_length("shown") if tokens is None else F.coalesce(F.col("tokens"), F.octet_length("shown"))
     by_turn = Window.partitionBy("conv").orderBy("turn", "role", "text")
     rows = (
         turns.select(
@@ -69,10 +75,11 @@ def format_windows(
             F.col(turn).alias("turn"),
             F.coalesce(F.col(role), F.lit("")).alias("role"),
             F.coalesce(F.col(text), F.lit("")).alias("text"),
+            (F.lit(None) if tokens is None else F.col(tokens)).cast("long").alias("tokens"),
         )
         .withColumn("escaped", escape(F.col("text")))
-        .withColumn("shown", shown)
-        .withColumn("tokens", token_estimate(F.col("escaped")) + 4)
+        .withColumn("shown", written(F.col("role"), F.col("text")))
+        .withColumn("tokens", length.cast("long"))
         .withColumn("place", F.row_number().over(by_turn))
     )
 
@@ -98,8 +105,13 @@ def format_windows(
         .withColumn("in", F.explode(F.sequence("window", "last")))
     )
 
-    inside = Window.partitionBy("conv", "in").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     new = F.col("in") == F.col("window")
+    of_window = Window.partitionBy("conv", "in")
+    taken = F.sum(F.when(new | system, F.col("tokens"))).over(of_window)
+    first = F.min(F.when(new, F.col("start"))).over(of_window)
+    rows = rows.withColumn("fits", new | system | (F.col("start") >= first - (budget - taken))).filter("fits")
+
+    inside = of_window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     learned = new & (F.col("role") == "assistant")
     at = F.coalesce(F.sum(F.char_length("shown")).over(inside), F.lit(0))
     head = F.char_length(F.concat(F.lit(START), escape(F.col("role")), F.lit(SEPARATOR)))

@@ -122,6 +122,26 @@ def test_chat_windows_read_back(spark):
         assert conv not in (1, 2) or (len(mine) > 1 and all(r.turns[0].role == "system" for r in mine))
 
 
+def test_chat_windows_keep_to_the_budget_of_a_tokenizer(spark):
+    from pyspark.sql import functions as F
+    from tokenizers import Tokenizer
+
+    # long conversations made up for the test
+    said = ["Сколько стоит билет до Владивостока на завтра? ", "明天去北京的火车票多少钱？", "Unquestionably idiosyncratic! ", "¿Dónde está? 🙂 "]
+    roles = ["user", "assistant"]
+    rows = [(c, t, roles[t % 2] if t else "system", said[c] * (1 + (7 * t) % 12)) for c in range(4) for t in range(120)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    turns = turns.withColumn("written", chat.written(F.col("role"), F.col("text")))
+    turns = turns.withColumn("n", token_prefix.token_count(spark, "written", tokenizer("byte_bpe_50k.json"))["n_tokens"])
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    windows = []
+    for tokens in (None, "n"):
+        shown = [r.formatted for r in chat.format_windows(turns, tokens=tokens).collect()]
+        assert max(len(library.encode(s, add_special_tokens=False).ids) for s in shown) <= 2048
+        windows.append(len(shown))
+    assert windows[1] < windows[0]
+
+
 def test_token_counts_of_all_prefixes():
     from tokenizers import Tokenizer
 
