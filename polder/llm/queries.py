@@ -4,10 +4,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from polder.llm import chat, decontaminate, lm_scoring, mixture, near_duplicates, repeated_lines, shards, token_prefix, toxicity, vector_search
+from polder.llm import (
+    chat,
+    decontaminate,
+    lm_scoring,
+    mixture,
+    near_duplicates,
+    repeated_lines,
+    secret_scan,
+    shards,
+    source_divergence,
+    token_prefix,
+    toxicity,
+    vector_clusters,
+    vector_search,
+)
 from polder.session import work_dir, write_once
 from polder.sources.tables import table_path
 
@@ -195,3 +209,43 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Centroid and distance of every embedding, in steps of a 64th, with the inertia of its cluster and of all."""
+    component = F.col("embedding").cast("array<double>")
+    finite = F.forall(component, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    whole = F.when(finite, F.transform(component, lambda x: F.floor(x * 64)))
+    rows = read(spark, root, "embeddings").select("vec_id", whole.alias("vector"))
+    assigned, clusters = vector_clusters.cluster_vectors(rows)
+    facts = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).alias("inertia"),  # one row for each centroid
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    return assigned.join(F.broadcast(facts), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def divergent_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Differences between the sources of each language, and the words that tell a source from its language."""
+    return source_divergence.source_divergence(read(spark, root, "documents"))
+
+
+def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, keys and tokens in each document, counted and with their place in the text."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    index = secret_scan.trigram_index(docs, f"{work_dir(spark, 'secrets')}/trigrams")
+    found = secret_scan.with_secrets(docs, index).select("doc_id", "secrets")
+    basic = ("assign", "access", "hex")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("secrets", lambda s: s["kind"].isin(*basic))
+    return found.select("doc_id", *map(count, basic), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
