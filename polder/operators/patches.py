@@ -1,15 +1,15 @@
-"""Connected patches of cells (8-connectivity) within each map sheet.
+"""Connected patches of cells within each map sheet.
 
 Components are found in two levels so that no task ever holds a whole sheet:
 
 1. Cells are grouped into square blocks of ``block`` x ``block`` cells. Each
-   block is labelled on its own with a union-find in pandas (a group never
+   block is labelled on its own with array operations (a group never
    exceeds ``block**2`` cells, however large the sheet). A local component is
    named by its smallest ``(cx, cy)``.
 2. Local components that touch across a block border are linked, and the
-   smallest name is propagated over that much smaller graph, one equi-join
-   and aggregate per round, with the state written after every round. Rounds
-   grow with a patch's extent in blocks, not in cells.
+   smallest name is propagated over that much smaller graph, with the state
+   written after every round. Each round also follows the labels found so far,
+   so long patches need few rounds.
 
 Every cell ends with the smallest ``(cx, cy)`` of its whole patch.
 """
@@ -39,46 +39,35 @@ _LOCAL_SCHEMA = T.StructType(
 )
 
 
-def _label_block(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Union-find over the cells of one block; label = smallest (cx, cy) of the component."""
-    cx = pdf["cx"].to_numpy(dtype=np.int64)
-    cy = pdf["cy"].to_numpy(dtype=np.int64)
-    n = len(cx)
-    index = {(int(x), int(y)): i for i, (x, y) in enumerate(zip(cx, cy))}
-    parent = list(range(n))
-
-    def find(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    for i in range(n):
-        x, y = int(cx[i]), int(cy[i])
-        for dx, dy in _OFFSETS:
-            j = index.get((x + dx, y + dy))
-            if j is not None:
-                ri, rj = find(i), find(j)
-                if ri != rj:
-                    parent[max(ri, rj)] = min(ri, rj)
-    roots = np.array([find(i) for i in range(n)], dtype=np.int64)
-    order = np.lexsort((cy, cx))
-    best: dict[int, int] = {}
-    for i in order:
-        best.setdefault(int(roots[i]), int(i))
-    label_idx = np.array([best[int(r)] for r in roots], dtype=np.int64)
-    return pd.DataFrame(
-        {
-            "tile_id": pdf["tile_id"].to_numpy(dtype=np.int64),
-            "cx": cx,
-            "cy": cy,
-            "lx": cx[label_idx] if n else cx,
-            "ly": cy[label_idx] if n else cy,
-        }
-    )
-
-
-def local_labels(cells: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+def components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` nodes, the smallest one that the links ``a``-``b`` lead to."""
+    label = np.arange(n)
+    while True:
+        least, low = label.copy(), np.minimum(label[a], label[b])
+        np.minimum.at(least, label[a], low)
+        np.minimum.at(least, label[b], low)
+        while (least[least] != least).any():
+            least = least[least]
+        if (least == label).all():
+            return label
+        label = least
+
+
+def _label_block(pdf: pd.DataFrame, corners: bool) -> pd.DataFrame:
+    """Each cell of a block with the smallest (cx, cy) that is connected to it inside the block."""
+    pdf = pdf.sort_values(["cx", "cy"], ignore_index=True)
+    cx, cy = pdf["cx"].to_numpy() - pdf["cx"].min(), pdf["cy"].to_numpy() - pdf["cy"].min()
+    at = np.full((cx.max() + 2, cy.max() + 3), -1)
+    at[cx, cy + 1] = np.arange(len(pdf))
+    links = []
+    for dx, dy in [(0, 1), (1, 0)] + [(1, 1), (1, -1)] * corners:
+        other = at[cx + dx, cy + 1 + dy]
+        links.append(np.stack([np.flatnonzero(other >= 0), other[other >= 0]]))
+    first = components(len(pdf), *np.concatenate(links, axis=1))
+    return pdf.assign(lx=pdf["cx"].to_numpy()[first], ly=pdf["cy"].to_numpy()[first])
+
+
+def local_labels(cells: DataFrame, block: int = DEFAULT_BLOCK, corners: bool = True) -> DataFrame:
     """Label every cell within its block: ``(tile_id, cx, cy, lx, ly)``."""
     ship_package(cells.sparkSession)
     keyed = cells.select(
@@ -89,13 +78,13 @@ def local_labels(cells: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
         F.floor(F.col("cy") / F.lit(block)).alias("_by"),
     )
     return keyed.groupBy("tile_id", "_bx", "_by").applyInPandas(
-        lambda pdf: _label_block(pdf[["tile_id", "cx", "cy"]]), _LOCAL_SCHEMA
+        lambda pdf: _label_block(pdf[["tile_id", "cx", "cy"]], corners), _LOCAL_SCHEMA
     )
 
 
-def _border_links(labelled: DataFrame, block: int) -> DataFrame:
+def _border_links(labelled: DataFrame, block: int, corners: bool) -> DataFrame:
     """Pairs of local labels whose cells touch across a block border (both directions)."""
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _OFFSETS])
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _OFFSETS if corners or 0 in (dx, dy)])
     b = F.lit(block)
     out = labelled.where(
         (F.pmod(F.col("cx"), b) == 0) | (F.pmod(F.col("cx"), b) == block - 1)
@@ -124,14 +113,17 @@ def _border_links(labelled: DataFrame, block: int) -> DataFrame:
 
 
 def connected_labels(cells: DataFrame, work: str | None = None, block: int = DEFAULT_BLOCK,
-                     max_rounds: int | None = None) -> DataFrame:
-    """``(tile_id, cx, cy, px, py)``: every cell with the smallest (cx, cy) of its patch."""
+                     max_rounds: int | None = None, corners: bool = True) -> DataFrame:
+    """``(tile_id, cx, cy, px, py)``: every cell with the smallest (cx, cy) of its patch.
+
+    Cells that touch at a corner are connected only with ``corners``.
+    """
     spark = cells.sparkSession
     work = work or new_work_dir(spark, "patches")
-    labelled = local_labels(cells.select("tile_id", "cx", "cy"), block)
+    labelled = local_labels(cells.select("tile_id", "cx", "cy"), block, corners)
     labelled.write.mode("overwrite").parquet(f"{work}/local")
     labelled = spark.read.parquet(f"{work}/local")
-    links = _border_links(labelled, block)
+    links = _border_links(labelled, block, corners)
     links.write.mode("overwrite").parquet(f"{work}/links")
     links = spark.read.parquet(f"{work}/links")
     nodes = links.select("tile_id", "lx", "ly").distinct().withColumn("gx", F.col("lx")).withColumn("gy", F.col("ly"))
@@ -142,12 +134,12 @@ def connected_labels(cells: DataFrame, work: str | None = None, block: int = DEF
         offers = links.join(
             state.select("tile_id", F.col("lx").alias("mx"), F.col("ly").alias("my"), "gx", "gy"), ["tile_id", "mx", "my"]
         ).groupBy("tile_id", "lx", "ly").agg(F.min(F.struct("gx", "gy")).alias("_o"))
-        nxt = state.join(offers, ["tile_id", "lx", "ly"], "left").select(
-            "tile_id",
-            "lx",
-            "ly",
-            F.least(F.struct("gx", "gy"), F.coalesce("_o", F.struct("gx", "gy"))).alias("_g"),
-            F.struct("gx", "gy").alias("_old"),
+        # A label names a component whose own label may be smaller: following it
+        # shortens long chains of blocks in each round.
+        ahead = state.select("tile_id", F.col("lx").alias("gx"), F.col("ly").alias("gy"), F.struct("gx", "gy").alias("_a"))
+        old = F.struct("gx", "gy")
+        nxt = state.join(offers, ["tile_id", "lx", "ly"], "left").join(ahead, ["tile_id", "gx", "gy"]).select(
+            "tile_id", "lx", "ly", F.least(old, F.coalesce("_o", old), "_a").alias("_g"), old.alias("_old")
         )
         nxt = nxt.select(
             "tile_id", "lx", "ly", F.col("_g.gx").alias("gx"), F.col("_g.gy").alias("gy"),

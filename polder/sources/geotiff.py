@@ -21,7 +21,6 @@ the GDAL nodata tag.
 
 from __future__ import annotations
 
-import os
 import struct
 import uuid
 from collections.abc import Callable, Iterator
@@ -33,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from polder.session import broadcast_if_small, ship_package
+from polder.sources.filesystem import open_filesystem
 
 DEFAULT_TILE = 256
 
@@ -85,12 +85,6 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
-def _fs(path: str):
-    from pyarrow import fs
-
-    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), os.path.abspath(path))
-
-
 def _layout(big: bool) -> tuple[str, str, int]:
     """Formats of an IFD's entry count and of its offsets, and the bytes an entry holds itself."""
     return ("Q", "Q", 8) if big else ("H", "I", 4)
@@ -203,7 +197,7 @@ def encode_tiles(pixels: DataFrame, bands: list[str], dtype: str = "uint8", noda
 
 def _write_files(batches: Iterator[pd.DataFrame], out_dir: str, dtype: str, nodata: float, tile: int,
                  n_bands: int) -> Iterator[pd.DataFrame]:
-    filesystem, base = _fs(out_dir)
+    filesystem, base = open_filesystem(out_dir)
     state: dict = {}
 
     def finish():
@@ -368,7 +362,7 @@ PIXEL_SCHEMA = T.StructType(
 
 
 def _read_at(path: str, offset: int, length: int) -> bytes:
-    filesystem, p = _fs(path)
+    filesystem, p = open_filesystem(path)
     with filesystem.open_input_file(p) as fh:
         return fh.read_at(length, offset)
 
