@@ -14,7 +14,7 @@ the driver and no raster is ever held whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polder.functions.geometry import north_up_col, north_up_row, pixel_centre_x, pixel_centre_y
@@ -127,6 +127,38 @@ def mosaic_lowest_id(pixels: DataFrame, position: list[str], value: str, nodata:
     )
 
 
+def onto_lattice(pixels: DataFrame, headers: DataFrame, west: float, north: float, width: float, height: float) -> DataFrame:
+    """Pixels of rasters on any grids as pixels ``(row, column)`` of one lattice, by nearest neighbour.
+
+    The lattice starts at ``west`` and ``north`` and has pixels of ``width`` by
+    ``height``. One of its pixels takes its values from the pixel that holds its
+    centre; left and upper edges belong to a pixel. Each source pixel names the
+    centres it holds, so nothing is joined but the headers. ``x`` and ``y`` are
+    the centre.
+    """
+    grids = broadcast_if_small(headers.select("raster_id", "a", "c", "e", "f"))
+
+    def first_centre(edge: Column, size: float) -> Column:
+        return F.ceil(edge / size - 0.5 - 1e-6)
+
+    def held(edge: Column, step: Column, at: str, size: float) -> Column:
+        begin, end = (first_centre(edge + step * (F.col(at) + i), size) for i in (0, 1))
+        return F.explode(F.when(end > begin, F.sequence(begin, end - 1)))
+
+    placed = pixels.join(grids, "raster_id")
+    across = placed.withColumn("column", held(F.col("c") - west, F.col("a"), "px", width))
+    down = across.withColumn("row", held(north - F.col("f"), -F.col("e"), "py", height))
+    return down.drop("a", "c", "e", "f", "py", "px").withColumns(
+        {"x": west + (F.col("column") + 0.5) * width, "y": north - (F.col("row") + 0.5) * height}
+    )
+
+
+def merge_bands(pixels: DataFrame, position: list[str], bands: list[str], nodata: int = 0) -> DataFrame:
+    """At each position and in each band, the value of the lowest raster id that holds data there."""
+    first = [F.min_by(b, F.when(F.col(b) != nodata, F.col("raster_id"))) for b in bands]
+    return pixels.groupBy(*position).agg(*[F.coalesce(v, F.lit(nodata)).alias(b) for v, b in zip(first, bands, strict=True)])
+
+
 def overview(pixels: DataFrame, value: str = "code", factor: int = 2) -> DataFrame:
     """Reduced-resolution overview keeping the highest value per ``factor`` x ``factor`` block."""
     k = F.lit(factor)

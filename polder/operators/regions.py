@@ -27,8 +27,10 @@ MAX_LEVEL = 12
 # Blocks are ``bs`` wide and ``bs / BAND_SPLIT`` high: thin bands keep the
 # edge list a point is tested against short.
 BAND_SPLIT = 4
-# Rings per polygon are encoded together with the polygon number in one key.
-_RING_BITS = 1 << 20
+# One key holds the polygon number above this many bits for the ring's.
+_RING_BITS = 31
+# Up to this many region extents are tested one by one while tables are read.
+MAX_BOXES = 64
 
 
 def to_grid_crs(polygons: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def region_edges(polygons: DataFrame, keep_horizontal: bool = False) -> DataFram
     )
     edges = rings.select(
         "region_id",
-        (F.col("polygon_id").cast("long") * F.lit(_RING_BITS) + F.col("ring")).alias("k"),
+        F.shiftleft(F.col("polygon_id").cast("long"), _RING_BITS).bitwiseOR(F.col("ring").cast("long")).alias("k"),
         F.posexplode(
             F.arrays_zip(F.slice("pts", 1, F.size("pts") - 1).alias("p"), F.slice("pts", 2, 1 << 30).alias("q"))
         ).alias("i", "e"),
@@ -116,6 +118,35 @@ def region_extents(polygons: DataFrame, blocks_per_side: int = BLOCKS_PER_SIDE)
     return ext.withColumn("bs", F.pow(F.lit(2.0), level))
 
 
+def region_boxes(polygons: DataFrame, most: int = MAX_BOXES) -> list[tuple[float, float, float, float]]:
+    """West, east, south and north of each region, or of all together if there are more than ``most``."""
+    sides = ["_west", "_east", "_south", "_north"]
+    extents = region_extents(polygons).select(*sides)
+    boxes = extents.limit(most + 1).collect()
+    if len(boxes) > most:
+        boxes = extents.agg(F.min("_west"), F.max("_east"), F.min("_south"), F.max("_north")).collect()
+    return [tuple(b) for b in boxes]
+
+
+def in_boxes(boxes: list[tuple[float, float, float, float]], x: str = "x", y: str = "y", margin: float = 0.0) -> Column:
+    """Whether a position is within ``margin`` of a box; over stored columns, Parquet skips row groups by it."""
+    near = F.lit(False)
+    for west, east, south, north in boxes:
+        near = near | (F.col(x).between(west - margin, east + margin) & F.col(y).between(south - margin, north + margin))
+    return near
+
+
+def near_rasters(headers: DataFrame, boxes: list[tuple[float, float, float, float]]) -> DataFrame:
+    """Headers of the north-up rasters whose grid overlaps a box."""
+    overlaps = F.lit(False)
+    for west, east, south, north in boxes:
+        overlaps = overlaps | (
+            (F.col("c") <= east) & (F.col("c") + F.col("a") * F.col("width") >= west)
+            & (F.col("f") >= south) & (F.col("f") + F.col("e") * F.col("height") <= north)
+        )
+    return headers.where(overlaps)
+
+
 def region_block_edges(polygons: DataFrame, blocks_per_side: int = BLOCKS_PER_SIDE) -> DataFrame:
     """Per region and block: the edges an eastward ray from a point in the block can cross.
 
@@ -200,13 +231,15 @@ def inside_from_odd(odd: Column) -> Column:
     them and none of that polygon's holes is. Each polygon is tested on its
     own, so overlapping polygons never cancel.
     """
-    rb = F.lit(_RING_BITS)
+
+    def polygon(k: Column) -> Column:
+        return F.shiftright(k, _RING_BITS)
+
+    def is_hole(k: Column) -> Column:
+        return k.bitwiseAND(F.lit((1 << _RING_BITS) - 1)) > 0
 
     def poly_inside(outer):
-        same_polygon_hole = F.exists(
-            odd, lambda h: (F.floor(h / rb) == F.floor(outer / rb)) & (F.pmod(h, rb) > 0)
-        )
-        return (F.pmod(outer, rb) == 0) & ~same_polygon_hole
+        return ~is_hole(outer) & ~F.exists(odd, lambda h: (polygon(h) == polygon(outer)) & is_hole(h))
 
     return F.exists(odd, poly_inside)
 
@@ -223,7 +256,8 @@ def within_regions(
 
     ``polygons`` must be in the same CRS as the points. A row inside several
     regions appears once per region; a row inside several polygons of one
-    region appears once.
+    region appears once. Rows are told apart by their columns, so no two may be
+    equal.
 
     Each point meets the edges of its block as separate rows of an equi-join,
     so the crossing test is plain code-generated arithmetic; only the few
@@ -248,19 +282,13 @@ def within_regions(
     if not sizes:
         return df.withColumn("region_id", F.lit(None).cast("long")).where(F.lit(False))
     cols = df.columns
-    keyed = df.withColumn("_rid", F.monotonically_increasing_id()).withColumn(
-        "_bs", F.explode(F.array(*[F.lit(float(v)) for v in sizes]))
-    )
+    keyed = df.withColumn("_bs", F.explode(F.array(*[F.lit(float(v)) for v in sizes])))
     keyed = keyed.withColumn("_bx", F.floor(F.col(x) / F.col("_bs")).cast("long")).withColumn(
         "_by", F.floor(F.col(y) / (F.col("_bs") / F.lit(float(BAND_SPLIT)))).cast("long")
     )
     hits = keyed.join(right, ["_bs", "_bx", "_by"]).where(_crosses(F.col(x), F.col(y)))
     # Crossings per point, region and ring, counted map-side first; only rings
     # crossed an odd number of times go on to the even-odd decision.
-    per_ring = hits.groupBy("_rid", "region_id", "_k").agg(
-        *[F.first(c).alias(c) for c in cols], F.count(F.lit(1)).alias("_n")
-    ).where(F.pmod(F.col("_n"), F.lit(2)) == 1)
-    grouped = per_ring.groupBy("_rid", "region_id").agg(
-        *[F.first(c).alias(c) for c in cols], F.collect_list("_k").alias("_odd")
-    )
+    per_ring = hits.groupBy(*cols, "region_id", "_k").agg(F.count(F.lit(1)).alias("_n")).where(F.pmod(F.col("_n"), F.lit(2)) == 1)
+    grouped = per_ring.groupBy(*cols, "region_id").agg(F.collect_list("_k").alias("_odd"))
     return grouped.where(inside_from_odd(F.col("_odd"))).select(*cols, "region_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from polder.functions.cells import snap
 from polder.operators import cells as C
+from polder.operators.place import write_by_place
 from polder.session import work_dir
 from polder.sources import tables
 from polder.sources.cells_table import read_cells, write_cells
@@ -60,6 +61,15 @@ def write_height_rasters(cells: DataFrame, out_dir: str) -> DataFrame:
     return write_geotiffs(painted, grids, out_dir, ["code"], "uint8", 0)
 
 
+def points_by_place(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rewrite all points so that neighbours share files; returns the files with their extents.
+
+    The table below ``out`` can replace ``lidar_points``: jobs for a small area
+    then read few files.
+    """
+    return write_by_place(tables.lidar_points(spark, root), out or f"{work_dir(spark, 'place')}/lidar_points.parquet")
+
+
 def tile_raster_grids(spark: SparkSession, root: str) -> DataFrame:
     """Each sheet's raster grid: extent, size and georeference."""
     return C.raster_grids(cells_from_points(spark, root))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polder.operators import cells as C
@@ -85,6 +87,100 @@ def scene_files_to_enriched_rasters(spark: SparkSession, root: str, out: str | N
     return enriched.withColumnRenamed("raster_id", "file_id")
 
 
+@dataclass(frozen=True)
+class Lattice:
+    """One grid of pixels over several rasters: its corner, pixel size, and extent in whole pixels."""
+
+    west: float
+    north: float
+    width: float
+    height: float
+    columns: int
+    rows: int
+
+    @classmethod
+    def around(cls, headers: DataFrame) -> Lattice | None:
+        """From the outermost edges of all rasters, with the pixel size of the lowest id; None without rasters."""
+        east, south = F.col("c") + F.col("a") * F.col("width"), F.col("f") + F.col("e") * F.col("height")
+        size = F.min_by(F.struct("a", "e"), "raster_id").alias("size")
+        r = headers.agg(F.min("c").alias("west"), F.max("f").alias("north"), F.max(east).alias("east"), F.min(south).alias("south"), size).first()
+        if r.size is None:
+            return None
+        width, height = r.size.a, -r.size.e
+        return cls(r.west, r.north, width, height, ceil((r.east - r.west) / width - 1e-6), ceil((r.north - r.south) / height - 1e-6))
+
+    def windows(self, regions: DataFrame) -> DataFrame:
+        """The smallest window of whole pixels around each region, cut to the lattice."""
+        left, right = ((F.col(c) - self.west) / self.width for c in ("_west", "_east"))
+        top, bottom = ((self.north - F.col(c)) / self.height for c in ("_north", "_south"))
+        return G.region_extents(regions).select(
+            "region_id",
+            F.greatest(F.floor(left), F.lit(0)).alias("left"),
+            F.greatest(F.floor(top), F.lit(0)).alias("top"),
+            F.least(F.ceil(right), F.lit(self.columns)).alias("right"),
+            F.least(F.ceil(bottom), F.lit(self.rows)).alias("bottom"),
+        )
+
+    def grids(self, windows: DataFrame) -> DataFrame:
+        """Headers of the raster of each region."""
+        zero = F.lit(0.0)
+        return windows.select(
+            F.col("region_id").alias("raster_id"),
+            F.format_string("region_%d.tif", "region_id").alias("name"),
+            (F.col("right") - F.col("left")).cast("int").alias("width"),
+            (F.col("bottom") - F.col("top")).cast("int").alias("height"),
+            F.lit(self.width).alias("a"), zero.alias("b"), (self.west + F.col("left") * self.width).alias("c"),
+            zero.alias("d"), F.lit(-self.height).alias("e"), (self.north - F.col("top") * self.height).alias("f"),
+            F.lit(G.RD_EPSG).alias("epsg"),
+        )
+
+
+def _write_region_rasters(merged: DataFrame, regions: DataFrame, lattice: Lattice, bands: list[str], dtype: str, out: str) -> None:
+    """Write the raster of each region from ``(region_id, row, column, <bands>)``, and list the regions without pixels."""
+    touched = merged.select("region_id").distinct()
+    regions.select("region_id").distinct().join(touched, "region_id", "left_anti").write.parquet(f"{out}/outside")
+    windows = lattice.windows(regions).join(touched, "region_id", "left_semi")
+    py, px = (F.col("row") - F.col("top")).alias("py"), (F.col("column") - F.col("left")).alias("px")
+    pixels = merged.join(broadcast_if_small(windows), "region_id").select(F.col("region_id").alias("raster_id"), py, px, *bands)
+    write_geotiffs(pixels, lattice.grids(windows), f"{out}/rasters", bands, dtype, 0)
+
+
+def mixed_grid_files_to_region_rasters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Received scenes and height rasters merged onto one grid and cut to each region, with NDVI.
+
+    The grid starts at the outermost edges and has the pixel size of the lowest
+    file id. In each band the lowest file id with a value counts. A new folder
+    for each run below ``out`` gets ``rasters`` (a six-band GeoTIFF for each
+    region), ``unreadable`` (files and reasons), ``rejected`` (scenes with
+    another number of bands) and ``outside`` (regions without any data).
+    """
+    out = f"{out or work_dir(spark, 'received-mixed')}/run-{uuid.uuid4().hex[:12]}"
+    files, headers = _received_images(spark, root, out)
+    headers.where("kind = 'scene' and bands != 4").select("raster_id", "file_name", "bands").write.parquet(f"{out}/rejected")
+    headers = headers.where("(kind = 'scene' and bands = 4) or (kind = 'height' and bands = 1)")
+    regions = write_once(regions_in_grid_crs(spark, root), f"{out}/regions")
+    lattice, bands = Lattice.around(headers), [*S.BANDS, "height"]
+    if lattice is None:
+        regions.select("region_id").distinct().write.parquet(f"{out}/outside")
+        kinds = ", ".join(f"{b} int" for b in (*S.BANDS, "ndvi", "height"))
+        return spark.createDataFrame([], f"region_id long, x double, y double, {kinds}")
+
+    boxes = G.region_boxes(regions)
+    near = write_once(G.near_rasters(headers, boxes), f"{out}/near")
+    wanted = files.join(broadcast_if_small(near.select(F.col("raster_id").alias("file_id"))), "file_id", "left_semi")
+    images = received_pixels(wanted.where("kind = 'scene'"), S.BANDS)
+    heights = received_pixels(wanted.where("kind = 'height'"), ["height"])
+    pixels = images.unionByName(heights, allowMissingColumns=True).where(F.greatest(*[F.abs(F.col(b)) for b in bands]) > 0)
+    placed = R.onto_lattice(pixels, near, lattice.west, lattice.north, lattice.width, lattice.height).where(G.in_boxes(boxes))
+    inside = G.within_regions(placed, regions)
+    merged = R.merge_bands(inside, ["region_id", "row", "column", "x", "y"], bands)
+    shown = [*S.BANDS, "ndvi", "height"]
+    merged = write_once(S.with_ndvi(merged).select("region_id", "row", "column", "x", "y", *shown), f"{out}/pixels")
+    stored = {r.dtype for r in headers.select("dtype").distinct().collect()}
+    _write_region_rasters(merged, regions, lattice, shown, "uint16" if stored <= {"uint8", "uint16"} else "int32", out)
+    return merged.select("region_id", "x", "y", *shown)
+
+
 def height_files_to_region_rasters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Codes of the merged received height rasters inside each region: ``(region_id, py, px, code)``.
 
@@ -97,43 +193,16 @@ def height_files_to_region_rasters(spark: SparkSession, root: str, out: str | No
     out = f"{out or work_dir(spark, 'received-heights')}/run-{uuid.uuid4().hex[:12]}"
     files, headers = _received_images(spark, root, out)
     heights = headers.where("kind = 'height' and bands = 1")
-    whole = heights.agg(
-        F.min("c").alias("west"), F.max("f").alias("north"), F.max("a").alias("size"),
-        F.max(F.col("c") + F.col("a") * F.col("width")).alias("east"), F.min(F.col("f") + F.col("e") * F.col("height")).alias("south"),
-    ).first()
-    west, north, size = (F.lit(v).cast("double") for v in (whole.west, whole.north, whole.size))
-
-    def column(x: Column) -> Column:
-        return (x - west) / size
-
-    def row(y: Column) -> Column:
-        return (north - y) / size
-
     regions = write_once(regions_in_grid_crs(spark, root), f"{out}/regions")
-    last_column, last_row = F.ceil(column(F.lit(whole.east)) - 1e-6), F.ceil(row(F.lit(whole.south)) - 1e-6)
-    windows = G.region_extents(regions).select(
-        "region_id",
-        F.greatest(F.floor(column(F.col("_west"))), F.lit(0)).alias("left"),
-        F.greatest(F.floor(row(F.col("_north"))), F.lit(0)).alias("top"),
-        F.least(F.ceil(column(F.col("_east"))), last_column).alias("right"),
-        F.least(F.ceil(row(F.col("_south"))), last_row).alias("bottom"),
-    )
+    lattice = Lattice.around(heights)
+    if lattice is None:
+        regions.select("region_id").distinct().write.parquet(f"{out}/outside")
+        return spark.createDataFrame([], "region_id long, py int, px int, code int")
     codes = R.with_centres(received_pixels(files.where("kind = 'height'"), ["code"]), heights)
-    inside = G.within_regions(codes, regions).join(broadcast_if_small(windows), "region_id")
-    py, px = F.floor(row(F.col("y"))) - F.col("top"), F.floor(column(F.col("x"))) - F.col("left")
-    lowest = F.min_by("code", F.when(F.col("code") != 0, F.col("raster_id")))
-    merged = inside.groupBy("region_id", py.cast("int").alias("py"), px.cast("int").alias("px")).agg(F.coalesce(lowest, F.lit(0)).alias("code"))
-    merged = write_once(merged, f"{out}/pixels")
-    touched = merged.select("region_id").distinct()
-    regions.select("region_id").distinct().join(touched, "region_id", "left_anti").write.parquet(f"{out}/outside")
-    zero = F.lit(0.0)
-    grids = windows.join(touched, "region_id", "left_semi").select(
-        F.col("region_id").alias("raster_id"),
-        F.format_string("region_%d.tif", "region_id").alias("name"),
-        (F.col("right") - F.col("left")).cast("int").alias("width"),
-        (F.col("bottom") - F.col("top")).cast("int").alias("height"),
-        size.alias("a"), zero.alias("b"), (west + F.col("left") * size).alias("c"),
-        zero.alias("d"), (-size).alias("e"), (north - F.col("top") * size).alias("f"), F.lit(G.RD_EPSG).alias("epsg"),
-    )
-    write_geotiffs(merged.withColumnRenamed("region_id", "raster_id"), grids, f"{out}/rasters", ["code"], "uint8", 0)
-    return merged.where("code != 0")
+    inside = G.within_regions(codes.where(G.in_boxes(G.region_boxes(regions))), regions)
+    row = F.floor((lattice.north - F.col("y")) / lattice.height).alias("row")
+    column = F.floor((F.col("x") - lattice.west) / lattice.width).alias("column")
+    merged = write_once(R.merge_bands(inside.select("region_id", row, column, "raster_id", "code"), ["region_id", "row", "column"], ["code"]), f"{out}/pixels")
+    _write_region_rasters(merged, regions, lattice, ["code"], "uint8", out)
+    py, px = (F.col("row") - F.col("top")).cast("int").alias("py"), (F.col("column") - F.col("left")).cast("int").alias("px")
+    return merged.where("code != 0").join(broadcast_if_small(lattice.windows(regions)), "region_id").select("region_id", py, px, "code")

@@ -9,7 +9,6 @@ from polder.operators import cells as C
 from polder.operators import raster as R
 from polder.operators import regions as G
 from polder.operators import scenes as S
-from polder.plans.points import cells_from_points
 from polder.session import broadcast_if_small
 from polder.sources import tables
 from polder.sources.regions import parse_regions as _parse
@@ -36,38 +35,59 @@ def region_area(spark: SparkSession, root: str) -> DataFrame:
     return G.region_area(regions_in_grid_crs(spark, root))
 
 
-def _cell_centres(spark: SparkSession, root: str) -> DataFrame:
-    return cells_from_points(spark, root).withColumn("x", F.col("cx").cast("double")).withColumn(
-        "y", F.col("cy").cast("double")
-    )
+# Cells reach half a metre around their points, and pixels three quarters around their cell.
+CELL_MARGIN = 1.5
+# Up to this many raster ids are named in the filter of a scan.
+MAX_IDS = 1000
+
+
+def cells_near_regions(spark: SparkSession, root: str, regions: DataFrame) -> DataFrame:
+    """The cell table around the regions; points elsewhere are skipped while reading."""
+    points = tables.lidar_points(spark, root)
+    return C.point_cells(points.where(G.in_boxes(G.region_boxes(regions), margin=CELL_MARGIN)))
+
+
+def _cells_in_regions(spark: SparkSession, root: str) -> DataFrame:
+    regions = regions_in_grid_crs(spark, root)
+    cells = cells_near_regions(spark, root, regions).withColumns({"x": F.col("cx").cast("double"), "y": F.col("cy").cast("double")})
+    return G.within_regions(cells, regions)
+
+
+def _pixels_near(pixels: DataFrame, headers: DataFrame, regions: DataFrame) -> DataFrame:
+    """Pixels with their centres around the regions; rasters that touch none are skipped while reading."""
+    boxes = G.region_boxes(regions)
+    near = G.near_rasters(headers, boxes)
+    ids = [r.raster_id for r in near.select("raster_id").limit(MAX_IDS + 1).collect()]
+    if len(ids) <= MAX_IDS:
+        pixels = pixels.where(F.col("raster_id").isin(ids))
+    return R.with_centres(pixels, near).where(G.in_boxes(boxes))
 
 
 def sheets_for_region(spark: SparkSession, root: str) -> DataFrame:
     """Sheets with cells inside each region, and how many."""
-    inside = G.within_regions(_cell_centres(spark, root), regions_in_grid_crs(spark, root))
+    inside = _cells_in_regions(spark, root)
     return inside.groupBy("region_id", "tile_id").agg(F.count(F.lit(1)).alias("cells_inside"))
 
 
 def canopy_cover_by_region(spark: SparkSession, root: str, tall: float = 2.0) -> DataFrame:
     """Share of each region's surveyed cells under tall vegetation (missing heights as 0)."""
-    inside = G.within_regions(_cell_centres(spark, root), regions_in_grid_crs(spark, root))
+    inside = _cells_in_regions(spark, root)
     h = F.coalesce(F.col("height"), F.lit(0.0))
     return inside.groupBy("region_id").agg(
         F.count(F.lit(1)).alias("cells"), F.count_if(h >= F.lit(tall)).alias("tall_cells")
     ).withColumn("cover", F.col("tall_cells") / F.col("cells"))
 
 
-def _scene_ndvi_centres(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    rasters = tables.raster_files(spark, root)
-    scenes = S.accepted_scenes(rasters)
-    pixels = S.with_ndvi(S.accepted_pixels(tables.scene_pixels(spark, root), rasters))
-    return R.with_centres(pixels, scenes), scenes
+def _scene_pixels_near_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct pixels of accepted scenes around the regions."""
+    scenes = S.accepted_scenes(tables.raster_files(spark, root))
+    return S.distinct_pixels(_pixels_near(tables.scene_pixels(spark, root), scenes, regions_in_grid_crs(spark, root)))
 
 
 def ndvi_zonal_stats(spark: SparkSession, root: str) -> DataFrame:
     """NDVI count, mean, minimum and maximum of every scene inside every region."""
-    centred, scenes = _scene_ndvi_centres(spark, root)
-    inside = G.within_regions(centred, regions_in_grid_crs(spark, root))
+    inside = S.with_ndvi(G.within_regions(_scene_pixels_near_regions(spark, root), regions_in_grid_crs(spark, root)))
+    scenes = S.accepted_scenes(tables.raster_files(spark, root))
     stats = inside.groupBy("region_id", "raster_id").agg(
         F.count(F.lit(1)).alias("pixels"),
         F.avg("ndvi").alias("mean_ndvi"),
@@ -82,10 +102,7 @@ def ndvi_zonal_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def crop_scenes_to_regions(spark: SparkSession, root: str) -> DataFrame:
     """Pixels of every accepted scene inside every region, four bands kept."""
-    rasters = tables.raster_files(spark, root)
-    scenes = S.accepted_scenes(rasters)
-    pixels = R.with_centres(S.accepted_pixels(tables.scene_pixels(spark, root), rasters), scenes)
-    inside = G.within_regions(pixels, regions_in_grid_crs(spark, root))
+    inside = G.within_regions(_scene_pixels_near_regions(spark, root), regions_in_grid_crs(spark, root))
     return inside.select("region_id", "raster_id", "py", "px", *S.BANDS)
 
 
@@ -107,8 +124,9 @@ def mosaic_crop_heights(spark: SparkSession, root: str) -> DataFrame:
     """
     hdr = tables.raster_files(spark, root).where(F.col("kind") == "height")
     pix = tables.height_pixels(spark, root).where(F.col("code") != 0)
-    centred = R.with_centres(pix, hdr).select("raster_id", "x", "y", "code")
-    inside = G.within_regions(centred, regions_in_grid_crs(spark, root))
+    regions = regions_in_grid_crs(spark, root)
+    centred = _pixels_near(pix, hdr, regions).select("raster_id", "x", "y", "code")
+    inside = G.within_regions(centred, regions)
     merged = R.mosaic_lowest_id(inside, ["region_id", "x", "y"], "code", nodata=0)
     return merged.select("region_id", "x", "y", "code", "raster_id")
 
@@ -142,8 +160,9 @@ def points_to_region_raster(spark: SparkSession, root: str) -> DataFrame:
     Painted pixels are cropped before they are merged, so only pixels inside a
     region are shuffled for the mosaic.
     """
-    painted = sheet_pixel_centres(cells_from_points(spark, root))
-    inside = G.within_regions(painted, regions_in_grid_crs(spark, root))
+    regions = regions_in_grid_crs(spark, root)
+    painted = sheet_pixel_centres(cells_near_regions(spark, root, regions))
+    inside = G.within_regions(painted, regions)
     return inside.groupBy("region_id", "x", "y").agg(F.min_by("code", F.col("tile_id")).alias("code"))
 
 

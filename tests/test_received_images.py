@@ -5,18 +5,23 @@ from __future__ import annotations
 import glob
 import json
 import struct
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
 from datasets import data_dir
-from polder.plans.received import height_files_to_region_rasters, scene_files_to_enriched_rasters
+from polder.plans.received import (
+    height_files_to_region_rasters,
+    mixed_grid_files_to_region_rasters,
+    scene_files_to_enriched_rasters,
+)
 from polder.sources import geotiff
 
 FILES = "file_id long, kind string, file_name string, content binary"
 
 
-def _tiff(image: np.ndarray, west: float, north: float, order: str = "<", big: bool = False, planar: bool = False) -> bytes:
+def _tiff(image: np.ndarray, west: float, north: float, order: str = "<", big: bool = False, planar: bool = False, size: float = 0.5) -> bytes:
     """A file with one strip for each row, written field by field from the specification."""
     height, width, bands = image.shape
     stored = image.astype(image.dtype.newbyteorder(order))
@@ -29,7 +34,7 @@ def _tiff(image: np.ndarray, west: float, north: float, order: str = "<", big: b
         (256, "H", 3, [width]), (257, "H", 3, [height]), (258, "H", 3, [image.itemsize * 8] * bands), (259, "H", 3, [1]),
         (273, word, 16 if big else 4, offsets), (277, "H", 3, [bands]), (278, "H", 3, [1]),
         (279, "I", 4, list(map(len, strips))), (284, "H", 3, [2 if planar else 1]),
-        (33550, "d", 12, [0.5, 0.5, 0.0]), (33922, "d", 12, [0.0, 0.0, 0.0, west, north, 0.0]),
+        (33550, "d", 12, [size, size, 0.0]), (33922, "d", 12, [0.0, 0.0, 0.0, west, north, 0.0]),
     ]
     body = b"".join(strips)
     at = start + len(body)
@@ -48,6 +53,13 @@ def _tiff(image: np.ndarray, west: float, north: float, order: str = "<", big: b
     return mark + body + table + bytes(room) + extra
 
 
+def _square(west: float, south: float, east: float, north: float) -> str:
+    ring = [[west, south], [east, south], [east, north], [west, north], [west, south]]
+    feature = {"type": "Feature", "properties": {}, "geometry": {"type": "Polygon", "coordinates": [ring]}}
+    crs = {"type": "name", "properties": {"name": "urn:ogc:def:crs:EPSG::28992"}}
+    return json.dumps({"type": "FeatureCollection", "crs": crs, "features": [feature]})
+
+
 @pytest.fixture()
 def received(spark, scratch) -> str:
     """Two scenes, two overlapping height rasters and damaged files, made up for the test."""
@@ -66,13 +78,7 @@ def received(spark, scratch) -> str:
     ]
     spark.createDataFrame(rows, FILES).write.parquet(f"{scratch}/tiff_files.parquet")
 
-    def square(west, south, east, north):
-        ring = [[west, south], [east, south], [east, north], [west, north], [west, south]]
-        feature = {"type": "Feature", "properties": {}, "geometry": {"type": "Polygon", "coordinates": [ring]}}
-        crs = {"type": "name", "properties": {"name": "urn:ogc:def:crs:EPSG::28992"}}
-        return json.dumps({"type": "FeatureCollection", "crs": crs, "features": [feature]})
-
-    shapes = [(1, square(100.6, 199.1, 109.0, 199.9)), (2, square(500.0, 500.0, 510.0, 510.0))]
+    shapes = [(1, _square(100.6, 199.1, 109.0, 199.9)), (2, _square(500.0, 500.0, 510.0, 510.0))]
     spark.createDataFrame(shapes, "region_id long, geojson string").write.parquet(f"{scratch}/region_shapes.parquet")
     return scratch
 
@@ -102,6 +108,50 @@ def test_heights_are_merged_and_cropped(spark, received):
     assert (header["width"], header["height"], header["c"], header["f"]) == (2, 2, 100.5, 200.0)
 
 
+def test_rasters_on_different_grids_are_merged(spark, scratch):
+    # images made up for the test, with pixels of 40, 25, 50 and 90 cm
+    rng = np.random.default_rng(6)
+    sources = [
+        (3, "scene", "100.0", "200.0", "0.4", rng.integers(0, 3, (9, 12, 4))),
+        (4, "scene", "101.3", "199.1", "0.25", rng.integers(0, 2048, (20, 20, 4))),
+        (5, "height", "99.9", "200.3", "0.5", rng.integers(0, 3, (10, 11, 1))),
+        (6, "height", "102.0", "199.9", "0.9", rng.integers(0, 256, (5, 6, 1))),
+    ]
+    rows = [
+        (i, kind, f"/in/{i}.tif", _tiff(image.astype("uint16" if kind == "scene" else "uint8"), float(west), float(north), size=float(size)))
+        for i, kind, west, north, size, image in sources
+    ]
+    rows += [(1, "height", "/in/text.tif", b"<html>"), (2, "scene", "/in/three.tif", _tiff(np.ones((2, 2, 3), np.uint8), 0.0, 900.0))]
+    spark.createDataFrame(rows, FILES).write.parquet(f"{scratch}/tiff_files.parquet")
+    shapes = [(1, _square(90.0, 190.0, 103.51, 199.53)), (2, _square(104.03, 190.0, 200.0, 300.0)), (3, _square(0.0, 0.0, 9.0, 9.0))]
+    spark.createDataFrame(shapes, "region_id long, geojson string").write.parquet(f"{scratch}/region_shapes.parquet")
+
+    want, size = set(), Fraction("0.4")
+    for column in range(60):
+        for row in range(60):
+            x, y = Fraction("99.9") + (column + Fraction(1, 2)) * size, Fraction("200.3") - (row + Fraction(1, 2)) * size
+            bands = [0] * 5
+            for _, kind, west, north, step, image in reversed(sources):
+                px, py = (x - Fraction(west)) // Fraction(step), (Fraction(north) - y) // Fraction(step)
+                if 0 <= py < image.shape[0] and 0 <= px < image.shape[1]:
+                    for band, value in enumerate(image[py, px].tolist(), 4 if kind == "height" else 0):
+                        bands[band] = value or bands[band]
+            region = 1 if 90 < x < 103.51 and 190 < y < 199.53 else 2 if 104.03 < x < 200 and 190 < y < 300 else None
+            if region and any(bands):
+                b3, b4 = bands[2:4]
+                ndvi = int(max(0.0, (b4 - b3) / (b4 + b3 + 1e-10) * 255))
+                want.add((region, round(float(x), 6), round(float(y), 6), *bands[:4], ndvi, bands[4]))
+    got = mixed_grid_files_to_region_rasters(spark, scratch, f"{scratch}/out").collect()
+    assert {(r[0], round(r[1], 6), round(r[2], 6), *r[3:]) for r in got} == want and len(got) == len(want)
+
+    (out,) = glob.glob(f"{scratch}/out/run-*")
+    assert [r.region_id for r in spark.read.parquet(f"{out}/outside").collect()] == [3]
+    assert [r.raster_id for r in spark.read.parquet(f"{out}/rejected").collect()] == [2]
+    assert [r.file_id for r in spark.read.parquet(f"{out}/unreadable").collect()] == [1]
+    header, _ = geotiff.parse_header(f"{out}/rasters/region_1.tif")
+    assert (header["bands"], header["dtype"], header["a"], header["c"]) == (6, "uint16", 0.4, 99.9)
+
+
 def test_given_files(spark):
     pixels = scene_files_to_enriched_rasters(spark, data_dir("sf0.01"))
     assert pixels.count() == pixels.select("file_id", "py", "px").distinct().count() > 0

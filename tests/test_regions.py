@@ -9,6 +9,7 @@ import pytest
 from datasets import data_dir
 
 from polder.operators.regions import region_area, to_grid_crs, within_regions
+from polder.plans.points import cells_from_points
 from polder.plans import regions as jobs
 from polder.sources.regions import parse_regions, unreadable_regions
 
@@ -107,7 +108,7 @@ def test_within_regions_matches_even_odd_rule(spark):
 def test_region_jobs_on_given_tables(spark):
     root = data_dir("sf0.01")
     polys = {r.region_id: r for r in jobs.regions_in_grid_crs(spark, root).collect()}
-    cells = jobs._cell_centres(spark, root).select("tile_id", "cx", "cy").collect()
+    cells = cells_from_points(spark, root).select("tile_id", "cx", "cy").collect()
     want = {}
     for c in cells:
         for rid, p in polys.items():
