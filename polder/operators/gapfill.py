@@ -1,14 +1,10 @@
 """Filling missing cell values from the median of their eight neighbours, pass by pass.
 
-Only the cells with a missing value take part in the iteration. Before the
-first pass, one join gathers for each such cell the known values around it
-(at most eight) and the missing neighbours it depends on. Every pass then
-works on that small graph alone: each still-missing cell takes the median of
-its known neighbour values plus those of neighbours filled in earlier passes,
-reading only the state at the start of the pass; a pass joins only the cells
-filled by the pass before it (semi-naive evaluation). The state is written after
-every pass below a work folder, so a stopped job resumes at the last finished
-pass and every pass starts from a short lineage.
+A missing cell is filled one pass after the first of its neighbours has a value.
+So the first pass takes the medians of known values, and every later pass those
+of the cells filled in the pass before it: only this front is read on. Each pass
+appends the cells it filled below a work folder, so a stopped job resumes after
+the last finished pass, and no filled cell is ever written again.
 """
 
 from __future__ import annotations
@@ -52,47 +48,22 @@ def _around(df: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def _done_passes(spark: SparkSession, work: str) -> list[int]:
-    passes = []
-    for name in list_dir(spark, work):
-        if name.startswith("pass=") and path_exists(spark, f"{work}/{name}/_SUCCESS"):
-            passes.append(int(name.split("=", 1)[1]))
-    return sorted(passes)
+def _done_passes(spark: SparkSession, filled: str) -> list[int]:
+    names = [n for n in list_dir(spark, filled) if n.startswith("pass=") and path_exists(spark, f"{filled}/{n}/_SUCCESS")]
+    return sorted(int(n.split("=", 1)[1]) for n in names)
 
 
 def _prepare(cells: DataFrame, value: str, work: str) -> None:
-    """Write the missing cells, their known neighbour values and their missing neighbours.
+    """Write each position around a missing cell that holds a cell, with that cell's value.
 
     Only the missing cells are spread to their eight neighbour positions; one
     join against the cell table (each cell shuffled once) then tells, for every
     such position, whether a cell exists there and whether its value is known.
     """
-    spark = cells.sparkSession
     missing = cells.where(F.col(value).isNull()).select(*CELL_KEY)
     around = _around(missing, "src_").join(cells.select(*CELL_KEY, F.col(value).alias("v")), CELL_KEY)
-    around.write.mode("overwrite").parquet(f"{work}/around")
-    around = spark.read.parquet(f"{work}/around")
-    target = ["tile_id", F.col("src_cx").alias("cx"), F.col("src_cy").alias("cy")]
-    gathered = around.where(F.col("v").isNotNull()).select(*target, "v").groupBy(*CELL_KEY).agg(
-        F.collect_list("v").alias("known")
-    )
-    state = missing.join(gathered, CELL_KEY, "left").select(
-        *CELL_KEY,
-        F.coalesce("known", F.array().cast("array<double>")).alias("known"),
-        F.array().cast("array<double>").alias("filled_nb"),
-        F.lit(None).cast("double").alias("v"),
-        F.lit(None).cast("int").alias("fill_pass"),
-    )
-    state.write.mode("overwrite").parquet(f"{work}/pass=0")
-    # A missing neighbour: the edge runs from that neighbour to the missing cell.
-    edges = around.where(F.col("v").isNull()).select(
-        "tile_id",
-        F.col("src_cx").alias("cx"),
-        F.col("src_cy").alias("cy"),
-        F.col("cx").alias("src_cx"),
-        F.col("cy").alias("src_cy"),
-    )
-    edges.write.mode("overwrite").parquet(f"{work}/edges")
+    known = around.select(F.col("v").isNotNull().alias("known"), "tile_id", "src_cx", "src_cy", "cx", "cy", "v")
+    known.write.mode("overwrite").partitionBy("known").parquet(f"{work}/around")
 
 
 def fill_gaps(cells: DataFrame, value: str, work: str, max_passes: int | None = None) -> DataFrame:
@@ -104,51 +75,37 @@ def fill_gaps(cells: DataFrame, value: str, work: str, max_passes: int | None =
     it already holds finished passes, the fill resumes after the last one.
     """
     spark = cells.sparkSession
-    done = _done_passes(spark, work)
-    if not done:
+    filled = f"{work}/filled"
+    if not path_exists(spark, f"{work}/around/_SUCCESS"):
         _prepare(cells, value, work)
-        done = [0]
-    current = done[-1]
-    state = spark.read.parquet(f"{work}/pass={current}")
-    edges = spark.read.parquet(f"{work}/edges")
+    places = "tile_id long, src_cx long, src_cy long, cx long, cy long, v double, known boolean"
+    around = spark.read.schema(places).parquet(f"{work}/around")
+    targets = [F.col("src_cx").alias("cx"), F.col("src_cy").alias("cy")]
+    kind = "tile_id long, cx long, cy long, v double"
+
+    def front(number: int) -> DataFrame:
+        return spark.read.schema(kind).parquet(f"{filled}/pass={number}")
+
+    current = max(_done_passes(spark, filled), default=0)
     while max_passes is None or current < max_passes:
-        # Only the cells filled in the previous pass bring new values: each
-        # missing cell keeps the values of neighbours filled so far, so a pass
-        # reads the last pass's additions, not everything filled before.
-        delta = state.where(F.col("fill_pass") == current).select(
-            F.col("tile_id"), F.col("cx").alias("src_cx"), F.col("cy").alias("src_cy"), F.col("v").alias("nv")
-        )
-        offers = edges.join(delta, ["tile_id", "src_cx", "src_cy"]).groupBy(*CELL_KEY).agg(
-            F.collect_list("nv").alias("_new")
-        )
-        step = state.join(offers, CELL_KEY, "left").withColumn(
-            "filled_nb", F.concat(F.col("filled_nb"), F.coalesce(F.col("_new"), F.array().cast("array<double>")))
-        )
-        values = F.concat(F.col("known"), F.col("filled_nb"))
-        newly = F.col("v").isNull() & (F.size(values) > 0)
-        nxt = current + 1
-        step = step.select(
-            *CELL_KEY,
-            "known",
-            "filled_nb",
-            F.when(newly, median_of(values)).otherwise(F.col("v")).alias("v"),
-            F.when(newly, F.lit(nxt)).otherwise(F.col("fill_pass")).alias("fill_pass"),
-        )
-        # The write itself reports how many cells this pass filled and how
-        # many are still missing, so a pass costs one job.
-        seen = Observation(f"fill-pass-{nxt}")
-        step = step.observe(
-            seen,
-            F.count_if(F.col("fill_pass") == nxt).alias("changed"),
-            F.count_if(F.col("v").isNull()).alias("remaining"),
-        )
-        step.write.mode("overwrite").parquet(f"{work}/pass={nxt}")
-        state = spark.read.parquet(f"{work}/pass={nxt}")
-        current = nxt
-        metrics = seen.get
-        if metrics["changed"] == 0 or metrics["remaining"] == 0:
+        if current == 0:
+            values = around.where("known").select("tile_id", *targets, "v")
+        else:
+            last = front(current).toDF("tile_id", "cx", "cy", "nv")
+            values = around.where("not known").join(last, CELL_KEY).select("tile_id", *targets, F.col("nv").alias("v"))
+            # neighbours of a front were filled with it, one pass before it, or not yet
+            for earlier in range(max(1, current - 1), current + 1):
+                values = values.join(front(earlier).select(*CELL_KEY), CELL_KEY, "left_anti")
+        current += 1
+        # The write itself reports how many cells this pass filled, so a pass costs one job.
+        seen = Observation(f"fill-pass-{current}")
+        found = values.groupBy(*CELL_KEY).agg(median_of(F.collect_list("v")).alias("v"))
+        found.observe(seen, F.count(F.lit(1)).alias("filled")).write.mode("overwrite").parquet(f"{filled}/pass={current}")
+        if seen.get["filled"] == 0:
             break
-    result = state.select(*CELL_KEY, F.col("v").alias("_filled"), F.col("fill_pass").alias("_pass"))
+    if current == 0:
+        return cells.withColumn("fill_pass", F.when(F.col(value).isNotNull(), F.lit(0)))
+    result = spark.read.schema(f"{kind}, pass int").parquet(filled).select(*CELL_KEY, F.col("v").alias("_filled"), F.col("pass").alias("_pass"))
     out = cells.join(result, CELL_KEY, "left")
     return out.select(
         *[F.coalesce(F.col(value), F.col("_filled")).alias(value) if c == value else F.col(c) for c in cells.columns],

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from polder.functions.cells import GROUND_CLASS, snap
 from polder.schemas import POINT_COLUMNS
 from polder.session import broadcast_if_small
 
@@ -89,3 +90,22 @@ def quarantined_points(labelled: DataFrame) -> DataFrame:
 
 def clean_points(labelled: DataFrame) -> DataFrame:
     return labelled.where(F.col("reason").isNull()).drop("reason")
+
+
+def strip_differences(points: DataFrame, ground_class: int = GROUND_CLASS) -> DataFrame:
+    """Per sheet and pair of files: shared cells and how their lowest ground differs.
+
+    Each cell lists its files once, in order, and pairs are made from that list.
+    They are summed up before the shuffle, so a sheet flown many times sends one
+    row for each pair and task.
+    """
+    cell = ["tile_id", snap("x").alias("cx"), snap("y").alias("cy")]
+    ground = points.where(F.col("classification") == ground_class).select(*cell, "file_id", "z")
+    lowest = ground.groupBy("tile_id", "cx", "cy", "file_id").agg(F.min("z").alias("z"))
+    seen = lowest.groupBy("tile_id", "cx", "cy").agg(F.array_sort(F.collect_list(F.struct("file_id", "z"))).alias("strips"))
+    first = seen.where(F.size("strips") > 1).select("tile_id", "strips", F.posexplode("strips").alias("i", "a"))
+    pairs = first.select("tile_id", "a", F.explode(F.slice("strips", F.col("i") + 2, F.size("strips"))).alias("b"))
+    apart = F.col("b.z") - F.col("a.z")
+    return pairs.groupBy("tile_id", F.col("a.file_id").alias("file_a"), F.col("b.file_id").alias("file_b")).agg(
+        F.count(F.lit(1)).alias("cells"), F.avg(apart).alias("mean_diff"), F.max(F.abs(apart)).alias("max_abs_diff")
+    )

@@ -42,6 +42,11 @@ def point_density(spark: SparkSession, root: str) -> DataFrame:
     return Q.point_density(tables.lidar_points(spark, root), tables.lidar_tiles(spark, root))
 
 
+def strip_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How far the files of each sheet differ in ground elevation, over the cells where two of them saw the ground."""
+    return Q.strip_differences(tables.lidar_points(spark, root))
+
+
 # Reference SQL (DuckDB dialect) over the survey tables registered as views,
 # used by the tests to check the jobs above on the given tables.
 
@@ -83,3 +88,14 @@ SELECT {_POINT_COLS}, reason FROM tagged WHERE reason IS NOT NULL
 UNION ALL
 SELECT {_POINT_COLS}, 'repeat' AS reason FROM r WHERE k > 1
 """
+
+STRIP_ALIGNMENT_SQL = """
+WITH g AS (
+  SELECT tile_id, file_id, round_even(x, 0) AS cx, round_even(y, 0) AS cy, min(z) AS z
+  FROM lidar_points WHERE classification = 2 GROUP BY ALL
+)
+SELECT a.tile_id, a.file_id AS file_a, b.file_id AS file_b, count(*) AS cells,
+       avg(b.z - a.z) AS mean_diff, max(abs(b.z - a.z)) AS max_abs_diff
+FROM g AS a JOIN g AS b ON a.tile_id = b.tile_id AND a.cx = b.cx AND a.cy = b.cy AND a.file_id < b.file_id
+GROUP BY ALL
+"""

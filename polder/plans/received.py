@@ -6,7 +6,7 @@ import uuid
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polder.operators import cells as C
@@ -62,6 +62,62 @@ def _received_images(spark: SparkSession, root: str, out: str) -> tuple[DataFram
     return files, headers.where("reason is null").withColumnRenamed("file_id", "raster_id")
 
 
+# Short names for why a file cannot be read, by how the readers put it.
+PROBLEMS = {
+    "missing": "missing",
+    "empty": "missing",
+    "not a LAS file": "format",
+    "not a TIFF file": "format",
+    "compressed (LAZ)": "compressed",
+    "compressed TIFF is not supported": "compressed",
+    "truncated": "truncated",
+}
+
+
+def _problem(reason: str) -> Column:
+    short = F.create_map(*[F.lit(x) for pair in PROBLEMS.items() for x in pair])
+    return F.when(F.col(reason).isNotNull(), F.coalesce(F.try_element_at(short, F.col(reason)), F.lit("format"))).alias("problem")
+
+
+def survey_file_index(spark: SparkSession, root: str) -> DataFrame:
+    """All received point and raster files with their extent and header facts, or what keeps them from being read."""
+    points = las.received_extents(spark.read.parquet(table_path(root, "las_files")))
+    sides = ["min_x", "min_y", "max_x", "max_y"]
+    points = points.select(F.lit("points").alias("source"), "file_id", _problem("reason"), "items", *sides)
+    images = received_headers(spark.read.parquet(table_path(root, "tiff_files")))
+    edges = [F.col("c"), F.expr("f + e * height"), F.expr("c + a * width"), F.col("f")]
+    images = images.select(
+        F.lit("raster").alias("source"),
+        "file_id",
+        _problem("reason"),
+        (F.col("width").cast("long") * F.col("height")).alias("items"),
+        *[edge.alias(side) for edge, side in zip(edges, sides, strict=True)],
+        F.col("bands").alias("band_count"),
+        "dtype",
+        "nodata",
+        "epsg",
+    )
+    return images.unionByName(points, allowMissingColumns=True)
+
+
+def decode_raster_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Pixels ``(file_id, py, px, values)`` of all received raster files that can be read, with any number of bands.
+
+    A new folder for each run below ``out`` gets ``headers`` (one row for each
+    file) and ``unreadable`` (files and reasons).
+    """
+    out = f"{out or work_dir(spark, 'received-images')}/run-{uuid.uuid4().hex[:12]}"
+    files, headers = _received_images(spark, root, out)
+    decoded = spark.createDataFrame([], "file_id long, py int, px int, values array<int>")
+    # One pass for each number of bands; a survey has a few.
+    for n in sorted(r.bands for r in headers.select("bands").distinct().collect()):
+        alike = broadcast_if_small(headers.where(F.col("bands") == n).select(F.col("raster_id").alias("file_id")))
+        names = [f"b{i + 1}" for i in range(n)]
+        pixels = received_pixels(files.join(alike, "file_id", "left_semi"), names)
+        decoded = decoded.union(pixels.select("raster_id", "py", "px", F.array(*names)))
+    return decoded
+
+
 def scene_files_to_enriched_rasters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every pixel of the received four-band scenes with NDVI and the height code under its centre.
 

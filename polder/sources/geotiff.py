@@ -519,7 +519,7 @@ def read_geotiff_pixels(paths: DataFrame, skip_nodata: bool = False, partitions:
 
 RECEIVED_SCHEMA = (
     "file_id long, kind string, file_name string, reason string, width int, height int, bands int, dtype string, "
-    "a double, b double, c double, d double, e double, f double, epsg int"
+    "a double, b double, c double, d double, e double, f double, epsg int, nodata double"
 )
 
 

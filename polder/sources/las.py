@@ -151,7 +151,7 @@ def _received_header(content: bytes | None, name: str) -> tuple[dict | None, str
     try:
         h = header_fields(content[:375], name)
     except (ValueError, struct.error):
-        return None, "not a LAS file"
+        return None, "truncated" if content[:4] == b"LASF" else "not a LAS file"
     if h["compressed"]:
         return None, "compressed (LAZ)"
     if len(content) < h["offset"] + h["count"] * h["record_length"]:
@@ -192,6 +192,29 @@ def unreadable_received(files: DataFrame) -> DataFrame:
     return told.where(F.col("reason").isNotNull())
 
 
+def received_extents(files: DataFrame, records_per_range: int = DEFAULT_RECORDS_PER_RANGE) -> DataFrame:
+    """Number of points of each received file and the extremes of their coordinates, or why it cannot be read."""
+    ship_package(files.sparkSession)
+    kind = "file_id long, reason string, items long, min_x double, min_y double, max_x double, max_y double"
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for file_id, name, content in pdf.itertuples(index=False):
+                h, reason = _received_header(content, name)
+                least, most = [], []
+                for start in range(0, h["count"] if h else 0, records_per_range):
+                    n, at = min(records_per_range, h["count"] - start), h["offset"] + start * h["record_length"]
+                    part = _points(content[at : at + n * h["record_length"]], {**h, "records": n, "file_id": 0, "tile_id": 0})
+                    least.append(part[["x", "y"]].min())
+                    most.append(part[["x", "y"]].max())
+                sides = [*np.min(least, axis=0), *np.max(most, axis=0)] if least else [None] * 4
+                rows.append([file_id, reason, h["count"] if h else None, *sides])
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in kind.split(", ")], dtype="object")
+
+    return files.select("file_id", "file_name", "content").mapInPandas(measure, kind)
+
+
 def point_ranges(files: DataFrame, records_per_range: int = DEFAULT_RECORDS_PER_RANGE) -> DataFrame:
     """One row per range of point records of every file (``path, file_id, tile_id``); errors listed."""
     ship_package(files.sparkSession)

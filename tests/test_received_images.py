@@ -12,11 +12,14 @@ import pytest
 
 from datasets import data_dir
 from polder.plans.received import (
+    decode_raster_files,
     height_files_to_region_rasters,
     mixed_grid_files_to_region_rasters,
     scene_files_to_enriched_rasters,
+    survey_file_index,
 )
 from polder.sources import geotiff
+from test_codecs import POINTS, _las
 
 FILES = "file_id long, kind string, file_name string, content binary"
 
@@ -152,6 +155,31 @@ def test_rasters_on_different_grids_are_merged(spark, scratch):
     assert (header["bands"], header["dtype"], header["a"], header["c"]) == (6, "uint16", 0.4, 99.9)
 
 
+def test_index_tells_every_file(spark, received):
+    _las(f"{received}/one.las", 6, POINTS, (1, 4))
+    with open(f"{received}/one.las", "rb") as f:
+        good = f.read()
+    packed = good[:104] + bytes([good[104] | 0x80]) + good[105:]
+    contents = [good + b"tail", good[:-5], good[:100], packed, b"<html>", b"", None]
+    points = spark.createDataFrame([(i, f"/in/P{i}.LAS", c) for i, c in enumerate(contents)], "file_id long, file_name string, content binary")
+    points.write.parquet(f"{received}/las_files.parquet")
+    rows = {(r.source, r.file_id): r[2:] for r in survey_file_index(spark, received).collect()}
+    assert rows["raster", 1] == (None, 6, 100.1, 199.0, 101.6, 200.0, 4, "uint16", None, None)
+    assert rows["raster", 4] == (None, 4, 100.0, 199.0, 101.0, 200.0, 1, "uint8", None, None)
+    assert {i: rows["raster", i][0] for i in range(6, 10)} == {6: "truncated", 7: "format", 8: "missing", 9: "missing"}
+    x, y = [p[0] for p in POINTS], [p[1] for p in POINTS]
+    assert rows["points", 0] == (None, len(POINTS), min(x), min(y), max(x), max(y), None, None, None, None)
+    problems = {1: "truncated", 2: "truncated", 3: "compressed", 4: "format", 5: "missing", 6: "missing"}
+    assert {i: rows["points", i] for i in problems} == {i: (p, *[None] * 9) for i, p in problems.items()}
+    assert len(rows) == 9 + 7
+
+
+def test_pixels_of_any_bands_are_decoded(spark, received):
+    rows = {(r.file_id, r.py, r.px): r["values"] for r in decode_raster_files(spark, received).collect()}
+    assert rows[3, 1, 2] == [200, 210, 220] and rows[4, 1, 1] == [8] and len(rows) == 3 * 6 + 2 * 4
+    assert {f for f, *_ in rows} == {1, 2, 3, 4, 5}
+
+
 def test_given_files(spark):
     pixels = scene_files_to_enriched_rasters(spark, data_dir("sf0.01"))
     assert pixels.count() == pixels.select("file_id", "py", "px").distinct().count() > 0

@@ -51,6 +51,7 @@ CASES = {
     "height_overview": (scenes.height_overview, scenes.HEIGHT_OVERVIEW_SQL),
     "duplicate_points": (quality.duplicate_points, quality.DUPLICATE_POINTS_SQL),
     "point_density": (quality.point_density, quality.POINT_DENSITY_SQL),
+    "strip_alignment": (quality.strip_alignment, quality.STRIP_ALIGNMENT_SQL),
     "validate_points": (quality.validate_points, quality.QUARANTINE_SQL),
     "parse_regions": (regions.parse_regions, regions.PARSED_REGIONS_SQL),
     "regions_in_grid_crs": (regions.regions_in_grid_crs, regions.GRID_REGIONS_SQL),
