@@ -230,9 +230,7 @@ def near_duplicates(
 
     placed = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    members = write_once(
-        placed.join(shared, "bucket").join(nodes.select("node", "n", *signature), "node"), f"{folder}/members"
-    )
+    members = write_once(placed.join(shared, "bucket").join(nodes.select("node", "n"), "node"), f"{folder}/members")
     groups = write_once(members.select("node").distinct().select("node", F.col("node").alias("label")), f"{folder}/groups0")
     wanted = nodes.join(groups, "node", "left_semi").select(F.col("doc_id").alias("wanted")).distinct()
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
@@ -240,6 +238,7 @@ def near_duplicates(
     sets = write_once(_full_sets(texts, width).dropDuplicates(["node"]), f"{folder}/sets")
 
     margin = 5 * (percent * (100 - percent)) ** 0.5 / 100 / HASHES**0.5 / 0.75
+    signed, similar = nodes.select("node", *signature), estimated_similarity("a", "b") >= percent / 100 - margin
     tested, pivots, round_ = 0, first_pivots, 0
     by_node = Window.partitionBy("node")
     now = members.withColumn("label", F.col("node"))
@@ -247,25 +246,24 @@ def near_duplicates(
         round_ += 1
         if round_ == 2:
             fine = _fine_signatures(sets.join(now.select("node").distinct(), "node", "left_semi"))
-            fine = write_once(fine, f"{folder}/fine")
-        if round_ > 1:
-            now = now.join(fine, "node")
+            signed = write_once(fine, f"{folder}/fine")
+            similar = _fine_similarity("a.fine", "b.fine") >= percent / 100 - margin / FINE**0.5
         order = "row_number() over (partition by bucket order by node)"
         chosen = now.withColumn("place", F.expr(order)).filter(F.col("place") <= pivots).filter(F.col("place") > tested)
         alike = (
             (F.col("a.bucket") == F.col("b.bucket"))
             & (F.col("a.label") != F.col("b.label"))
             & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
-            & (estimated_similarity("a", "b") >= percent / 100 - margin)
+            & similar
         )
         others = now
         if round_ > 1:
             # similar sets share most of their buckets; the first one in which they are compared names the pair
             chosen = chosen.withColumn("asks", F.collect_set("bucket").over(by_node))
             others = now.withColumn("lies", F.collect_set("bucket").over(by_node))
-            alike = alike & (_fine_similarity("a.fine", "b.fine") >= percent / 100 - margin / FINE**0.5)
             alike = alike & (F.col("a.bucket") == F.array_min(F.array_intersect("a.asks", "b.lies")))
-        pairs = chosen.alias("a").join(others.alias("b"), alike)
+        # windows and written rounds carry ids only; signatures join just before sets are compared
+        pairs = chosen.join(signed, "node").alias("a").join(others.join(signed, "node").alias("b"), alike)
         pairs = pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
         pairs = write_once(pairs, f"{folder}/pairs{round_}")
         one, two = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), sets.select(
