@@ -28,6 +28,7 @@ BANDS, ROWS = 42, 6
 HASHES = 256  # the bands use the first 252
 WORDS = HASHES // 32
 FINE = 8
+MEMBERS = 4096
 CACHED_WORDS = 400_000
 
 _RANDOM = np.random.default_rng(1)
@@ -169,9 +170,44 @@ def _fine_signatures(sets: DataFrame) -> DataFrame:
     return sets.mapInArrow(sign, "node binary, fine array<long>")
 
 
-def _fine_similarity(a: str, b: str) -> Column:
-    either = F.zip_with(a, b, lambda x, y: _unequal(x.bitwiseXOR(y)))
-    return 1 - F.aggregate(either, F.lit(0), lambda n, x: n + x) / (FINE * HASHES * 0.75)
+def _fine_pairs(now: DataFrame, chosen: DataFrame, fine: DataFrame, least: float, percent: int) -> DataFrame:
+    """Pairs (a, b) of a pivot and a set of its bucket, in different groups, whose longer signatures agree enough.
+
+    A task compares up to ``MEMBERS`` pivots of a bucket with about as many of its
+    sets at a time, and names a pair in the first bucket that compares the two.
+    """
+
+    def compare(rows: pa.Table) -> pa.Table:
+        bits = rows["fine"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
+        n, pivot = rows["n"].to_numpy(), rows["pivot"].to_numpy(zero_copy_only=False)
+        group = rows["label"].combine_chunks().dictionary_encode().indices.to_numpy()
+        buckets, node, here = rows["buckets"].to_pylist(), rows["node"].to_pylist(), rows["bucket"][0].as_py()
+        others, found = np.flatnonzero(~pivot), []
+        for i in np.flatnonzero(pivot):
+            fits = np.minimum(n[others], n[i]) * 100 >= np.maximum(n[others], n[i]) * percent
+            near = others[fits & (group[others] != group[i])]
+            x = bits[near] ^ bits[i]
+            unequal = np.bitwise_count((x | x >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(1, dtype=np.int64)
+            known = set(buckets[i])
+            for j in near[1 - unequal / (FINE * HASHES * 0.75) >= least]:
+                if min(known.intersection(buckets[j])) == here:
+                    found.append(sorted((node[i], node[j])))
+        return pa.table([pa.array([f[k] for f in found], pa.binary()) for k in (0, 1)], names=["a", "b"])
+
+    def blocks(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.floor((count - 1) / MEMBERS).cast("int")))
+
+    def told(sets: DataFrame) -> DataFrame:
+        return sets.groupBy("node").agg(F.collect_set("bucket").alias("buckets")).join(fine, "node")
+
+    columns = ["bucket", "node", "n", "label"]
+    part = F.pmod(F.xxhash64("node"), F.floor((F.col("size") - 1) / MEMBERS) + 1).cast("int")
+    asked = chosen.groupBy("bucket").agg(F.count(F.lit(1)).alias("asked"))
+    members = now.join(asked, "bucket").select(*columns, part.alias("part"), blocks(F.col("asked")).alias("turn"), F.lit(False).alias("pivot"))
+    turn = F.floor((F.row_number().over(Window.partitionBy("bucket").orderBy("node")) - 1) / MEMBERS).cast("int")
+    pivots = chosen.withColumn("turn", turn).select(*columns, blocks(F.col("size")).alias("part"), "turn", F.lit(True).alias("pivot"))
+    both = members.join(told(now), "node").unionByName(pivots.join(told(chosen), "node"))
+    return both.groupBy("bucket", "part", "turn").applyInArrow(compare, "a binary, b binary")
 
 
 def join_groups(groups: DataFrame, links: DataFrame, folder: str) -> DataFrame:
@@ -238,33 +274,28 @@ def near_duplicates(
     sets = write_once(_full_sets(texts, width).dropDuplicates(["node"]), f"{folder}/sets")
 
     margin = 5 * (percent * (100 - percent)) ** 0.5 / 100 / HASHES**0.5 / 0.75
-    signed, similar = nodes.select("node", *signature), estimated_similarity("a", "b") >= percent / 100 - margin
     tested, pivots, round_ = 0, first_pivots, 0
-    by_node = Window.partitionBy("node")
     now = members.withColumn("label", F.col("node"))
     while not now.isEmpty():
         round_ += 1
         if round_ == 2:
             fine = _fine_signatures(sets.join(now.select("node").distinct(), "node", "left_semi"))
-            signed = write_once(fine, f"{folder}/fine")
-            similar = _fine_similarity("a.fine", "b.fine") >= percent / 100 - margin / FINE**0.5
+            fine = write_once(fine, f"{folder}/fine")
         order = "row_number() over (partition by bucket order by node)"
         chosen = now.withColumn("place", F.expr(order)).filter(F.col("place") <= pivots).filter(F.col("place") > tested)
-        alike = (
-            (F.col("a.bucket") == F.col("b.bucket"))
-            & (F.col("a.label") != F.col("b.label"))
-            & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
-            & similar
-        )
-        others = now
-        if round_ > 1:
-            # similar sets share most of their buckets; the first one in which they are compared names the pair
-            chosen = chosen.withColumn("asks", F.collect_set("bucket").over(by_node))
-            others = now.withColumn("lies", F.collect_set("bucket").over(by_node))
-            alike = alike & (F.col("a.bucket") == F.array_min(F.array_intersect("a.asks", "b.lies")))
-        # windows and written rounds carry ids only; signatures join just before sets are compared
-        pairs = chosen.join(signed, "node").alias("a").join(others.join(signed, "node").alias("b"), alike)
-        pairs = pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+        if round_ == 1:
+            alike = (
+                (F.col("a.bucket") == F.col("b.bucket"))
+                & (F.col("a.label") != F.col("b.label"))
+                & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
+                & (estimated_similarity("a", "b") >= percent / 100 - margin)
+            )
+            signed = nodes.select("node", *signature)
+            pairs = chosen.join(signed, "node").alias("a").join(now.join(signed, "node").alias("b"), alike)
+            pairs = pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
+        else:
+            pairs = _fine_pairs(now, chosen, fine, percent / 100 - margin / FINE**0.5, percent)
+        pairs = pairs.distinct()
         pairs = write_once(pairs, f"{folder}/pairs{round_}")
         one, two = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), sets.select(
             F.col("node").alias("b"), F.col("shingles").alias("y")
@@ -279,7 +310,7 @@ def near_duplicates(
         links = write_once(links, f"{folder}/links{round_}")
         if not links.isEmpty():
             groups = write_once(join_groups(groups, links, f"{folder}/join{round_}"), f"{folder}/groups{round_}")
-        tested, pivots = pivots, pivots * 16
+        tested, pivots = pivots, pivots * 64
         # a bucket whose nodes are one group, or were all pivots, never opens again
         left = write_once(members.filter(F.col("size") > tested).join(groups, "node"), f"{folder}/left{round_}")
         several = left.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")

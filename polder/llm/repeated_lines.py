@@ -104,7 +104,10 @@ def without_repeated_lines(
         named = write_once(here.join(head, ["doc", "first"]).join(tail, ["doc", "last"]), f"{folder}/named{length}")
         at = F.struct("id", "doc", "first")
         origin = named.groupBy("n", "head", "tail").agg(F.min(at).alias("origin"), F.count(F.lit(1)).alias("times")).filter("times > 1")
-        later.append(named.join(origin, ["n", "head", "tail"]).filter(at > F.col("origin")).select("doc", "first", "last"))
+        # a copy that overlaps the first run loses only what lies behind that run
+        start = F.when(F.col("doc") == F.col("origin.doc"), F.greatest("first", F.col("origin.first") + F.col("n"))).otherwise(F.col("first"))
+        copies = named.join(origin, ["n", "head", "tail"]).filter(at > F.col("origin"))
+        later.append(copies.select("doc", start.cast("int").alias("first"), "last").filter("first <= last"))
         if 2 * length <= longest:
             ranks = _next_ranks(ranks, length, folder)
         length *= 2

@@ -198,6 +198,13 @@ def test_repeated_passages_go_and_first_stays(spark):
     assert repeated_lines.without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_repeats_that_overlap_leave_the_first_run_whole(spark):
+    line, other = " ".join(words(90, 25)), " ".join(words(91, 25))
+    texts = ["\n".join([line] * 4), "\n".join([other, line] * 3), "\n".join([line] * 3 + ["end"])]
+    got = {r.doc_id: r.text for r in repeated_lines.without_repeated_lines(documents(spark, texts)).collect()}
+    assert got == {0: "\n".join([line] * 2), 1: "\n".join([other, line]), 2: "end"}
+
+
 def test_attention_gradient_and_causality():
     rng = np.random.default_rng(1)
     texts = [np.repeat(rng.integers(0, 60, 40)[:, None], 2, 1) for _ in range(50)]
