@@ -4,20 +4,25 @@ A document may belong to several sources. Documents are summed by membership
 pattern, and a min-cost flow routes the words of each pattern to the quotas of
 its sources; every further copy of a pattern costs more than the one before, so
 repetition is spread as evenly as the quotas allow. Inside a pattern, a seeded
-hash decides which documents take the last, partial copy.
+hash orders the documents; those that take the last, partial copy come from the
+shortest start of that order which holds a choice of the right size.
 """
 
 from __future__ import annotations
 
 import math
 from collections import deque
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polder.session import work_dir, write_once
+from polder.session import ship_package, work_dir, write_once
 
 BUCKETS = 4096
+GRAIN = 16_384  # sizes are compared in this fraction of the words wanted
 
 
 def target_sizes(sizes: list[int], weights: list[float], total: float, max_repeat: float) -> list[float]:
@@ -86,6 +91,41 @@ def route(patterns: list[tuple[int, list[int]]], quotas: list[int], max_copies:
             edges[e ^ 1][1] += room
 
 
+def closest_choice(sizes: list[int], wanted: int) -> list[int]:
+    """Positions of the sizes whose sum comes closest to ``wanted``.
+
+    Only the shortest start of ``sizes`` that reaches it is used. Above
+    ``GRAIN`` words, sums are exact to a few parts of that size; they are rounded
+    where they end, so errors don't add up.
+    """
+    unit = max(1.0, wanted / GRAIN)
+    goal = round(wanted / unit)
+    ends = [round(end / unit) for end in accumulate(sizes, initial=0)]
+    steps = [b - a for a, b in zip(ends, ends[1:], strict=False)]
+    within = (1 << 2 * goal + 1) - 1
+    sums = [1]  # bit n of entry i: the first i sizes hold a choice that adds up to n
+    for step in steps:
+        if sums[-1] >> goal & 1:
+            break
+        sums.append((sums[-1] | sums[-1] << step) & within if step <= 2 * goal else sums[-1])
+    at = next(n for off in range(goal + 1) for n in (goal - off, goal + off) if sums[-1] >> n & 1)
+    chosen = []
+    for i in range(len(sums) - 1, 0, -1):
+        if not sums[i - 1] >> at & 1:
+            chosen.append(i - 1)
+            at -= steps[i - 1]
+    return chosen[::-1]
+
+
+def _chosen_buckets(parts: pd.DataFrame) -> pd.DataFrame:
+    """One row for a pattern, with a bit for each bucket that takes one more copy."""
+    parts = parts.sort_values("bucket")
+    bits = np.zeros(BUCKETS, np.uint8)
+    bits[parts["bucket"].to_numpy()[closest_choice(parts["words"].tolist(), int(parts["missing"].iloc[0]))]] = 1
+    masks = np.packbits(bits, bitorder="little").view("<i8")
+    return pd.DataFrame({"pattern": parts["pattern"].iloc[:1], "whole": parts["whole"].iloc[:1], "more": [masks]})
+
+
 def _pattern(sources: str) -> Column:
     """The sorted distinct sources of a row as one string; a missing list is a missing source."""
     return F.to_json(F.struct(F.array_sort(F.array_distinct(F.coalesce(sources, F.array(F.lit(None).cast("string"))))).alias("s")), {"ignoreNullFields": "false"})
@@ -116,10 +156,11 @@ def with_copies(
     treated alike. An existing column named ``output`` is replaced.
 
     The driver sees one row for each membership pattern, never documents.
-    Documents are chosen by hash up to the last of 4,096 parts of a pattern
-    that fits, then one document that comes closest to the words still missing.
+    Documents are gathered by hash into up to 4,096 buckets for each pattern, and
+    buckets are chosen whole, so small patterns choose single documents.
     """
     spark = docs.sparkSession
+    ship_package(spark)
     words = F.coalesce(F.col(size), F.lit(0)).cast("long")
     order = F.xxhash64(F.lit(seed), F.col(key), words)
     narrow = write_once(
@@ -142,35 +183,16 @@ def with_copies(
         "pattern string, whole int, missing long",
     )
 
-    bucket = F.pmod("order", F.lit(BUCKETS))
-    running = Window.partitionBy("pattern").orderBy("bucket")
-    parts = (
-        narrow.groupBy("pattern", bucket.alias("bucket"))
-        .agg(F.sum("words").alias("words"))
-        .withColumn("upto", F.sum("words").over(running))
-        .join(F.broadcast(plan), "pattern")
-        .filter(F.col("upto") <= F.col("missing"))
+    bucket = F.pmod(order, F.lit(BUCKETS)).cast("int")
+    parts = narrow.groupBy("pattern", F.pmod("order", F.lit(BUCKETS)).cast("int").alias("bucket")).agg(F.sum("words").alias("words"))
+    chosen = (
+        parts.join(F.broadcast(plan), "pattern")
         .groupBy("pattern")
-        .agg(F.max("bucket").alias("bucket"), F.max("upto").alias("upto"))
-    )
-    cut = plan.join(parts, "pattern", "left").select(
-        "pattern",
-        "whole",
-        F.coalesce("bucket", F.lit(-1)).alias("last"),
-        (F.col("missing") - F.coalesce("upto", F.lit(0))).alias("missing"),
-    )
-    closest = F.min(F.struct(F.abs(F.col("words") - F.col("missing")).alias("off"), "order", "words"))
-    closing = (
-        narrow.join(F.broadcast(cut), "pattern")
-        .filter((bucket > F.col("last")) & (F.abs(F.col("words") - F.col("missing")) < F.col("missing")))
-        .groupBy("pattern")
-        .agg(closest.alias("closing"))
-    )
-    final = cut.join(closing, "pattern", "left").select(
-        F.col("pattern").alias("__pattern"), F.col("whole").alias("__whole"), F.col("last").alias("__last"), F.col("closing.order").alias("__closing")
+        .applyInPandas(_chosen_buckets, "pattern string, whole int, more array<bigint>")
+        .toDF("__pattern", "__whole", "__more")
     )
-    final = spark.createDataFrame(final.collect(), final.schema)  # one row for each pattern
-    more = (F.pmod(order, F.lit(BUCKETS)) <= F.col("__last")) | F.coalesce(order == F.col("__closing"), F.lit(False))
-    return docs.join(F.broadcast(final), _pattern(sources) == F.col("__pattern"), "left").select(
+    chosen = spark.createDataFrame(chosen.collect(), chosen.schema)  # one row for each pattern
+    more = F.getbit(F.element_at("__more", F.floor(bucket / 64).cast("int") + 1), bucket % 64)
+    return docs.join(F.broadcast(chosen), _pattern(sources) == F.col("__pattern"), "left").select(
         *[F.col(f"`{c}`") for c in docs.columns if c != output], (F.col("__whole") + more.cast("int")).alias(output)
     )
