@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from polder.functions.cells import snap
 from polder.operators import cells as C
+from polder.operators.ground import fill_from_nearest, ground_cells
 from polder.operators.place import write_by_place
 from polder.session import work_dir
 from polder.sources import tables
@@ -193,6 +194,13 @@ def approx_occupied_cells(spark: SparkSession, root: str, rsd: float = 0.01) ->
     )
 
 
+def points_above_ground(spark: SparkSession, root: str) -> DataFrame:
+    """Every point with the ground nearest to its cell and its height above it."""
+    points = tables.lidar_points(spark, root).select("file_id", "tile_id", "x", "y", "z", "classification")
+    ground = fill_from_nearest(ground_cells(points))
+    return C.with_cell(points).join(ground, ["cx", "cy"]).select(*points.columns, "ground", (F.col("z") - F.col("ground")).alias("above"))
+
+
 # Reference SQL (DuckDB dialect) over the survey tables registered as views,
 # used by the tests to check the jobs above on the given tables.
 
@@ -316,3 +324,16 @@ LEFT JOIN c AS se ON se.tile_id = c.tile_id AND se.cx = c.cx + 1 AND se.cy = c.c
 LEFT JOIN c AS nw ON nw.tile_id = c.tile_id AND nw.cx = c.cx - 1 AND nw.cy = c.cy + 1
 LEFT JOIN c AS ne ON ne.tile_id = c.tile_id AND ne.cx = c.cx + 1 AND ne.cy = c.cy + 1
 """
+
+ABOVE_GROUND_SQL = """
+WITH p AS (SELECT *, CAST(round_even(x, 0) AS BIGINT) AS cx, CAST(round_even(y, 0) AS BIGINT) AS cy FROM lidar_points),
+g AS (SELECT cx, cy, min(z) AS ground FROM p WHERE classification = 2 GROUP BY cx, cy),
+bare AS (SELECT DISTINCT cx, cy FROM p ANTI JOIN g USING (cx, cy)),
+nearest AS (
+  SELECT bare.cx, bare.cy, min({'far': (bare.cx - g.cx) ** 2 + (bare.cy - g.cy) ** 2, 'ground': g.ground}) AS best
+  FROM bare, g GROUP BY ALL
+),
+filled AS (SELECT * FROM g UNION ALL SELECT cx, cy, best.ground FROM nearest)
+SELECT file_id, tile_id, x, y, z, classification, ground, z - ground AS above
+FROM p LEFT JOIN filled USING (cx, cy)
+"""

@@ -10,6 +10,7 @@ from polder.functions.geometry import north_up_col, north_up_row
 from polder.operators import cells as C
 from polder.operators import raster as R
 from polder.operators import scenes as S
+from polder.operators.shifts import shift_correlations
 from polder.plans.points import CELLS_SQL, CODED_CELLS_SQL, cells_from_points
 from polder.session import broadcast_if_small
 from polder.sources import tables
@@ -302,6 +303,19 @@ def height_overview(spark: SparkSession, root: str) -> DataFrame:
     return R.overview(pix, "code", 2)
 
 
+def scene_shift(spark: SparkSession, root: str, reach: int = 3) -> DataFrame:
+    """How well NDVI agrees with vegetation height when each scene is moved by up to ``reach`` pixels.
+
+    A best shift other than (0, 0) marks a scene that lies beside its true place.
+    """
+    rasters = tables.raster_files(spark, root)
+    pixels = S.accepted_pixels(tables.scene_pixels(spark, root), rasters)
+    usable = pixels.where(F.col("b4").isNotNull() & (F.greatest(*S.BANDS) > 0))
+    return shift_correlations(
+        S.with_ndvi(usable), S.accepted_scenes(rasters), _height_headers(spark, root), tables.height_pixels(spark, root), reach
+    )
+
+
 # Reference SQL (DuckDB dialect) over the survey tables registered as views,
 # used by the tests to check the jobs above on the given tables.
 
@@ -548,3 +562,28 @@ SHEET_CODES_SQL = SHEET_CODES_SQL.replace("{accepted}", ACCEPTED_PIXELS_SQL).rep
 CELL_HEIGHT_NDVI_SQL = CELL_HEIGHT_NDVI_SQL.replace("{cells}", CELLS_SQL)
 HEIGHT_CHANGE_SQL = HEIGHT_CHANGE_SQL.replace("{coded}", CODED_CELLS_SQL)
 SHEET_CODES_SQL = SHEET_CODES_SQL.replace("{coded}", CODED_CELLS_SQL)
+
+SCENE_SHIFT_SQL = f"""
+WITH n AS (
+  SELECT raster_id, py, px, {NDVI_EXPR_SQL} AS ndvi FROM ({ACCEPTED_PIXELS_SQL}) AS p
+  WHERE b4 IS NOT NULL AND NOT (b1 = 0 AND b2 = 0 AND b3 = 0 AND b4 = 0)
+),
+shifts AS (SELECT CAST(x.dx AS INTEGER) AS dx, CAST(y.dy AS INTEGER) AS dy FROM range(-3, 4) AS x(dx), range(-3, 4) AS y(dy)),
+targets AS (
+  SELECT q.*, s.c + s.a * (q.px + 0.5) AS x, s.f + s.e * (q.py + 0.5) AS y
+  FROM (SELECT DISTINCT raster_id, py + dy AS py, px + dx AS px FROM n, shifts) AS q JOIN raster_files AS s USING (raster_id)
+),
+codes AS (SELECT raster_id, py, px, height FROM ({HEIGHT_LOOKUP_SQL}) AS looked WHERE height <> 0),
+found AS (
+  SELECT n.raster_id, dx, dy, count(*) AS pixels,
+         CASE WHEN min(ndvi) < max(ndvi) AND min(height) < max(height) THEN corr(ndvi, height) END AS correlation
+  FROM n, shifts, codes AS h
+  WHERE h.raster_id = n.raster_id AND h.py = n.py + dy AND h.px = n.px + dx
+  GROUP BY ALL
+)
+SELECT s.raster_id, dx, dy, coalesce(pixels, 0) AS pixels, correlation,
+       correlation IS NOT NULL
+       AND row_number() OVER (PARTITION BY s.raster_id ORDER BY correlation DESC NULLS LAST, dy, dx) = 1 AS best
+FROM (SELECT raster_id FROM raster_files WHERE kind = 'scene' AND band_count = 4) AS s
+CROSS JOIN shifts LEFT JOIN found USING (raster_id, dx, dy)
+"""

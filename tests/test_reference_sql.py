@@ -19,6 +19,8 @@ CASES = {
     "height_code_histogram": (points.height_code_histogram, points.CODE_HISTOGRAM_SQL),
     "class_counts": (points.class_counts, points.CLASS_COUNTS_SQL),
     "surface_model": (points.surface_model, points.SURFACE_MODEL_SQL),
+    "points_above_ground": (points.points_above_ground, points.ABOVE_GROUND_SQL),
+    "scene_shift": (scenes.scene_shift, scenes.SCENE_SHIFT_SQL),
     "building_heights": (points.building_heights, points.BUILDING_HEIGHTS_SQL),
     "seam_cells": (points.seam_cells, points.SEAM_CELLS_SQL),
     "void_cells": (points.void_cells, points.VOID_CELLS_SQL),
