@@ -22,12 +22,41 @@ from pyspark.sql import functions as F
 
 from polder.session import ship_package
 
-#: Splits a text into the pieces that are encoded one by one.
-PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Splits a text into the pieces that are encoded one by one; L and N stand for the letters and numbers.
+PIECES = r"""(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"""
 COUNT_TYPE = "struct<n_tokens:bigint,cut:bigint>"
 CACHED_PIECES = 500_000
 
 
+@functools.cache
+def piece_pattern() -> str:
+    """``PIECES`` with letters and numbers as the tokenizer library tells them apart.
+
+    Its Unicode tables differ from those of ``regex`` in characters assigned
+    lately, so both are asked about every character and the difference is
+    written out.
+    """
+    import regex
+    from tokenizers import Regex, pre_tokenizers
+
+    every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+
+    def written(characters: set[str]) -> str:
+        codes = sorted(map(ord, characters))
+        starts = [c for c in codes if chr(c - 1) not in characters]
+        ends = [c for c in codes if chr(c + 1) not in characters]
+        return "".join(rf"\U{a:08X}-\U{b:08X}" for a, b in zip(starts, ends, strict=True))
+
+    pattern = PIECES
+    for kind in "LN":
+        own = set(regex.findall(rf"\p{{{kind}}}", every))
+        others = pre_tokenizers.Split(Regex(rf"\p{{{kind}}}+"), "removed").pre_tokenize_str(every)
+        theirs = set(every).difference(*(part for part, _ in others))
+        found = rf"[\p{{{kind}}}{written(theirs - own)}]"
+        pattern = pattern.replace(f"{{{kind}}}", f"[{found}--[{written(own - theirs)}]]" if own - theirs else found)
+    return pattern
+
+
 def _byte_of_character() -> dict[str, int]:
     """Vocabulary files write printable bytes as themselves and the others as characters from 256 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -53,10 +82,11 @@ class PrefixCounter:
     """Token counts of every prefix of a text.
 
     ``tokenizer`` is the content of a tokenizer's JSON file with a byte-level
-    BPE model.
+    BPE model, ``pieces`` the pattern that splits texts, by default
+    ``piece_pattern()``.
     """
 
-    def __init__(self, tokenizer: str) -> None:
+    def __init__(self, tokenizer: str, pieces: str | None = None) -> None:
         import ahocorasick
         import regex
 
@@ -81,7 +111,7 @@ class PrefixCounter:
         self.ending.make_automaton()
         special = sorted((t["content"] for t in spec.get("added_tokens", [])), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, special))) if special else None
-        self.pieces, self.blank = regex.compile(PIECES), regex.compile(r"\s+")
+        self.pieces, self.blank = regex.compile(pieces or piece_pattern()), regex.compile(r"\s+")
         self.neighbours: dict[tuple[str, str], bool] = {}
         self.whole = _Known(lambda piece: self.piece(piece)[-1])
         self.spaced = _Known(lambda part: self._plain(" " + part))
@@ -192,7 +222,7 @@ def cut_at(counts: list[int], limit: int) -> int:
 @functools.cache
 def _counter(name: str, sent: Broadcast) -> PrefixCounter:
     """The counter of a Python worker, kept from one task to the next."""
-    return PrefixCounter(sent.value)
+    return PrefixCounter(*sent.value)
 
 
 def _read_file(spark: SparkSession, path: str) -> str:
@@ -208,7 +238,7 @@ def token_count(spark: SparkSession, text: Column | str, tokenizer: str, limit:
     is empty and has no tokens.
     """
     ship_package(spark)
-    name, sent = tokenizer, spark.sparkContext.broadcast(_read_file(spark, tokenizer))
+    name, sent = tokenizer, spark.sparkContext.broadcast((_read_file(spark, tokenizer), piece_pattern()))
 
     def count(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = _counter(name, sent)
@@ -227,7 +257,7 @@ def token_count(spark: SparkSession, text: Column | str, tokenizer: str, limit:
 def prefix_counts(spark: SparkSession, text: Column | str, tokenizer: str) -> Column:
     """An array column with the token count of every prefix of each text, from the empty prefix on."""
     ship_package(spark)
-    name, sent = tokenizer, spark.sparkContext.broadcast(_read_file(spark, tokenizer))
+    name, sent = tokenizer, spark.sparkContext.broadcast((_read_file(spark, tokenizer), piece_pattern()))
 
     def count(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = _counter(name, sent)

@@ -142,6 +142,19 @@ def test_chat_windows_keep_to_the_budget_of_a_tokenizer(spark):
     assert windows[1] < windows[0]
 
 
+def test_characters_are_classed_as_by_the_tokenizer():
+    """Also characters assigned in recent Unicode versions."""
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    counter = token_prefix.PrefixCounter(open(tokenizer("byte_bpe_50k.json"), encoding="utf-8").read())
+    some = [*range(0, 0x3000), *range(0xA000, 0xAC00), *range(0x10000, 0x20000, 3), 0x2B73A, 0x2EBF0, 0x31350, 0x323B0]
+    texts = [f"{chr(c)}'s1{chr(c)}" for c in some]
+    found = library.encode_batch(texts, add_special_tokens=False)
+    assert [t for t, e in zip(texts, found, strict=True) if counter.count(t) != len(e.ids)] == []
+
+
+
 def test_token_counts_of_all_prefixes():
     from tokenizers import Tokenizer
 
