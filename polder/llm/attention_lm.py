@@ -21,6 +21,7 @@ WIDTH = 16
 NEIGHBOURS = 256
 BATCH = 256  # windows in a training step
 LEAST_STEPS = 600
+SUBWORD_PACE = 8.0  # how much faster than the other weights the subwords learn at first
 HELD_WORDS = 1 << 18
 SHAPES = {
     "place": (WINDOW, WIDTH),
@@ -49,8 +50,10 @@ def neighbour_places(mass: np.ndarray) -> np.ndarray:
 def add_neighbours(counts: np.ndarray, ids: np.ndarray, place: np.ndarray) -> None:
     """Count the common subwords after and before each subword of a text, in a flat table of (subword, side, place)."""
     for side, (a, b) in enumerate(((ids[:-1], ids[1:]), (ids[1:], ids[:-1]))):
-        known = place[b] >= 0
-        np.add.at(counts, (a[known].astype(np.int64) * 2 + side) * NEIGHBOURS + place[b[known]], 1)
+        places = place[b]
+        known = places >= 0
+        # a number of the same type keeps numpy on its fast path
+        np.add.at(counts, (a[known].astype(np.int64) * 2 + side) * NEIGHBOURS + places[known], counts.dtype.type(1))
 
 
 def subword_classes(neighbours: np.ndarray, mass: np.ndarray, rounds: int = 12) -> np.ndarray:
@@ -74,12 +77,34 @@ def _flat(m: np.ndarray) -> np.ndarray:
     return m.reshape(-1, m.shape[-1])
 
 
+def _turned(m: np.ndarray) -> np.ndarray:
+    """Each window's matrix transposed, laid out anew because numpy multiplies such matrices faster."""
+    return np.ascontiguousarray(m.transpose(0, 2, 1))
+
+
+def _sums(m: np.ndarray) -> np.ndarray:
+    """Sum over the last axis, as a product with ones."""
+    return m @ np.ones(m.shape[-1], m.dtype)
+
+
+def _products(m: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Sum over all places of the products of their values, in blocks that stay in the processor's cache."""
+    block = math.gcd(len(m), 16) * m.shape[1]
+    return (m.reshape(-1, block, m.shape[-1]).transpose(0, 2, 1) @ other.reshape(-1, block, other.shape[-1])).sum(0)
+
+
+def _total(m: np.ndarray) -> np.ndarray:
+    """Sum over all places."""
+    return np.ones(m.shape[0] * m.shape[1], m.dtype) @ _flat(m)
+
+
 def _sum_rows(ids: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids and the sum of the rows of each."""
     order = np.argsort(ids, kind="stable")
     ids = ids[order]
     first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-    return ids[first], np.add.reduceat(x[order], first)
+    pairs = x.take(order, 0).view(np.result_type(x.dtype, np.complex64))  # adds two numbers at a time
+    return ids[first].astype(np.int64), np.add.reduceat(pairs, first).view(x.dtype)
 
 
 def _times(m: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -87,6 +112,11 @@ def _times(m: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return (_flat(m) @ weight).reshape(*m.shape[:-1], -1)
 
 
+def _places(classes: np.ndarray) -> np.ndarray:
+    """Where the given class of each place stands in the flat array of all classes of all places."""
+    return np.arange(classes.size) * CLASSES + classes.ravel()
+
+
 @dataclass
 class AttentionModel:
     classes: np.ndarray
@@ -95,17 +125,25 @@ class AttentionModel:
 
     def _forward(self, ids: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights
-        x = w["first"][ids[..., 0]] + w["last"][ids[..., 1]] + w["place"]
+        x = w["first"].take(ids[..., 0], 0)
+        x += w["last"].take(ids[..., 1], 0)
+        x += w["place"]
         q, k, v = (_times(x, w[n]) for n in ("query", "key", "value"))
-        a = q @ k.transpose(0, 2, 1)
+        a = q @ _turned(k)
         np.exp(np.minimum(a, 60, out=a), out=a)
         a *= _PAST
-        a /= a.sum(2, keepdims=True)
+        a /= _sums(a)[..., None]
         seen = a @ v
-        h = x + _times(seen, w["mix"])
-        inner = np.maximum(_times(h, w["up"]) + w["up0"], 0)
-        top = h + _times(inner, w["down"])
-        out = _times(top, w["out"]) + w["out0"]
+        h = _times(seen, w["mix"])
+        h += x
+        inner = _times(h, w["up"])
+        inner += w["up0"]
+        np.maximum(inner, 0, out=inner)
+        top = _times(inner, w["down"])
+        top += h
+        out = _times(top, w["out"])
+        out += w["out0"]
+        np.minimum(out, 60, out=out)
         return {"x": x, "q": q, "k": k, "v": v, "a": a, "seen": seen, "h": h, "inner": inner, "top": top, "out": out}
 
     def log_odds(self, ids: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -114,34 +152,34 @@ class AttentionModel:
         With the log of the word's own count, this is its log probability.
         """
         out = self._forward(ids)["out"]
-        np.minimum(out, 60, out=out)
         right = self.classes[following]
-        chosen = np.take_along_axis(out, right[..., None], 2)[..., 0]
-        return chosen - np.log(np.exp(out, out=out).sum(2)) - self.mass[right]
+        chosen = out.ravel()[_places(right)].reshape(right.shape)
+        return chosen - np.log(_sums(np.exp(out, out=out))) - self.mass[right]
 
     def gradients(self, ids: np.ndarray, following: np.ndarray) -> tuple[float, dict]:
         """Mean loss over classes and its gradient for each weight; for the subwords, the ids met and a row for each."""
         w, f = self.weights, self._forward(ids)
-        p = np.exp(f["out"] - f["out"].max(2, keepdims=True))
-        p /= p.sum(2, keepdims=True)
-        right = self.classes[following][..., None]
-        at = np.take_along_axis(p, right, 2)
+        p = np.exp(f["out"], out=f["out"])
+        p /= _sums(p)[..., None]
+        right, flat = _places(self.classes[following]), p.reshape(-1)
+        at = flat[right]
         loss = float(-np.log(at + 1e-30).mean())
-        np.put_along_axis(p, right, at - 1, 2)
-        p /= following.size
-        g = {"out": _flat(f["top"]).T @ _flat(p), "out0": _flat(p).sum(0)}
+        flat[right] = at - 1
+        p *= 1 / following.size
+        g = {"out": _products(f["top"], p), "out0": _total(p)}
         top = _times(p, w["out"].T)
         inner = (_times(top, w["down"].T)) * (f["inner"] > 0)
-        g |= {"down": _flat(f["inner"]).T @ _flat(top), "up": _flat(f["h"]).T @ _flat(inner), "up0": _flat(inner).sum(0)}
+        g |= {"down": _products(f["inner"], top), "up": _products(f["h"], inner), "up0": _total(inner)}
         h = top + _times(inner, w["up"].T)
         seen = _times(h, w["mix"].T)
-        g["mix"] = _flat(f["seen"]).T @ _flat(h)
-        v = f["a"].transpose(0, 2, 1) @ seen
-        a = seen @ f["v"].transpose(0, 2, 1)
-        a = f["a"] * (a - (a * f["a"]).sum(2, keepdims=True))
-        q, k = a @ f["k"], a.transpose(0, 2, 1) @ f["q"]
+        g["mix"] = _products(f["seen"], h)
+        v = _turned(f["a"]) @ seen
+        a = seen @ _turned(f["v"])
+        a -= _sums(a * f["a"])[..., None]
+        a *= f["a"]
+        q, k = a @ f["k"], _turned(a) @ f["q"]
         x = h + _times(q, w["query"].T) + _times(k, w["key"].T) + _times(v, w["value"].T)
-        g |= {n: _flat(f["x"]).T @ _flat(d) for n, d in (("query", q), ("key", k), ("value", v))}
+        g |= {n: _products(f["x"], d) for n, d in (("query", q), ("key", k), ("value", v))}
         g["place"] = x.sum(0)
         for side, n in enumerate(("first", "last")):
             g[n] = _sum_rows(ids[..., side].ravel(), _flat(x))
@@ -214,12 +252,13 @@ def fit(
     model = AttentionModel(model.classes, model.mass, from_table(table))
     vocabulary = len(model.classes)
     rng, place, step = np.random.default_rng(seed), np.arange(WINDOW), 0
-    mean, square, changed = np.zeros_like(table), np.zeros_like(table), np.zeros(len(table), np.int64)
+    dense, changed = table[:DENSE_ROWS], np.zeros(len(table), np.int64)
+    mean, square, past = np.zeros_like(dense), np.zeros_like(dense), np.full(len(table), 1e-12, np.float32)
     for part in _joined(texts):
         for _ in range(times):
             before = rng.integers(0, WINDOW)
             count = -(-(before + len(part) - 1) // WINDOW)
-            padded = np.full((count * WINDOW + 1, 2), vocabulary - 1)
+            padded = np.full((count * WINDOW + 1, 2), vocabulary - 1, part.dtype)
             padded[before : before + len(part)] = part
             starts = rng.permutation(count) * WINDOW
             for at in range(0, count, batch):
@@ -227,13 +266,16 @@ def fit(
                 _, g = model.gradients(padded[index], padded[index + 1, 0])
                 step += 1
                 (first, g1), (last, g2) = g["first"], g["last"]
-                rows = np.concatenate([np.arange(DENSE_ROWS), DENSE_ROWS + first, DENSE_ROWS + vocabulary + last])
-                slope = np.concatenate([*(g[n].reshape(-1, WIDTH) for n in SHAPES), g1, g2])
-                m = mean[rows] * 0.9 + 0.1 * slope
-                s = square[rows] * 0.99 + 0.01 * slope * slope
-                mean[rows], square[rows] = m, s
                 pace = rate * min(1.0, step / 50) * max(0.1, 1 / (1 + step / 100))
-                table[rows] -= pace * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
+                slope = np.concatenate([g[n].reshape(-1, WIDTH) for n in SHAPES])
+                mean += 0.1 * (slope - mean)
+                square += 0.01 * (slope * slope - square)
+                dense -= pace * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+                # a subword's step shrinks with all its own slopes so far, which needs one number for each
+                rows, slope = np.concatenate([DENSE_ROWS + first, DENSE_ROWS + vocabulary + last]), np.concatenate([g1, g2])
+                past[rows] += _sums(slope * slope) / WIDTH
+                table[rows] -= (SUBWORD_PACE * pace / np.sqrt(past[rows]))[:, None] * slope
+                changed[:DENSE_ROWS] += 1
                 changed[rows] += 1
     return table, changed
 

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from polder.llm import (
     attention_lm,
@@ -123,7 +128,6 @@ def test_chat_windows_read_back(spark):
 
 
 def test_chat_windows_keep_to_the_budget_of_a_tokenizer(spark):
-    from pyspark.sql import functions as F
     from tokenizers import Tokenizer
 
     # long conversations made up for the test
@@ -243,8 +247,6 @@ def test_log_probability_beats_counts_on_held_out_texts(spark):
     tongues = [[f"{p}{i}" for i in range(60)] for p in ("th", "zu")]  # two made-up languages
     texts = [" ".join(random.Random(i).choices(tongues[i % 2], k=80)) for i in range(400)]
     docs = documents(spark, [*texts, None, "never seen"])
-    from pyspark.sql import functions as F
-
     ranks = "file://" + tokenizer("byte_bpe_50k.tiktoken")
     got = lm_scoring.with_log_probability(docs, F.col("doc_id") < 300, ranks).toPandas().set_index("doc_id").sort_index()
     held = got.loc[300:399]
@@ -252,17 +254,35 @@ def test_log_probability_beats_counts_on_held_out_texts(spark):
     assert got.n_tokens[400] == 1 and got.n_known[401] == 1 and got.train_tokens[0] == 300 * 81
 
 
+def test_word_counts_and_base_score_equal_brute_force(spark):
+    # odd white space, bytes outside ASCII, repeated rows and one long text
+    texts = ["Tab\tand\x0bline\nÉté ÉTÉ\u00a0été 's it's", " lead  lead ", "", None, "\u3000 \x1cx", "tab and", "tab and", "long Word " * 50_000]
+    docs = documents(spark, texts)
+    ranks = "file://" + tokenizer("byte_bpe_50k.tiktoken")
+    got = lm_scoring.with_log_probability(docs, F.col("doc_id") != 5, ranks).toPandas().set_index("doc_id")
+    tokens = [[*re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode().lower()), None] for t in texts]
+    seen = Counter(w for i, ws in enumerate(tokens) if i != 5 for w in ws)
+    base = math.log10(seen.total() + 0.1 * (len(seen) + 1))
+    for i, ws in enumerate(tokens):
+        assert (got.n_tokens[i], got.n_known[i], got.train_tokens[i]) == (len(ws), sum(seen[w] > 0 for w in ws), seen.total())
+        assert got.base_score[i] == pytest.approx(sum(math.log10(seen[w] + 0.1) - base for w in ws))
+    assert np.isfinite(got.score).all()
+    assert lm_scoring.with_log_probability(docs.limit(0), F.lit(True), ranks).count() == 0
+
+
 def test_every_training_row_shapes_the_language_model(spark):
     with open(tokenizer("byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = f.read()
-    ids = lm_scoring.SubwordEnds(ranks)
-    tokens = (ids.encoding.decode([i]).strip() for i in range(1000, 20_000))
+    subwords = lm_scoring.SubwordEnds(ranks)
+    tokens = (subwords.encoding.decode([i]).strip() for i in range(1000, 20_000))
     own = [t for t in dict.fromkeys(tokens) if t.isascii() and t.isalpha() and t.islower()][:6000]
     texts = [f"the {w} of" for w in own]  # each word is in one row only
     assert len(own) > 5000
-    met = np.unique(np.concatenate([ids.text(t.encode().split())[:-1, 1] for t in texts]))
+    met = np.unique(subwords(pa.array([w.encode() for w in own]))[:, 1])
     sent = spark.sparkContext.broadcast(ranks)
-    model = lm_scoring.fit_model(documents(spark, texts).selectExpr("doc_id", "binary(text) text"), sent, np.ones(ids.end + 1), 4 * len(texts))
+    rows = documents(spark, texts).selectExpr("doc_id", "binary(text) text", "true training")
+    encoded = lm_scoring.encoded_texts(rows, sent, pa.table({"word": [b"the", b"of"], "n": [9, 9]}))
+    model = lm_scoring.fit_model(encoded, np.ones(subwords.end + 1), 4 * len(texts))
     assert np.abs(model.weights["last"][met]).sum(1).all()
     assert lm_scoring.training_rounds(4 * len(texts)) == [1.0] and lm_scoring.training_rounds(10**10)[-1] == 1.0
 
