@@ -1,22 +1,26 @@
 """The ground under every cell, taken from the nearest cell where ground was seen.
 
-Cells are gathered in blocks. Blocks far from any ground are few next to cells,
-so the search runs on them first: a block without an answer looks four times as
-far in each pass. Only the blocks that can hold a nearest ground cell are then
-compared cell by cell.
+Most cells find ground a few metres away. They are searched square by square,
+each square with the ground around it. The few cells left over are gathered in
+blocks: a block without an answer looks four times as far in each pass. Only the
+blocks that can hold a nearest ground cell are then compared cell by cell.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from polder.functions.cells import GROUND_CLASS, snap
-from polder.session import work_dir, write_once
+from polder.session import ship_package, work_dir, write_once
 
+SQUARE = 64  # cells along the edge of a square
+NEAR = 16  # cells around a square whose ground it sees
 BLOCK = 8  # cells along the edge of a block
-FIRST_REACH = 2  # blocks seen on every side in the first pass
+FIRST_REACH = 4  # blocks seen on every side in the first pass
 
 
 def ground_cells(points: DataFrame) -> DataFrame:
@@ -26,6 +30,43 @@ def ground_cells(points: DataFrame) -> DataFrame:
     )
 
 
+def _rings() -> list[np.ndarray]:
+    """Steps to the cells up to ``NEAR`` away, those of one distance together, near ones first."""
+    steps = np.stack(np.mgrid[-NEAR : NEAR + 1, -NEAR : NEAR + 1], axis=-1).reshape(-1, 2)
+    far = (steps**2).sum(axis=1)
+    return [steps[far == d] for d in np.unique(far[far <= NEAR**2])]
+
+
+def _search_square(key: tuple, cells: pa.Table) -> pa.Table:
+    """The cells of a square without ground, each with the nearest ground up to ``NEAR`` away."""
+    west, south = (k.as_py() * SQUARE - NEAR for k in key)
+    cx, cy, ground = (cells[c].to_numpy() for c in ("cx", "cy", "ground"))
+    bare = cells["ground"].is_null().to_numpy()
+    seen = np.full((SQUARE + 2 * NEAR, SQUARE + 2 * NEAR), np.inf)
+    seen[cx[~bare] - west, cy[~bare] - south] = ground[~bare]
+    cx, cy = cx[bare], cy[bare]
+    found = np.full(len(cx), np.inf)
+    left = np.arange(len(cx))
+    for steps in _rings():
+        if not len(left):
+            break
+        found[left] = seen[cx[left, None] - west + steps[:, 0], cy[left, None] - south + steps[:, 1]].min(axis=1)
+        left = left[found[left] == np.inf]
+    return pa.table({"cx": cx, "cy": cy, "ground": pa.array(found, mask=found == np.inf)})
+
+
+def _fill_near(cells: DataFrame) -> DataFrame:
+    """Every cell without ``ground``, with that of the nearest cell up to ``NEAR`` away or NULL."""
+    ship_package(cells.sparkSession)
+    margin = F.when(F.col("ground").isNull(), 0).otherwise(NEAR)
+
+    def squares(c: str) -> Column:
+        return F.explode(F.sequence(F.floor((F.col(c) - margin) / SQUARE), F.floor((F.col(c) + margin) / SQUARE)))
+
+    spread = cells.select("cx", "cy", "ground", squares("cx").alias("sx")).select("*", squares("cy").alias("sy"))
+    return spread.groupBy("sx", "sy").applyInArrow(_search_square, "cx long, cy long, ground double")
+
+
 def _in_blocks(cells: DataFrame) -> DataFrame:
     return cells.withColumn("bx", F.floor(F.col("cx") / BLOCK)).withColumn("by", F.floor(F.col("cy") / BLOCK))
 
@@ -64,7 +105,9 @@ def fill_from_nearest(cells: DataFrame) -> DataFrame:
     """
     spark = cells.sparkSession
     cells = write_once(_in_blocks(cells), work_dir(spark, "ground-cells"))
-    known, missing = cells.where(F.col("ground").isNotNull()), cells.where(F.col("ground").isNull())
+    known = cells.where(F.col("ground").isNotNull())
+    near = write_once(_fill_near(cells), work_dir(spark, "ground-filled"))
+    answered, missing = near.where(F.col("ground").isNotNull()), _in_blocks(near.where(F.col("ground").isNull()))
     ground = write_once(known.select("bx", "by").distinct(), work_dir(spark, "ground-blocks"))
     unanswered = missing.select("bx", "by").distinct()
 
@@ -90,6 +133,9 @@ def fill_from_nearest(cells: DataFrame) -> DataFrame:
         across, along = spot["cx"] - F.col("cx"), spot["cy"] - F.col("cy")
         return F.struct((across * across + along * along).alias("far"), spot["ground"].alias("ground"))
 
-    nearest = F.min(F.array_min(F.transform("spots", offer)))["ground"]
-    filled = missing.select("cx", "cy", "bx", "by").join(offers, ["bx", "by"]).groupBy("cx", "cy").agg(nearest.alias("ground"))
-    return known.select("cx", "cy", "ground").unionByName(filled)
+    # Each list is reduced to its best offer before the rows are sorted by cell.
+    best = missing.select("cx", "cy", "bx", "by").join(offers, ["bx", "by"]).select(
+        "cx", "cy", F.array_min(F.transform("spots", offer)).alias("best")
+    )
+    filled = best.groupBy("cx", "cy").agg(F.min("best")["ground"].alias("ground"))
+    return known.select("cx", "cy", "ground").unionByName(answered).unionByName(filled)

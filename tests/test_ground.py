@@ -50,3 +50,12 @@ def test_moved_scene_is_found(spark):
     (best,) = [r for r in rows if r.best]
     assert (best.raster_id, best.dx, best.dy, best.pixels) == (1, 2, -1, 6400) and abs(best.correlation - 1) < 1e-9
     assert all(r.pixels == 0 and r.correlation is None for r in rows if r.raster_id == 2)
+
+
+def test_lists_of_ground_are_reduced_before_sorting(spark):
+    """Cells far from any ground compare whole blocks of it, which must not be sorted with them."""
+    spots = [(x, y, 1.0 if x < 8 else None) for x in range(0, 60) for y in range(4)]
+    filled = fill_from_nearest(spark.createDataFrame(spots, CELLS))
+    plan = filled._jdf.queryExecution().executedPlan().toString()
+    assert "min(best" in plan and "min(array_min" not in plan
+    assert {r.ground for r in filled.collect()} == {1.0} and filled.count() == len(spots)
