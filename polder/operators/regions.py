@@ -4,7 +4,8 @@ The point-in-region join is an equi-join on coarse spatial blocks. Every
 region's ring edges are assigned to the horizontal bands of blocks they span;
 each block of a region's bounding box then carries only the edges that a ray
 cast eastwards from inside that block can cross. A point meets the edge list of
-its own block, and the even-odd rule runs on that short list. The block table
+its own block, and the even-odd rule runs on that short list, so a point is
+decided where it is read and never grouped with others. The block table
 is broadcast only after a size check, otherwise it is shuffled like any join
 input, so neither many regions nor outlines with thousands of vertices turn
 into a per-point scan of every edge.
@@ -29,8 +30,9 @@ MAX_LEVEL = 12
 BAND_SPLIT = 4
 # One key holds the polygon number above this many bits for the ring's.
 _RING_BITS = 31
-# Up to this many region extents are tested one by one while tables are read.
-MAX_BOXES = 64
+# Rows are tested against this many boxes at most while tables are read: the
+# code for many more is too long to be compiled.
+MAX_BOXES = 8
 
 
 def to_grid_crs(polygons: DataFrame) -> DataFrame:
@@ -119,13 +121,11 @@ def region_extents(polygons: DataFrame, blocks_per_side: int = BLOCKS_PER_SIDE)
 
 
 def region_boxes(polygons: DataFrame, most: int = MAX_BOXES) -> list[tuple[float, float, float, float]]:
-    """West, east, south and north of each region, or of all together if there are more than ``most``."""
-    sides = ["_west", "_east", "_south", "_north"]
-    extents = region_extents(polygons).select(*sides)
-    boxes = extents.limit(most + 1).collect()
-    if len(boxes) > most:
-        boxes = extents.agg(F.min("_west"), F.max("_east"), F.min("_south"), F.max("_north")).collect()
-    return [tuple(b) for b in boxes]
+    """West, east, south and north of each region; of more than ``most``, neighbours from west to east share a box."""
+    run = F.ntile(most).over(Window.orderBy("_west", "_south"))
+    shared = region_extents(polygons).withColumn("run", run).groupBy("run")
+    boxes = shared.agg(F.min("_west").alias("w"), F.max("_east").alias("e"), F.min("_south").alias("s"), F.max("_north").alias("n"))
+    return [(b.w, b.e, b.s, b.n) for b in boxes.collect()]
 
 
 def in_boxes(boxes: list[tuple[float, float, float, float]], x: str = "x", y: str = "y", margin: float = 0.0) -> Column:
@@ -217,31 +217,39 @@ def region_block_edges(polygons: DataFrame, blocks_per_side: int = BLOCKS_PER_SI
     )
 
 
-def _crosses(x: Column, y: Column) -> Column:
-    """The eastward ray from (x, y) crosses the edge (x1, y1)-(x2, y2) of the current row."""
-    x1, y1, x2, y2 = F.col("_x1"), F.col("_y1"), F.col("_x2"), F.col("_y2")
+def _crosses(x: Column, y: Column, edge: Column) -> Column:
+    """The eastward ray from (x, y) crosses the edge (x1, y1)-(x2, y2)."""
+    x1, y1, x2, y2 = (edge[c] for c in ("x1", "y1", "x2", "y2"))
     straddles = (y1 > y) != (y2 > y)
     return straddles & (x < (x2 - x1) * (y - y1) / (y2 - y1) + x1)
 
 
-def inside_from_odd(odd: Column) -> Column:
-    """Even-odd decision from the ring keys crossed an odd number of times.
+def _block_rings(edge_rows: DataFrame) -> DataFrame:
+    """One row per region and block: ``_rings`` with polygon, whether it is a hole, and the edges of each ring."""
+    edge = F.struct(*[F.col(f"_{c}").alias(c) for c in ("x1", "y1", "x2", "y2")])
+    block = ["region_id", "_bs", "_bx", "_by"]
+    ring = F.struct(
+        F.shiftright("_k", _RING_BITS).alias("polygon"),
+        (F.col("_k").bitwiseAND(F.lit((1 << _RING_BITS) - 1)) > 0).alias("hole"),
+        "edges",
+    )
+    rings = edge_rows.groupBy(*block, "_k").agg(F.collect_list(edge).alias("edges"))
+    return rings.groupBy(*block).agg(F.collect_list(ring).alias("_rings"))
 
-    A point is inside when, for some polygon, its outer ring (ring 0) is among
-    them and none of that polygon's holes is. Each polygon is tested on its
-    own, so overlapping polygons never cancel.
-    """
 
-    def polygon(k: Column) -> Column:
-        return F.shiftright(k, _RING_BITS)
+def _inside(x: Column, y: Column, rings: Column) -> Column:
+    """Even-odd decision: inside some polygon's outer ring and none of that polygon's holes.
 
-    def is_hole(k: Column) -> Column:
-        return k.bitwiseAND(F.lit((1 << _RING_BITS) - 1)) > 0
+    Each polygon is tested on its own, so overlapping polygons never cancel.
+    """
 
-    def poly_inside(outer):
-        return ~is_hole(outer) & ~F.exists(odd, lambda h: (polygon(h) == polygon(outer)) & is_hole(h))
+    def odd(ring: Column) -> Column:
+        return F.aggregate(ring["edges"], F.lit(False), lambda crossed, edge: crossed != _crosses(x, y, edge))
 
-    return F.exists(odd, poly_inside)
+    def in_hole(outer: Column) -> Column:
+        return F.exists(rings, lambda h: h["hole"] & (h["polygon"] == outer["polygon"]) & odd(h))
+
+    return F.exists(rings, lambda r: ~r["hole"] & odd(r) & ~in_hole(r))
 
 
 def within_regions(
@@ -256,29 +264,24 @@ def within_regions(
 
     ``polygons`` must be in the same CRS as the points. A row inside several
     regions appears once per region; a row inside several polygons of one
-    region appears once. Rows are told apart by their columns, so no two may be
-    equal.
-
-    Each point meets the edges of its block as separate rows of an equi-join,
-    so the crossing test is plain code-generated arithmetic; only the few
-    crossings per point survive the filter and are grouped per point and
-    region for the even-odd decision. Block sizes are powers of two; the few
-    distinct sizes in use are read from the (small) edge table, and each point
+    region appears once.
+
+    Each point meets the rings of its block as one row of an equi-join, and the
+    even-odd rule is a filter on that row. Nothing is grouped by point, so no
+    task holds more than the rows at hand. Block sizes are powers of two; the few
+    distinct sizes in use are read from the (small) block table, and each point
     is keyed once per size.
     """
-    edge_rows = region_block_edges(polygons, blocks_per_side)
+    blocks = _block_rings(region_block_edges(polygons, blocks_per_side))
     # Written once below the checkpoint folder (later steps read a short
     # lineage, and losing an executor loses nothing); the same job reports the
     # block sizes in use and the table's size, which decides the broadcast.
     seen = Observation("region-edges")
     path = work_dir(df.sparkSession, "region-edges")
-    edge_rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set("_bs").alias("sizes")).write.mode(
-        "overwrite"
-    ).parquet(path)
-    edge_rows = df.sparkSession.read.schema(edge_rows.schema).parquet(path)
+    edges = F.sum(F.aggregate("_rings", F.lit(0), lambda n, ring: n + F.size(ring["edges"])))
+    blocks.observe(seen, edges.alias("edges"), F.collect_set("_bs").alias("sizes")).write.mode("overwrite").parquet(path)
+    blocks = df.sparkSession.read.schema(blocks.schema).parquet(path)
     sizes = sorted(seen.get["sizes"])
-    total = seen.get["rows"]
-    right = F.broadcast(edge_rows) if total <= max_broadcast_rows else edge_rows
     if not sizes:
         return df.withColumn("region_id", F.lit(None).cast("long")).where(F.lit(False))
     cols = df.columns
@@ -286,9 +289,6 @@ def within_regions(
     keyed = keyed.withColumn("_bx", F.floor(F.col(x) / F.col("_bs")).cast("long")).withColumn(
         "_by", F.floor(F.col(y) / (F.col("_bs") / F.lit(float(BAND_SPLIT)))).cast("long")
     )
-    hits = keyed.join(right, ["_bs", "_bx", "_by"]).where(_crosses(F.col(x), F.col(y)))
-    # Crossings per point, region and ring, counted map-side first; only rings
-    # crossed an odd number of times go on to the even-odd decision.
-    per_ring = hits.groupBy(*cols, "region_id", "_k").agg(F.count(F.lit(1)).alias("_n")).where(F.pmod(F.col("_n"), F.lit(2)) == 1)
-    grouped = per_ring.groupBy(*cols, "region_id").agg(F.collect_list("_k").alias("_odd"))
-    return grouped.where(inside_from_odd(F.col("_odd"))).select(*cols, "region_id")
+    right = F.broadcast(blocks) if seen.get["edges"] <= max_broadcast_rows else blocks
+    met = keyed.join(right, ["_bs", "_bx", "_by"])
+    return met.where(_inside(F.col(x), F.col(y), F.col("_rings"))).select(*cols, "region_id")

@@ -9,7 +9,7 @@ from polder.operators import cells as C
 from polder.operators import raster as R
 from polder.operators import regions as G
 from polder.operators import scenes as S
-from polder.session import broadcast_if_small
+from polder.session import broadcast_if_small, spread
 from polder.sources import tables
 from polder.sources.regions import parse_regions as _parse
 from polder.sources.regions import unreadable_regions
@@ -79,9 +79,16 @@ def canopy_cover_by_region(spark: SparkSession, root: str, tall: float = 2.0) ->
 
 
 def _scene_pixels_near_regions(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct pixels of accepted scenes around the regions."""
+    """Stored pixels of accepted scenes around the regions, copies included."""
     scenes = S.accepted_scenes(tables.raster_files(spark, root))
-    return S.distinct_pixels(_pixels_near(tables.scene_pixels(spark, root), scenes, regions_in_grid_crs(spark, root)))
+    return _pixels_near(tables.scene_pixels(spark, root), scenes, regions_in_grid_crs(spark, root))
+
+
+def _scene_pixels_in_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct pixels of accepted scenes inside each region; only these are shuffled."""
+    inside = G.within_regions(_scene_pixels_near_regions(spark, root), regions_in_grid_crs(spark, root))
+    key = ["region_id", *S.PIXEL_KEY]
+    return spread(inside.select(*key, *S.BANDS), key, tables.scene_pixels(spark, root).count()).dropDuplicates(key)
 
 
 def ndvi_zonal_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -102,8 +109,7 @@ def ndvi_zonal_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def crop_scenes_to_regions(spark: SparkSession, root: str) -> DataFrame:
     """Pixels of every accepted scene inside every region, four bands kept."""
-    inside = G.within_regions(_scene_pixels_near_regions(spark, root), regions_in_grid_crs(spark, root))
-    return inside.select("region_id", "raster_id", "py", "px", *S.BANDS)
+    return _scene_pixels_in_regions(spark, root).select("region_id", "raster_id", "py", "px", *S.BANDS)
 
 
 def height_mosaic(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ import random
 import pytest
 from datasets import data_dir
 
-from polder.operators.regions import region_area, to_grid_crs, within_regions
+from polder.operators.regions import region_area, region_boxes, to_grid_crs, within_regions
 from polder.plans.points import cells_from_points
 from polder.plans import regions as jobs
 from polder.sources.regions import parse_regions, unreadable_regions
@@ -105,6 +105,23 @@ def test_within_regions_matches_even_odd_rule(spark):
     assert got == want
 
 
+def test_points_are_decided_where_they_are_read(spark):
+    points = spark.createDataFrame([(1, 20.0, 10.0), (1, 20.0, 10.0), (2, 30.0, 15.0)], "id long, x double, y double")
+    inside = within_regions(points, parse_regions(_shapes(spark)).where("region_id = 1"))
+    plan = inside._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "hashpartitioning" not in plan
+    assert [r.id for r in inside.collect()] == [1, 1]
+
+
+def test_many_regions_share_few_boxes(spark):
+    square = [[(0.0, 0.0), (5.0, 0.0), (5.0, 5.0), (0.0, 0.0)]]
+    rows = [(i, 0, 28992, [[(x + 10.0 * i, y) for x, y in ring] for ring in square]) for i in range(100)]
+    polygons = spark.createDataFrame(rows, "region_id long, polygon_id int, epsg int, rings array<array<struct<x: double, y: double>>>")
+    boxes = region_boxes(polygons)
+    assert len(boxes) == 8 and all(any(w <= 10 * i and 10 * i + 5 <= e for w, e, _, _ in boxes) for i in range(100))
+    assert sum(e - w for w, e, _, _ in boxes) < 1000
+
+
 def test_region_jobs_on_given_tables(spark):
     root = data_dir("sf0.01")
     polys = {r.region_id: r for r in jobs.regions_in_grid_crs(spark, root).collect()}
