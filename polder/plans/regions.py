@@ -93,7 +93,7 @@ def _scene_pixels_in_regions(spark: SparkSession, root: str) -> DataFrame:
 
 def ndvi_zonal_stats(spark: SparkSession, root: str) -> DataFrame:
     """NDVI count, mean, minimum and maximum of every scene inside every region."""
-    inside = S.with_ndvi(G.within_regions(_scene_pixels_near_regions(spark, root), regions_in_grid_crs(spark, root)))
+    inside = S.with_ndvi(_scene_pixels_in_regions(spark, root))
     scenes = S.accepted_scenes(tables.raster_files(spark, root))
     stats = inside.groupBy("region_id", "raster_id").agg(
         F.count(F.lit(1)).alias("pixels"),
