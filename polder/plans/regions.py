@@ -132,8 +132,9 @@ def mosaic_crop_heights(spark: SparkSession, root: str) -> DataFrame:
     pix = tables.height_pixels(spark, root).where(F.col("code") != 0)
     regions = regions_in_grid_crs(spark, root)
     centred = _pixels_near(pix, hdr, regions).select("raster_id", "x", "y", "code")
-    inside = G.within_regions(centred, regions)
-    merged = R.mosaic_lowest_id(inside, ["region_id", "x", "y"], "code", nodata=0)
+    position = ["region_id", "x", "y"]
+    inside = spread(G.within_regions(centred, regions), position, tables.height_pixels(spark, root).count())
+    merged = R.mosaic_lowest_id(inside, position, "code", nodata=0)
     return merged.select("region_id", "x", "y", "code", "raster_id")
 
 
