@@ -169,8 +169,9 @@ def points_to_region_raster(spark: SparkSession, root: str) -> DataFrame:
     """
     regions = regions_in_grid_crs(spark, root)
     painted = sheet_pixel_centres(cells_near_regions(spark, root, regions))
-    inside = G.within_regions(painted, regions)
-    return inside.groupBy("region_id", "x", "y").agg(F.min_by("code", F.col("tile_id")).alias("code"))
+    position = ["region_id", "x", "y"]
+    inside = spread(G.within_regions(painted, regions), position, tables.lidar_points(spark, root).count())
+    return inside.groupBy(*position).agg(F.min_by("code", F.col("tile_id")).alias("code"))
 
 
 # Reference SQL (DuckDB dialect) over the survey tables registered as views,
