@@ -70,3 +70,11 @@ def test_neighbours_are_spatial(spark):
     assert got[(1, 0, 0)].n_ne is None and got[(1, 1, 0)].n_n is None
     assert got[(1, 0, 0)].n_e == 2.0
     assert len(got) == 5
+
+
+def test_neighbours_take_more_partitions_for_more_cells(spark):
+    cells = spark.createDataFrame([(1, 63, 63, 1.0), (1, 64, 64, 2.0), (1, 64, 62, None)], "tile_id long, cx long, cy long, height double")
+    many = C.neighbour_values(cells, rows=10**9)
+    assert ", 477), REPARTITION_BY_NUM" in many._jdf.queryExecution().executedPlan().toString()
+    got = {(r.cx, r.cy): (r.height, r.n_ne, r.n_sw) for r in C.neighbour_values(cells).collect()}
+    assert got == {(63, 63): (1.0, 2.0, None), (64, 64): (2.0, None, 1.0), (64, 62): (None, None, None)}
