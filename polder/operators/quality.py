@@ -1,26 +1,31 @@
 """Ingest checks and quality reports for points and scenes.
 
-Exact repeats are found by grouping on all columns. Grouping is partial first
-(map-side), so even a group of copies holding a large share of all rows is
-reduced to one row per task before the shuffle.
+Exact repeats are found by grouping on all columns. Most rows are distinct, so
+they are dealt out first, in a number of partitions that grows with the table:
+grouping while reading would only keep every row in memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polder.functions.cells import GROUND_CLASS, snap
 from polder.schemas import POINT_COLUMNS
-from polder.session import broadcast_if_small
+from polder.session import broadcast_if_small, spread
 
+COPIES = 1 << 16  # listed at a time when counted copies become rows again
 QUARANTINE_REASONS = ("unknown_file", "tile_mismatch", "unknown_class", "out_of_bounds", "repeat")
 
 
+def counted_rows(points: DataFrame) -> DataFrame:
+    """Each distinct row once, with the number ``_n`` of its copies."""
+    return spread(points, POINT_COLUMNS, points.count()).groupBy(*POINT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def duplicate_report(points: DataFrame) -> DataFrame:
     """Per file: rows, distinct rows, repeated rows and groups of repeats."""
-    groups = points.groupBy(*POINT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.groupBy("file_id").agg(
+    return counted_rows(points).groupBy("file_id").agg(
         F.sum("_n").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         (F.sum("_n") - F.count(F.lit(1))).alias("repeated"),
@@ -59,14 +64,9 @@ def validate_points(points: DataFrame, listing: DataFrame, classes: DataFrame) -
         F.lit(True).alias("_known"),
     )
     codes = F.broadcast(classes.select(F.col("code").alias("classification"), F.lit(True).alias("_class_ok")).distinct())
-    # Copies are counted per input task, which folds them before the shuffle.
-    # The task stays in the key, so that a large group of copies is expanded by many.
-    parts = points.withColumn("_part", F.spark_partition_id()).groupBy(*POINT_COLUMNS, "_part").agg(F.count(F.lit(1)).alias("_n"))
-    same = Window.partitionBy(*POINT_COLUMNS).orderBy("_part")
-    parts = parts.withColumn("_first", F.row_number().over(same) == 1).repartition(*POINT_COLUMNS, "_part")
     # The listing has one row per file: broadcast it after a size check, so a
     # file holding a large share of all points never lands in one partition.
-    tagged = parts.join(broadcast_if_small(files), "file_id", "left").join(codes, "classification", "left")
+    tagged = counted_rows(points).join(broadcast_if_small(files), "file_id", "left").join(codes, "classification", "left")
     has_bounds = (
         F.col("min_x").isNotNull() & F.col("max_x").isNotNull() & F.col("min_y").isNotNull() & F.col("max_y").isNotNull()
     )
@@ -77,10 +77,11 @@ def validate_points(points: DataFrame, listing: DataFrame, classes: DataFrame) -
         .when(F.col("_class_ok").isNull(), F.lit("unknown_class"))
         .when(has_bounds & outside, F.lit("out_of_bounds"))
     )
-    copies = tagged.select(
-        *POINT_COLUMNS, "_first", first_reason.alias("_reason"), F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy")
-    )
-    repeat = F.when(~(F.col("_first") & (F.col("_copy") == 1)), F.lit("repeat"))
+    starts = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"), F.lit(COPIES).cast("long"))).alias("_start")
+    runs = tagged.select(*POINT_COLUMNS, "_n", first_reason.alias("_reason"), starts)
+    numbers = F.sequence("_start", F.least(F.col("_n"), F.col("_start") + (COPIES - 1)))
+    copies = runs.select(*POINT_COLUMNS, "_reason", F.explode(numbers).alias("_copy"))
+    repeat = F.when(F.col("_copy") > 1, F.lit("repeat"))
     return copies.select(*POINT_COLUMNS, F.coalesce("_reason", repeat).alias("reason"))
 
 

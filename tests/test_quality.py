@@ -24,3 +24,13 @@ def test_each_reason_and_a_large_group_of_copies(spark):
         "unknown_file": 1, "tile_mismatch": 1, "unknown_class": 1, "out_of_bounds": 1, "repeat": 499, None: 2,
     }
     assert labelled._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") <= 3
+
+
+def test_copies_are_listed_in_parts(spark):
+    """Copies beyond one part are still listed once each."""
+    points = spark.range(quality.COPIES + 5).selectExpr(
+        "1L file_id", "10L tile_id", "5D x", "5D y", "1D z", "2 classification", "0 intensity", "1 return_number", "1 number_of_returns", "0D gps_time"
+    )
+    listing = spark.createDataFrame([(1, 10, None, None, None, None)], "file_id long, tile_id long, min_x double, min_y double, max_x double, max_y double")
+    labelled = quality.validate_points(points, listing, spark.createDataFrame([(2, "ground")], "code int, name string"))
+    assert {r.reason: r["count"] for r in labelled.groupBy("reason").count().collect()} == {None: 1, "repeat": quality.COPIES + 4}
