@@ -26,6 +26,15 @@ def test_each_reason_and_a_large_group_of_copies(spark):
     assert labelled._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") <= 3
 
 
+def test_rows_are_dealt_out_before_they_are_grouped(spark):
+    """Grouping while reading would keep every distinct row of a scan in memory."""
+    points = spark.createDataFrame([(1, 10, 5.0, 5.0, 1.0, 2, None, 1, 1, None)] * 3, schemas.LIDAR_POINTS)
+    report = quality.duplicate_report(points)
+    grouped, read = report._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_NUM")
+    assert "Aggregate" in grouped and "Aggregate" not in read
+    assert [tuple(r) for r in report.collect()] == [(1, 3, 1, 2, 1)]
+
+
 def test_copies_are_listed_in_parts(spark):
     """Copies beyond one part are still listed once each."""
     points = spark.range(quality.COPIES + 5).selectExpr(
