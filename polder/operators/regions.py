@@ -3,9 +3,11 @@
 The point-in-region join is an equi-join on coarse spatial blocks. Every
 region's ring edges are assigned to the horizontal bands of blocks they span;
 each block of a region's bounding box then carries only the edges that a ray
-cast eastwards from inside that block can cross. A point meets the edge list of
-its own block, and the even-odd rule runs on that short list, so a point is
-decided where it is read and never grouped with others. The block table
+cast eastwards from inside that block can cross. All points of a block that no
+edge touches lie on the same side of the outline, so such a block is decided
+once. Any other point meets the edge list of its own block, and the even-odd
+rule runs on that short list, so a point is decided where it is read and never
+grouped with others. The block table
 is broadcast only after a size check, otherwise it is shuffled like any join
 input, so neither many regions nor outlines with thousands of vertices turn
 into a per-point scan of every edge.
@@ -28,6 +30,8 @@ MAX_LEVEL = 12
 # Blocks are ``bs`` wide and ``bs / BAND_SPLIT`` high: thin bands keep the
 # edge list a point is tested against short.
 BAND_SPLIT = 4
+# An edge this close to a block, in metres, counts as touching it.
+TOUCH_MARGIN = 1e-3
 # One key holds the polygon number above this many bits for the ring's.
 _RING_BITS = 31
 # Rows are tested against this many boxes at most while tables are read: the
@@ -217,6 +221,40 @@ def region_block_edges(polygons: DataFrame, blocks_per_side: int = BLOCKS_PER_SI
     )
 
 
+def touched_blocks(polygons: DataFrame, blocks_per_side: int = BLOCKS_PER_SIDE) -> DataFrame:
+    """Blocks ``(region_id, _bx, _by)`` that an edge of their region runs through or along, horizontal ones included."""
+    ext = region_extents(polygons, blocks_per_side).select("region_id", "bs")
+    edges = region_edges(polygons, keep_horizontal=True).join(ext, "region_id")
+    bs = F.col("bs")
+    bh = bs / F.lit(float(BAND_SPLIT))
+    m = F.lit(TOUCH_MARGIN)
+
+    def spanned(a: str, b: str, size: Column) -> Column:
+        first, last = F.floor((F.least(a, b) - m) / size), F.floor((F.greatest(a, b) + m) / size)
+        return F.explode(F.sequence(first.cast("long"), last.cast("long")))
+
+    boxed = edges.withColumn("_bx", spanned("x1", "x2", bs)).withColumn("_by", spanned("y1", "y2", bh))
+    # The line through the edge misses a block whose corners all lie on one side of it.
+    dx, dy = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
+    sides = [
+        dx * (y - F.col("y1")) - dy * (x - F.col("x1"))
+        for x in (F.col("_bx") * bs - m, (F.col("_bx") + 1) * bs + m)
+        for y in (F.col("_by") * bh - m, (F.col("_by") + 1) * bh + m)
+    ]
+    met = boxed.where((F.least(*sides) <= 0) & (F.greatest(*sides) >= 0))
+    return met.select("region_id", "_bx", "_by").distinct()
+
+
+def _decided_blocks(blocks: DataFrame, touched: DataFrame) -> DataFrame:
+    """Blocks of ``_block_rings`` without those outside their region; ``_rings`` is null where all points are inside."""
+    key = ["region_id", "_bx", "_by"]
+    x = (F.col("_bx") + 0.5) * F.col("_bs")
+    y = (F.col("_by") + 0.5) * (F.col("_bs") / F.lit(float(BAND_SPLIT)))
+    known = blocks.join(touched.withColumn("_touched", F.lit(True)), key, "left")
+    kept = known.where(F.col("_touched").isNotNull() | _inside(x, y, F.col("_rings")))
+    return kept.withColumn("_rings", F.when(F.col("_touched").isNotNull(), F.col("_rings"))).select(*blocks.columns)
+
+
 def _crosses(x: Column, y: Column, edge: Column) -> Column:
     """The eastward ray from (x, y) crosses the edge (x1, y1)-(x2, y2)."""
     x1, y1, x2, y2 = (edge[c] for c in ("x1", "y1", "x2", "y2"))
@@ -266,19 +304,22 @@ def within_regions(
     regions appears once per region; a row inside several polygons of one
     region appears once.
 
-    Each point meets the rings of its block as one row of an equi-join, and the
-    even-odd rule is a filter on that row. Nothing is grouped by point, so no
+    Each point meets its block as one row of an equi-join. A block that no edge
+    touches is decided beforehand; in the others the even-odd rule is a filter
+    on the block's rings. Nothing is grouped by point, so no
     task holds more than the rows at hand. Block sizes are powers of two; the few
     distinct sizes in use are read from the (small) block table, and each point
     is keyed once per size.
     """
     blocks = _block_rings(region_block_edges(polygons, blocks_per_side))
+    blocks = _decided_blocks(blocks, touched_blocks(polygons, blocks_per_side))
     # Written once below the checkpoint folder (later steps read a short
     # lineage, and losing an executor loses nothing); the same job reports the
     # block sizes in use and the table's size, which decides the broadcast.
     seen = Observation("region-edges")
     path = work_dir(df.sparkSession, "region-edges")
-    edges = F.sum(F.aggregate("_rings", F.lit(0), lambda n, ring: n + F.size(ring["edges"])))
+    listed = F.aggregate("_rings", F.lit(0), lambda n, ring: n + F.size(ring["edges"]))
+    edges = F.sum(F.coalesce(listed, F.lit(1)))
     blocks.observe(seen, edges.alias("edges"), F.collect_set("_bs").alias("sizes")).write.mode("overwrite").parquet(path)
     blocks = df.sparkSession.read.schema(blocks.schema).parquet(path)
     sizes = sorted(seen.get["sizes"])
@@ -291,4 +332,4 @@ def within_regions(
     )
     right = F.broadcast(blocks) if seen.get["edges"] <= max_broadcast_rows else blocks
     met = keyed.join(right, ["_bs", "_bx", "_by"])
-    return met.where(_inside(F.col(x), F.col(y), F.col("_rings"))).select(*cols, "region_id")
+    return met.where(F.col("_rings").isNull() | _inside(F.col(x), F.col(y), F.col("_rings"))).select(*cols, "region_id")

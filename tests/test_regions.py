@@ -8,7 +8,16 @@ import random
 import pytest
 from datasets import data_dir
 
-from polder.operators.regions import region_area, region_boxes, to_grid_crs, within_regions
+from polder.operators.regions import (
+    _block_rings,
+    _decided_blocks,
+    region_area,
+    region_block_edges,
+    region_boxes,
+    to_grid_crs,
+    touched_blocks,
+    within_regions,
+)
 from polder.plans.points import cells_from_points
 from polder.plans import regions as jobs
 from polder.sources.regions import parse_regions, unreadable_regions
@@ -113,6 +122,21 @@ def test_points_are_decided_where_they_are_read(spark):
     assert [r.id for r in inside.collect()] == [1, 1]
 
 
+def test_only_blocks_along_the_outline_keep_edges(spark):
+    # A square with sides along block borders and a notch whose horizontal edges have their ends in other blocks.
+    ring = [(0.0, 0.0), (64.0, 0.0), (64.0, 30.2), (8.5, 30.2), (8.5, 30.7), (64.0, 30.7), (64.0, 64.0), (0.0, 64.0), (0.0, 0.0)]
+    schema = "region_id long, polygon_id int, epsg int, rings array<array<struct<x: double, y: double>>>"
+    polygons = spark.createDataFrame([(1, 0, 28992, [ring])], schema)
+    blocks = _decided_blocks(_block_rings(region_block_edges(polygons, 16)), touched_blocks(polygons, 16)).collect()
+    decided = {(b._bx, b._by) for b in blocks if b._rings is None}
+    assert {(bx, by) for bx in range(1, 15) for by in [*range(1, 29), *range(32, 63)]} <= decided
+    assert not decided & {(bx, 30) for bx in range(2, 16)}
+    spots = [(4 * i + j, i + 0.25, j + 0.45) for i in range(-2, 67) for j in range(-2, 67)]
+    spots += [(0, i + 0.5, 30.0 + k / 10) for i in range(64) for k in range(10)]
+    got = within_regions(spark.createDataFrame(spots, "id long, x double, y double"), polygons, blocks_per_side=16)
+    assert sorted((r.x, r.y) for r in got.collect()) == sorted((x, y) for _, x, y in spots if _inside_ring(x, y, ring))
+
+
 def test_many_regions_share_few_boxes(spark):
     square = [[(0.0, 0.0), (5.0, 0.0), (5.0, 5.0), (0.0, 0.0)]]
     rows = [(i, 0, 28992, [[(x + 10.0 * i, y) for x, y in ring] for ring in square]) for i in range(100)]
