@@ -35,6 +35,8 @@ from polder.session import broadcast_if_small, ship_package
 from polder.sources.filesystem import open_filesystem
 
 DEFAULT_TILE = 256
+# Received files are dealt out to this many tasks for each core.
+FILE_TASKS_PER_CORE = 4
 
 # TIFF tag numbers.
 IMAGE_WIDTH = 256
@@ -571,9 +573,12 @@ def _received_image(content: bytes, h: dict, chunks: list[tuple]) -> np.ndarray:
 def received_pixels(files: DataFrame, names: list[str], block: int = 1 << 18) -> DataFrame:
     """Pixels ``(raster_id, py, px, <names>)`` of the readable received files with ``len(names)`` whole-number bands.
 
-    ``raster_id`` is the file's id. Pixels without data are kept.
+    ``raster_id`` is the file's id. Pixels without data are kept. The files are
+    dealt out first: a table of files is small for the pixels it holds, so few
+    tasks would read it, and decode and use all pixels.
     """
     ship_package(files.sparkSession)
+    tasks = FILE_TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -590,4 +595,4 @@ def received_pixels(files: DataFrame, names: list[str], block: int = 1 << 18) ->
                     yield pd.DataFrame({"raster_id": file_id, "py": py + top, "px": px, **bands})
 
     schema = "raster_id long, py int, px int, " + ", ".join(f"{n} int" for n in names)
-    return files.select("file_id", "content").mapInPandas(decode, schema)
+    return files.select("file_id", "content").repartition(tasks, "file_id").mapInPandas(decode, schema)

@@ -10,6 +10,8 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from datasets import data_dir
 from polder.plans.received import (
     decode_raster_files,
@@ -191,3 +193,11 @@ def test_large_files_use_long_offsets():
     header, chunks = geotiff.header_fields(lambda offset, length: head[offset : offset + length])
     assert (header["width"], header["bands"], len(chunks)) == (50_000, 4, 196**2)
     assert chunks[0][1] == len(head) and chunks[-1][1] == len(head) + (196**2 - 1) * tile_bytes
+
+
+def test_files_of_one_partition_are_decoded_by_several_tasks(spark):
+    image = _tiff(np.ones((2, 2, 1), np.uint8), 0.0, 1.0)
+    files = spark.createDataFrame([(i, "height", f"/in/{i}.tif", image) for i in range(40)], FILES).coalesce(1)
+    pixels = geotiff.received_pixels(files, ["code"])
+    assert pixels.count() == 160
+    assert pixels.select(F.spark_partition_id()).distinct().count() > 1
