@@ -9,7 +9,6 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-
 from pyspark.sql import functions as F
 
 from datasets import data_dir
