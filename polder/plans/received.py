@@ -15,7 +15,7 @@ from polder.operators import regions as G
 from polder.operators import scenes as S
 from polder.plans.points import height_pixels_from_cells
 from polder.plans.regions import regions_in_grid_crs
-from polder.session import broadcast_if_small, path_exists, work_dir, write_once
+from polder.session import broadcast_if_small, path_exists, spread, work_dir, write_once
 from polder.sources import las
 from polder.sources.cells_table import read_cells, write_cells
 from polder.sources.geotiff import received_headers, received_pixels, write_geotiffs, write_typed_geotiffs
@@ -165,6 +165,14 @@ class Lattice:
         width, height = r.size.a, -r.size.e
         return cls(r.west, r.north, width, height, ceil((r.east - r.west) / width - 1e-6), ceil((r.north - r.south) / height - 1e-6))
 
+    def most_pixels(self, headers: DataFrame, regions: DataFrame) -> int:
+        """No fewer than the pixels inside regions, each counted for every raster and region that holds it."""
+        across = F.least(F.expr("c + a * width"), "_east") - F.greatest("c", "_west")
+        down = F.least("f", "_north") - F.greatest(F.expr("f + e * height"), "_south")
+        held = F.ceil(across / self.width + 1) * F.ceil(down / self.height + 1)
+        extents = broadcast_if_small(G.region_extents(regions))
+        return headers.join(extents, (across >= 0) & (down >= 0)).agg(F.coalesce(F.sum(held), F.lit(0))).first()[0]
+
     def windows(self, regions: DataFrame) -> DataFrame:
         """The smallest window of whole pixels around each region, cut to the lattice."""
         left, right = ((F.col(c) - self.west) / self.width for c in ("_west", "_east"))
@@ -228,8 +236,9 @@ def mixed_grid_files_to_region_rasters(spark: SparkSession, root: str, out: str
     heights = received_pixels(wanted.where("kind = 'height'"), ["height"])
     pixels = images.unionByName(heights, allowMissingColumns=True).where(F.greatest(*[F.abs(F.col(b)) for b in bands]) > 0)
     placed = R.onto_lattice(pixels, near, lattice.west, lattice.north, lattice.width, lattice.height).where(G.in_boxes(boxes))
-    inside = G.within_regions(placed, regions)
-    merged = R.merge_bands(inside, ["region_id", "row", "column", "x", "y"], bands)
+    position = ["region_id", "row", "column", "x", "y"]
+    inside = spread(G.within_regions(placed, regions), position, lattice.most_pixels(near, regions))
+    merged = R.merge_bands(inside, position, bands)
     shown = [*S.BANDS, "ndvi", "height"]
     merged = write_once(S.with_ndvi(merged).select("region_id", "row", "column", "x", "y", *shown), f"{out}/pixels")
     stored = {r.dtype for r in headers.select("dtype").distinct().collect()}
@@ -258,7 +267,9 @@ def height_files_to_region_rasters(spark: SparkSession, root: str, out: str | No
     inside = G.within_regions(codes.where(G.in_boxes(G.region_boxes(regions))), regions)
     row = F.floor((lattice.north - F.col("y")) / lattice.height).alias("row")
     column = F.floor((F.col("x") - lattice.west) / lattice.width).alias("column")
-    merged = write_once(R.merge_bands(inside.select("region_id", row, column, "raster_id", "code"), ["region_id", "row", "column"], ["code"]), f"{out}/pixels")
+    position = ["region_id", "row", "column"]
+    inside = spread(inside.select("region_id", row, column, "raster_id", "code"), position, lattice.most_pixels(heights, regions))
+    merged = write_once(R.merge_bands(inside, position, ["code"]), f"{out}/pixels")
     _write_region_rasters(merged, regions, lattice, ["code"], "uint8", out)
     py, px = (F.col("row") - F.col("top")).cast("int").alias("py"), (F.col("column") - F.col("left")).cast("int").alias("px")
     return merged.where("code != 0").join(broadcast_if_small(lattice.windows(regions)), "region_id").select("region_id", py, px, "code")

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from polder.session import broadcast_if_small, ship_package
+from polder.session import broadcast_if_small, ship_package, spread
 from polder.sources.filesystem import open_filesystem
 
 DEFAULT_TILE = 256
@@ -182,8 +182,11 @@ def _encode_tile(pdf: pd.DataFrame, bands: list[str], dtype: str, nodata: float,
 
 
 def encode_tiles(pixels: DataFrame, bands: list[str], dtype: str = "uint8", nodata: float = 0,
-                 tile: int = DEFAULT_TILE) -> DataFrame:
-    """Encode the pixels of every raster into uncompressed tiles ``(raster_id, ty, tx, data)``."""
+                 tile: int = DEFAULT_TILE, rows: int | None = None) -> DataFrame:
+    """Encode the pixels of every raster into uncompressed tiles ``(raster_id, ty, tx, data)``.
+
+    Given ``rows``, the most pixels there can be, tasks grow in number and not in size.
+    """
     ship_package(pixels.sparkSession)
     keyed = pixels.select(
         F.col("raster_id").cast("string").alias("raster_id"),
@@ -191,6 +194,8 @@ def encode_tiles(pixels: DataFrame, bands: list[str], dtype: str = "uint8", noda
         F.col("px").cast("int").alias("px"),
         *[F.col(b).cast("double").alias(b) for b in bands],
     ).withColumn("ty", F.floor(F.col("py") / tile).cast("int")).withColumn("tx", F.floor(F.col("px") / tile).cast("int"))
+    if rows is not None:
+        keyed = spread(keyed, ["raster_id", "ty", "tx"], rows)
     schema = "raster_id string, ty int, tx int, data binary"
     return keyed.groupBy("raster_id", "ty", "tx").applyInPandas(
         lambda pdf: _encode_tile(pdf, bands, dtype, nodata, tile), schema
@@ -284,9 +289,10 @@ def write_geotiffs(
     keyed = keyed.join(bounds, "raster_id").where(
         (F.col("py") >= 0) & (F.col("px") >= 0) & (F.col("py") < F.col("_h")) & (F.col("px") < F.col("_w"))
     ).drop("_w", "_h")
-    tiles = encode_tiles(keyed, bands, dtype, nodata, tile)
+    rows = hdr.agg(F.coalesce(F.sum(F.col("width").cast("long") * F.col("height")), F.lit(0))).first()[0]
+    tiles = encode_tiles(keyed, bands, dtype, nodata, tile, rows)
     staged = tiles.join(broadcast_if_small(hdr), "raster_id")
-    ordered = staged.repartition("raster_id").sortWithinPartitions("raster_id", "ty", "tx")
+    ordered = spread(staged, ["raster_id"], rows).sortWithinPartitions("raster_id", "ty", "tx")
     n = len(bands)
     manifest = ordered.mapInPandas(lambda it: _write_files(it, out_dir, dtype, nodata, tile, n), MANIFEST_SCHEMA)
     # Tiles travel to the writing task in Arrow batches; keep a batch near

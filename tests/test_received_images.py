@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from datasets import data_dir
 from polder.plans.received import (
+    Lattice,
     decode_raster_files,
     height_files_to_region_rasters,
     mixed_grid_files_to_region_rasters,
     scene_files_to_enriched_rasters,
     survey_file_index,
 )
+from polder.session import ROWS_PER_TASK
 from polder.sources import geotiff
 from test_codecs import POINTS, _las
 
@@ -200,3 +202,16 @@ def test_files_of_one_partition_are_decoded_by_several_tasks(spark):
     pixels = geotiff.received_pixels(files, ["code"])
     assert pixels.count() == 160
     assert pixels.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_larger_rasters_are_merged_and_encoded_by_more_tasks_of_one_size(spark):
+    grids = "raster_id long, width int, height int, a double, c double, e double, f double"
+    headers = spark.createDataFrame([(i, 10_000, 10_000, 0.5, 0.0, -0.5, 5_000.0) for i in range(3)], grids)
+    ring = [(0.0, 0.0), (1_000.0, 0.0), (1_000.0, 1_000.0), (0.0, 1_000.0), (0.0, 0.0)]
+    shapes = spark.createDataFrame([(i, 0, [ring]) for i in range(2)], "region_id long, polygon_id int, rings array<array<struct<x:double,y:double>>>")
+    held = 3 * 2 * 2_000**2
+    assert held <= Lattice.around(headers).most_pixels(headers, shapes) <= 1.01 * held
+    pixels = spark.createDataFrame([(1, 0, 0, 7), (1, 300, 0, 8)], "raster_id long, py int, px int, code int")
+    tiles = geotiff.encode_tiles(pixels, ["code"], rows=40 * ROWS_PER_TASK)
+    assert tiles.rdd.getNumPartitions() == 40
+    assert sorted((t.ty, t.tx, t.data[0], t.data[44 * 256]) for t in tiles.collect()) == [(0, 0, 7, 0), (1, 0, 0, 8)]
