@@ -9,25 +9,47 @@ words become small tables of sources by words, whose partial results are added u
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from polder.session import ship_package, work_dir, write_once
 
 BLOCK = 512
+PIECE = 512  # documents whose words are handed on at once
 _BREAK = "\0"  # between a language and a word, which never holds it
-_COUNTED = "lang string, source string, vector struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
+_LETTERS = bytes(c if c > 127 or chr(c).islower() else c + 32 if chr(c).isupper() else 32 for c in range(256))
 
 
-def terms(text: Column) -> Column:
-    """Runs of letters and non-ASCII characters, with A to Z in lower case."""
-    ascii_only = F.octet_length(text) == F.char_length(text)
-    folded = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.regexp_extract_all(F.when(ascii_only, F.lower(text)).otherwise(folded), F.lit(r"[^\x00-\x60\x7B-\x7F]+"), F.lit(0))
+def language_terms(docs: DataFrame, once: bool = False) -> DataFrame:
+    """``(lang, source, terms)`` of each document ``(lang, source, text)``; with ``once``, a document lists no term twice.
+
+    Terms are runs of letters and non-ASCII characters, with A to Z in lower
+    case, each behind its language. In UTF-8 they are found byte by byte.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, PIECE):
+                lang, source, text = batch.slice(start, PIECE).columns
+                words = [t.translate(_LETTERS).split() for t in text.to_pylist()]
+                if once:
+                    words = [set(w) for w in words]
+                sizes = [len(w) for w in words]
+                of = lang.cast(pa.binary()).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
+                found = pc.binary_join_element_wise(of, pa.array(chain.from_iterable(words), pa.binary()), _BREAK.encode())
+                ends = pa.array(np.cumsum([0, *sizes]), pa.int32())
+                terms = pa.ListArray.from_arrays(ends, found.view(pa.string()))
+                yield pa.RecordBatch.from_arrays([lang, source, terms], ["lang", "source", "terms"])
+
+    read = docs.select("lang", "source", F.col("text").cast("binary"))
+    return read.mapInArrow(split, "lang string, source string, terms array<string>")
 
 
 def share(count: str, total: str) -> Column:
@@ -86,10 +108,10 @@ def source_divergence(
     ship_package(spark)
     folder = work_dir(spark, "divergence")
     filled = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((lang, "lang"), (source, "source"), (text, "text"))])
-    split = filled.select("lang", "source", F.transform(terms(F.col("text")), lambda t: F.concat("lang", F.lit(_BREAK), t)).alias("terms"))
-    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_docs), vocabSize=2**31 - 1).fit(split)
-    model.transform(split).select("lang", "source", "vector").write.parquet(f"{folder}/vectors")
-    vectors = spark.read.schema(_COUNTED).parquet(f"{folder}/vectors")
+    # Which words a language keeps depends on the documents that hold them, however often they do.
+    counter = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_docs), vocabSize=2**31 - 1)
+    model = counter.fit(language_terms(filled, once=True))
+    vectors = model.transform(language_terms(filled)).select("lang", "source", F.unwrap_udt("vector").alias("vector"))
 
     kept, known = Counter(), []
     for i, word in enumerate(model.vocabulary):
@@ -103,7 +125,7 @@ def source_divergence(
     counts = counts.toDF("lang", "source", "index", "n").groupBy("lang", "source", "index").agg(F.sum(F.col("n").cast("long")).alias("n"))
     counts = write_once(counts, f"{folder}/counts")
     sums = counts.groupBy("lang", "source").agg(F.sum("n").alias("all"))
-    groups = vectors.select("lang", "source").distinct().join(sums, ["lang", "source"], "left").join(sizes, "lang", "left")
+    groups = filled.select("lang", "source").distinct().join(sums, ["lang", "source"], "left").join(sizes, "lang", "left")
     groups = groups.select(
         "lang",
         "source",

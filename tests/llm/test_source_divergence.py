@@ -48,6 +48,13 @@ def test_divergence_equals_plain_counts(spark, monkeypatch, block):
     assert sorted(map(tuple, got.collect())) == plain(rows, 5)
 
 
+def test_words_are_learned_from_one_mention_a_document(spark):
+    docs = spark.createDataFrame([("n l", "s", "Zee, zee\u00e9n\n ZEE1zee"), ("", "s", "")], "lang string, source string, text string")
+    once, every = (source_divergence.language_terms(docs, o).orderBy("lang").collect() for o in (True, False))
+    assert [sorted(r.terms) for r in once] == [[], ["n l\0zee", "n l\0zee\u00e9n"]]
+    assert [r.terms for r in every] == [[], ["n l\0zee", "n l\0zee\u00e9n", "n l\0zee", "n l\0zee"]]
+
+
 def test_no_documents_and_no_kept_words(spark):
     docs = spark.createDataFrame([("a", "s", "x"), ("a", "t", "y")], "lang string, source string, text string")
     assert [tuple(r) for r in source_divergence.source_divergence(docs).orderBy("source").collect()] == [
