@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from polder.llm import source_divergence
@@ -55,6 +56,27 @@ def test_words_are_learned_from_one_mention_a_document(spark):
     assert [r.terms for r in every] == [[], ["n l\0zee", "n l\0zee\u00e9n", "n l\0zee", "n l\0zee"]]
 
 
+def test_terms_are_listed_no_more_than_needed(spark):
+    texts = ["sea dune sea", "sea", "dune sea", "sea x", ""]
+    docs = spark.createDataFrame([("nl", "s", t) for t in texts] + [("en", "s", "sea")], "lang string, source string, text string").coalesce(1)
+    listed = Counter(t for r in source_divergence.language_terms(docs, once=True, enough=2).collect() for t in r.terms)
+    assert listed == {"nl\0sea": 2, "nl\0dune": 2, "nl\0x": 1, "en\0sea": 1}
+    counted = [(r.lang, r.times, sorted(r.terms)) for r in source_divergence.source_terms(docs).collect()]
+    assert sorted(counted) == [("en", 1, ["en\0sea"]), ("nl", 1, ["nl\0x"]), ("nl", 2, ["nl\0dune"]), ("nl", 5, ["nl\0sea"])]
+
+
+@pytest.mark.parametrize("piece", [1, 9, 1000])
+def test_long_batches_are_cut_without_loss(monkeypatch, piece):
+    monkeypatch.setattr(source_divergence, "PIECE", piece)
+    texts = [b"sea, Dune", b"", b"1", b"x", b"the  sea ", b""]
+    batch = pa.RecordBatch.from_pydict({"lang": ["nl"] * 6, "source": ["s"] * 6, "text": texts})
+    read = []
+    for part in source_divergence._pieces([batch, batch[:0]]):
+        found, text = source_divergence._words(part["text"])
+        read += [[w for w, i in zip(found.to_pylist(), text, strict=True) if i == n] for n in range(len(part))]
+    assert read == [[b"sea", b"dune"], [], [], [b"x"], [b"the", b"sea"], []]
+
+
 def test_no_documents_and_no_kept_words(spark):
     docs = spark.createDataFrame([("a", "s", "x"), ("a", "t", "y")], "lang string, source string, text string")
     assert [tuple(r) for r in source_divergence.source_divergence(docs).orderBy("source").collect()] == [
